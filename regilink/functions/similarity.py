@@ -56,7 +56,8 @@ def _tally(codes: Column, half: int) -> Column:
 def signature(text: Column, side: str) -> dict[str, Column]:
     """The four numbers by which :func:`similarity_ceiling` judges a text, named ``<side>_...``."""
     data = text.cast("binary")
-    codes = F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda byte: F.ascii(byte))
+    one_character_per_byte = F.split(F.decode(data, "ISO-8859-1"), "")
+    codes = F.when(text != "", F.transform(one_character_per_byte, lambda byte: F.ascii(byte)))
     head = F.rpad(F.hex(F.substring(data, 1, kernels.PREFIX_BYTES)), 2 * kernels.PREFIX_BYTES, "0")
     parts = {
         "bytes": F.octet_length(text),

@@ -108,8 +108,7 @@ class Refresh:
 
     def match(self) -> list[Outcome]:
         """Silver to the link table."""
-        link = partial(link_registries, rules=self.rules)
-        outcome = self._make("rna_sirene_mapping", link, "sirene_silver", "rna_silver")
+        outcome = self._make("rna_sirene_mapping", link_registries, "sirene_silver", "rna_silver", rules=self.rules)
         report_link_count(self.lake["rna_sirene_mapping"].read())
         return [outcome]
 
@@ -130,13 +129,14 @@ class Refresh:
     def _together(self, *recipes: tuple) -> list[Outcome]:
         return side_by_side(self.lake.spark, [partial(self._make, *recipe) for recipe in recipes])
 
-    def _make(self, product: str, build: Callable[..., DataFrame], *inputs: str) -> Outcome:
-        tag = digest(self.rules, [self.lake[name].latest() for name in inputs])
+    def _make(self, product: str, build: Callable[..., DataFrame], *inputs: str, **options: object) -> Outcome:
+        tag = digest(options, [self.lake[name].latest() for name in inputs])
         if self.resume and self.lake[product].is_at(tag):
             return Outcome(product, REUSED)
         log.info("Building %s", product)
         with scratch_scope(self.lake.spark):
-            self.lake[product].replace(build(*(self.lake[name].read() for name in inputs)), tag)
+            rows = build(*(self.lake[name].read() for name in inputs), **options)
+            self.lake[product].replace(rows, tag)
         return Outcome(product, BUILT)
 
 

@@ -115,7 +115,9 @@ def search_form(q: Column) -> Column:
 def _needles(operand: Column) -> Column:
     def needle(item: Column) -> Column:
         start = F.when(item.startswith("^"), "^").otherwise("")
-        return F.concat_ws(" ", start, find_all(item, TOKEN), F.when(~item.endswith("*"), ""))
+        # An item without tokens gives two spaces in a row, which no field holds.
+        words = F.array_join(find_all(item, TOKEN), " ")
+        return F.concat_ws(" ", start, words, F.when(~item.endswith("*"), ""))
 
     items = find_all(fold(operand), rf"\^?(?:{_QUOTED}|{TOKEN}\*?)")
     return F.sort_array(F.array_distinct(F.transform(items, needle)))
