@@ -1,11 +1,10 @@
-"""The two vectorised helpers that Spark has no built-in for: Jaro-Winkler and MinHash bands.
+"""The vectorised helpers that Spark has no built-in for: Jaro-Winkler, signatures and MinHash.
 
 The module is pickled by value and imports nothing from this package, so executors need only
 NumPy and Arrow.
 """
 
 import sys
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,89 +17,97 @@ PREFIX_BYTES = 4
 PREFIX_WEIGHT = 0.1
 BOOST_ABOVE = 0.7
 
-_ROW_SHIFT = 40
-_BYTE_SHIFT = 32
+# Bytes are tallied in 32 classes, one for each capital letter among them, and up to four times.
+_BYTE_CLASSES = 32
+_TALLY_DEPTH = 4
+
+# A text in five numbers: two words with a bit for each tallied byte, the number of bytes left
+# over, the first bytes as one number, and one over the length.
+SIGNATURE = {"low": "long", "high": "long", "rest": "long", "head": "long", "per_byte": "double"}
+
+
+def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts end to end, and the length of each. Null counts as empty."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], np.diff(offsets)
+
+
+def _columns(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix with one text per column, the mask of its real cells, and the texts' lengths."""
+    data, lengths = _utf8(texts)
+    is_real = np.arange(lengths.max(initial=PREFIX_BYTES)) < lengths[:, None]
+    matrix = np.zeros(is_real.shape, np.uint8)
+    matrix[is_real] = data
+    return matrix.T.copy(), is_real.T.copy(), lengths
+
+
+def _scores(left_texts: pa.Array, right_texts: pa.Array) -> np.ndarray:
+    left, left_free, left_lengths = _columns(left_texts)
+    right, right_free, right_lengths = _columns(right_texts)
+    left_real, right_real = left_free.copy(), right_free.copy()
+    window = np.maximum(np.maximum(left_lengths, right_lengths) // 2 - 1, 0)
+    reach = int(window.max())
+    in_window = np.abs(np.arange(-reach, reach + 1))[:, None] <= window
+
+    # Left byte i takes the first free equal right byte j in its window. That depends only on
+    # smaller i and smaller j, so all cells with the same i + j are decided at once, for all pairs.
+    for total in range(len(left) + len(right) - 1):
+        first = max(0, total - len(right) + 1, (total - reach + 1) // 2)
+        end = min(len(left) - 1, total, (total + reach) // 2) + 1
+        if first < end:
+            i, j = slice(first, end), slice(total - end + 1, total - first + 1)
+            taken = (left[i] == right[j][::-1]) & left_free[i] & right_free[j][::-1]
+            taken &= in_window[2 * first - total + reach : 2 * end - total + reach : 2]
+            left_free[i] ^= taken
+            right_free[j] ^= taken[::-1]
+
+    left_taken, right_taken = left_real ^ left_free, right_real ^ right_free
+    matches = left_taken.sum(axis=0)
+    crossed = np.append(0, np.cumsum(left.T[left_taken.T] != right.T[right_taken.T]))
+    transpositions = np.diff(crossed[np.cumsum(matches)], prepend=0) // 2
+    head = slice(PREFIX_BYTES)
+    agrees = (left[head] == right[head]) & left_real[head] & right_real[head]
+    prefix = np.logical_and.accumulate(agrees).sum(axis=0)
 
-
-class _Texts(NamedTuple):
-    """A batch of texts as one byte array, with sorted (row, byte, position) keys."""
-
-    data: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    keys: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Texts":
-        texts = texts.fill_null("").cast(pa.large_binary())
-        _, offsets, data = texts.buffers()
-        offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-        data = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
-        starts, lengths = offsets[:-1] - offsets[0], np.diff(offsets)
-        keys = np.repeat((np.arange(len(texts)) << _ROW_SHIFT) - starts, lengths)
-        keys += np.arange(len(data)) + (data.astype(np.int64) << _BYTE_SHIFT)
-        keys.sort()
-        return cls(data, starts, lengths, keys)
-
-    def in_text_order(self, keys: np.ndarray) -> np.ndarray:
-        """The bytes that some keys stand for, in the order of the texts."""
-        chosen = np.zeros(len(self.data), bool)
-        chosen[self.starts[keys >> _ROW_SHIFT] + (keys & ((1 << _BYTE_SHIFT) - 1))] = True
-        return self.data[np.flatnonzero(chosen)]
+    # Many pairs sit exactly on a threshold, so this order of operations is part of the result.
+    jaro = (
+        matches / np.maximum(left_lengths, 1)
+        + matches / np.maximum(right_lengths, 1)
+        + (matches - transpositions) / np.maximum(matches, 1)
+    ) / 3
+    return np.where(jaro > BOOST_ABOVE, jaro + prefix * PREFIX_WEIGHT * (1 - jaro), jaro)
 
 
-def _matched_keys(left: _Texts, right: _Texts) -> tuple[np.ndarray, np.ndarray]:
-    """Give each left byte the first unused equal right byte within the matching window.
+def jaro_winkler_scores(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Jaro-Winkler similarity of whole texts on their UTF-8 bytes; 0 if either is empty or null.
 
-    Different byte values never compete, so step n settles the n-th occurrence of every byte
-    value of every row at once.
+    Pairs of like length are scored together, so one long text does not slow down the others.
     """
-    window = np.maximum(np.maximum(left.lengths, right.lengths) // 2 - 1, 0)
-    reach = np.repeat(window, left.lengths)
-    nearest = np.searchsorted(right.keys, left.keys - reach)
-    farthest = left.keys + reach
-    offered = np.append(right.keys, np.iinfo(np.int64).max)
-    opens_run = np.diff(left.keys >> _BYTE_SHIFT, prepend=-1, append=-2) != 0
-
-    current = np.flatnonzero(opens_run[:-1])
-    unused = np.zeros_like(current)
-    partner = np.full(len(left.keys), -1)
-    while current.size:
-        choice = np.maximum(unused, nearest[current])
-        found = offered[choice] <= farthest[current]
-        partner[current] = np.where(found, choice, -1)
-        repeats = np.flatnonzero(~opens_run[current + 1])
-        current, unused = current[repeats] + 1, (choice + found)[repeats]
-    matched = np.flatnonzero(partner >= 0)
-    return left.keys[matched], right.keys[partner[matched]]
-
-
-def _common_prefix(left: _Texts, right: _Texts) -> np.ndarray:
-    shortest = np.minimum(left.lengths, right.lengths)
-    prefix = np.zeros_like(shortest)
+    _, size_class = np.frexp(np.maximum(_utf8(left)[1], _utf8(right)[1]) // 16)
+    scores = np.zeros(len(left))
+    for size in np.unique(size_class):
+        rows = np.flatnonzero(size_class == size)
+        scores[rows] = _scores(left.take(rows), right.take(rows))
+    return pa.array(scores)
+
+
+def byte_signatures(texts: pa.Array) -> pa.Array:
+    """The ``SIGNATURE`` of each text, as a struct."""
+    data, lengths = _utf8(texts)
+    cells = np.repeat(np.arange(len(texts)) * _BYTE_CLASSES, lengths) + data % _BYTE_CLASSES
+    counts = np.bincount(cells, minlength=len(texts) * _BYTE_CLASSES)
+    bits = counts.reshape(-1, 1, _BYTE_CLASSES) > np.arange(_TALLY_DEPTH)[:, None]
+    low, high = np.packbits(bits).view(np.int64).reshape(-1, 2).T
+
+    padded, starts = np.append(data, np.uint8(0)), np.cumsum(lengths) - lengths
+    head = np.zeros_like(lengths)
     for at in range(PREFIX_BYTES):
-        rows = np.flatnonzero((prefix == at) & (shortest > at))
-        prefix[rows] += left.data[left.starts[rows] + at] == right.data[right.starts[rows] + at]
-    return prefix
-
+        head = head * 256 + padded[np.where(at < lengths, starts + at, -1)]
 
-def jaro_winkler_scores(left_texts: pa.Array, right_texts: pa.Array) -> pa.Array:
-    """Jaro-Winkler similarity of whole texts on their UTF-8 bytes; 0 if either is empty or null."""
-    left, right = _Texts.of(left_texts), _Texts.of(right_texts)
-    left_keys, right_keys = _matched_keys(left, right)
-    rows = left_keys >> _ROW_SHIFT
-    matches = np.bincount(rows, minlength=len(left_texts))
-    crossed = left.in_text_order(left_keys) != right.in_text_order(right_keys)
-    transpositions = np.bincount(rows, crossed, len(left_texts)) // 2
-
-    # Many pairs sit exactly on a threshold, so this order of operations is part of the result.
-    jaro = (
-        matches / np.maximum(left.lengths, 1)
-        + matches / np.maximum(right.lengths, 1)
-        + (matches - transpositions) / np.maximum(matches, 1)
-    ) / 3
-    boosted = jaro + _common_prefix(left, right) * PREFIX_WEIGHT * (1 - jaro)
-    return pa.array(np.where(jaro > BOOST_ABOVE, boosted, jaro))
+    parts = (low, high, lengths - bits.sum(axis=(1, 2)), head, 1 / np.maximum(lengths, 1))
+    return pa.StructArray.from_arrays([pa.array(part) for part in parts], list(SIGNATURE))
 
 
 def minhash_band_keys(sets: pa.Array, bands: int, rows_per_band: int) -> pa.Array:

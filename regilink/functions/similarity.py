@@ -1,7 +1,7 @@
 """Name similarity, and a cheap upper bound that lets a join reject pairs without scoring them."""
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -41,31 +41,15 @@ def minhash_bands(members: Column, bands: int, rows_per_band: int) -> Column:
     return F.arrow_udf(band_keys, ArrayType(LongType())).asNondeterministic()(hashes)
 
 
-def _tally(codes: Column, half: int) -> Column:
-    """Unary counts, up to four, of sixteen of the 32 byte classes, packed into one long."""
+def with_signature(rows: DataFrame, text: str, side: str) -> DataFrame:
+    """Add the numbers by which :func:`similarity_ceiling` judges a text, named ``<side>_...``.
 
-    def add(tally: Column, code: Column) -> Column:
-        shift = code.bitwiseAND(15) * 4
-        count = F.call_function("shiftright", tally, shift).bitwiseAND(7)
-        raised = tally.bitwiseOR(F.call_function("shiftleft", count * 2 + 1, shift))
-        return F.when(code.bitwiseAND(16) == 16 * half, raised).otherwise(tally)
-
-    return F.aggregate(codes, F.lit(0).cast("long"), add)
-
-
-def signature(text: Column, side: str) -> dict[str, Column]:
-    """The four numbers by which :func:`similarity_ceiling` judges a text, named ``<side>_...``."""
-    data = text.cast("binary")
-    one_character_per_byte = F.split(F.decode(data, "ISO-8859-1"), "")
-    codes = F.when(text != "", F.transform(one_character_per_byte, lambda byte: F.ascii(byte)))
-    head = F.rpad(F.hex(F.substring(data, 1, kernels.PREFIX_BYTES)), 2 * kernels.PREFIX_BYTES, "0")
-    parts = {
-        "bytes": F.octet_length(text),
-        "head": F.conv(head, 16, 10).cast("long"),
-        "low": _tally(codes, 0),
-        "high": _tally(codes, 1),
-    }
-    return {f"{side}_{name}": F.coalesce(part, F.lit(0)) for name, part in parts.items()}
+    They are made non-nullable, which spares the join a null check for each in every comparison.
+    """
+    schema = ", ".join(f"{name} {kind}" for name, kind in kernels.SIGNATURE.items())
+    signature = F.arrow_udf(kernels.byte_signatures, schema).asNondeterministic()(text)
+    parts = (f"coalesce(_signature.{name}, 0) AS {side}_{name}" for name in kernels.SIGNATURE)
+    return rows.withColumn("_signature", signature).selectExpr(*rows.columns, *parts)
 
 
 def similarity_ceiling() -> Column:
@@ -73,21 +57,19 @@ def similarity_ceiling() -> Column:
 
     Two texts cannot match more bytes than they have in common, whatever their order. The tallies
     bound that number with two bit counts; the ceiling is the score of that many matches without
-    transpositions, given the texts' real common prefix.
+    transpositions, given the texts' real common prefix, plus a little for floating-point error.
     """
-
-    def untallied(side: str) -> Column:
-        return F.col(f"{side}_bytes") - F.bit_count(f"{side}_low") - F.bit_count(f"{side}_high")
-
-    def shared(part: str) -> Column:
-        return F.bit_count(F.col(f"left_{part}").bitwiseAND(F.col(f"right_{part}")))
-
-    def per_byte(side: str) -> Column:
-        return 1 / F.greatest(F.col(f"{side}_bytes"), F.lit(1))
-
-    matches = shared("low") + shared("high") + F.least(untallied("left"), untallied("right"))
-    jaro_distance = (2 - matches * (per_byte("left") + per_byte("right"))) * (1 / 3)
-    difference = F.col("left_head").bitwiseXOR(F.col("right_head"))
-    prefix = sum((difference < 256**tail).cast("int") for tail in range(kernels.PREFIX_BYTES))
-    slack = 10.0 ** (1 - SCORE_DECIMALS)
-    return (1 + slack) - jaro_distance * (1 - prefix * kernels.PREFIX_WEIGHT)
+    matches = F.expr(
+        "bit_count(left_low & right_low) + bit_count(left_high & right_high)"
+        " + least(left_rest, right_rest)"
+    )
+    unmatched_shares = 2 - matches * F.expr("left_per_byte + right_per_byte")
+
+    def penalty(prefix: int) -> float:
+        return (1 - prefix * kernels.PREFIX_WEIGHT) / 3
+
+    difference = F.expr("left_head ^ right_head")
+    weight = F.lit(penalty(kernels.PREFIX_BYTES))
+    for tail, prefix in enumerate(reversed(range(kernels.PREFIX_BYTES))):
+        weight = F.when(difference >= 256**tail, penalty(prefix)).otherwise(weight)
+    return (1 + 10.0 ** (1 - SCORE_DECIMALS)) - unmatched_shares * weight

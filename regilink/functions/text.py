@@ -132,8 +132,7 @@ def significant_tokens(name: Column, stopwords: Iterable[str] = STOPWORDS) -> Co
 
 def trigrams(text: Column) -> Column:
     """The distinct runs of three characters. A shorter text is its own only trigram."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - 2, F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda start: F.substring(text, start, 3)))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"(?s)(?=(.{3}|\A.+))."), 1))
 
 
 def occurrences(text: Column, character: str) -> Column:

@@ -3,7 +3,7 @@
 Both operators take tables of (``code_postal``, name) and work on distinct names, so a chain with
 thousands of shops is compared once. The join condition is a ceiling on the similarity, made of a
 few bit operations: pairs that cannot reach the wanted score never become rows, and only the
-others, about one in two hundred at the usual threshold, are scored.
+others, a few in a thousand at the usual threshold, are scored.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regilink.functions.similarity import comparable, jaro_winkler, signature, similarity_ceiling
+from regilink.functions.similarity import (
+    comparable,
+    jaro_winkler,
+    similarity_ceiling,
+    with_signature,
+)
 from regilink.operators.joins import TILE_ROWS, tiled_join
 from regilink.sources.scratch import materialize
 
@@ -19,14 +24,9 @@ from regilink.sources.scratch import materialize
 PROMISING_CEILING = 0.78
 
 
-def _signed(names: DataFrame, side: str) -> DataFrame:
-    return names.withColumns(signature(F.col(f"{side}_name"), side))
-
-
 def _scored(left: DataFrame, right: DataFrame, condition: Column, tile_rows: int) -> DataFrame:
-    pairs = tiled_join(
-        _signed(left, "left"), _signed(right, "right"), ["code_postal"], condition, tile_rows
-    )
+    signed = with_signature(left, "left_name", "left"), with_signature(right, "right_name", "right")
+    pairs = tiled_join(*signed, ["code_postal"], condition, tile_rows)
     return pairs.select(*dict.fromkeys(left.columns + right.columns)).withColumn(
         "score", jaro_winkler(F.col("left_name"), F.col("right_name"))
     )
@@ -39,9 +39,9 @@ def similar_names(
     return _scored(
         left.select("code_postal", "left_name").distinct(),
         right.select("code_postal", "right_name").distinct(),
-        (similarity_ceiling() >= threshold) & (F.col("left_name") != F.col("right_name")),
+        similarity_ceiling() >= threshold,
         tile_rows,
-    ).where(F.col("score") >= threshold)
+    ).where((F.col("score") >= threshold) & (F.col("left_name") != F.col("right_name")))
 
 
 def best_partner(pairs: DataFrame, seeker: Sequence[str], partner: str) -> DataFrame:

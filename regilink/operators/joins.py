@@ -45,6 +45,9 @@ def tiled_join(
     strip meets every right strip in a tile of its own. Each pair meets in exactly one tile, and
     only pairs that satisfy ``condition`` become rows. The sides may share no column but the keys.
     """
+    # Dropping null keys up front also lets the count and the join share each side's last shuffle.
+    has_key = " AND ".join(f"{name} IS NOT NULL" for name in on)
+    left, right = left.where(has_key), right.where(has_key)
     sides = left.select(*on, F.lit(True).alias("is_left")).unionByName(
         right.select(*on, F.lit(False).alias("is_left"))
     )

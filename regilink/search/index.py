@@ -14,6 +14,9 @@ from regilink.sources.scratch import materialize
 FIELDS = ("name", "postal_code")
 STORED_FIELDS = ("siret", "city", "is_association")
 
+# The columns of a posting that say which token stands where.
+OCCURRENCE = ["token", "siret", "field", "pos"]
+
 
 def search_documents(records: DataFrame) -> DataFrame:
     """One document for each gold record that has a name. Repeats stay separate documents."""
@@ -55,12 +58,12 @@ def tokenised(documents: DataFrame) -> DataFrame:
 
 
 def postings(documents: DataFrame) -> DataFrame:
-    """One row per token occurrence in tokenised documents: token, siret, field, pos, text_id."""
+    """One row per token occurrence: token, siret, field, pos, and the means to filter and join."""
     fields = F.map_from_arrays(F.lit(list(FIELDS)), F.array(*map(field_tokens, FIELDS)))
     return (
-        documents.select("siret", "text_id", F.explode(fields).alias("field", "tokens"))
+        documents.select("*", F.explode(fields).alias("field", "tokens"))
         .select("*", F.posexplode("tokens").alias("pos", "token"))
-        .select("token", "siret", "field", "pos", "text_id")
+        .select(*OCCURRENCE, "postal_code", "text_id")
     )
 
 

@@ -31,7 +31,7 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the full-text index, and list its token occurrences."""
-    return _published_index(Dataset(spark, folder)).postings.drop("text_id")
+    return _published_index(Dataset(spark, folder)).postings.select(*index.OCCURRENCE)
 
 
 def search_registry(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,12 @@ from regilink.linkage.links import scored_links
 from regilink.operators.changes import DELETE, adjusted_counts, last_updates, surviving
 from regilink.operators.gold import attach_association, postal_stats
 from regilink.operators.joins import lookup_join
-from regilink.operators.normalize import RNA, SIRENE, normalize_associations, normalize_establishments
+from regilink.operators.normalize import (
+    RNA,
+    SIRENE,
+    normalize_associations,
+    normalize_establishments,
+)
 from regilink.search.forms import is_plain
 from regilink.search.index import all_tokens, tokenised, unflagged_documents
 from regilink.sources.records import in_read_order

@@ -94,8 +94,6 @@ def test_no_score_exceeds_its_ceiling(spark):
     names = [name for name in samples.NAMES if name is not None]
     names += ["".join(draw.choices("ABO_?1 É\0🎵", k=draw.randrange(14))) for _ in range(150)]
     pairs = spark.createDataFrame([(a, b) for a in names for b in names], "a string, b string")
-    signed = pairs.withColumns(
-        similarity.signature(F.col("a"), "left") | similarity.signature(F.col("b"), "right")
-    )
+    signed = similarity.with_signature(similarity.with_signature(pairs, "a", "left"), "b", "right")
     score = similarity.jaro_winkler(F.col("a"), F.col("b"))
     assert signed.where(score <= similarity.similarity_ceiling()).count() == len(names) ** 2
