@@ -51,7 +51,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="regilink", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    def command(name: str, purpose: str, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, purpose: str, *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         return commands.add_parser(name, help=purpose, description=purpose, parents=shared)
 
     command("refresh", "run ingest, normalize, match and views", lake, raw, rules)
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     command("views", "publish the golden record, the statistics and the search index", lake)
     command("resume", "finish a refresh, keeping the products that are up to date", lake, rules)
     command("export", "write the golden record as JSON documents", lake)
-    command("apply-changes", "carry establishment updates through all products", lake, rules).add_argument(
+    command("apply-changes", "carry a change feed through all products", lake, rules).add_argument(
         "updates", help="Parquet rows of the change feed"
     )
     command("merge-delivery", "merge association shards into bronze", lake).add_argument(
@@ -80,7 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("requests", help="Parquet table of requests")
 
     query = command("query", "run a named query on a folder of Parquet tables", out)
-    query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="%(choices)s")
+    query.add_argument(
+        "name", choices=sorted(available_queries()), metavar="name", help="%(choices)s"
+    )
     query.add_argument("folder")
     return parser
 
@@ -108,7 +112,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | dict | No
             incremental.apply_changes(lake, parquet_scan(spark, args.updates), rules)
         case "merge-delivery":
             delivered = incremental.ingest_delivery(lake, args.delivery)
-            return incremental.upsert_associations(lake["rna_bronze"], delivered).groupBy("change").count()
+            merged = incremental.upsert_associations(lake["rna_bronze"], delivered)
+            return merged.groupBy("change").count()
         case "siret":
             return serving.describe_siret(lake, args.siret)
         case "stats":

@@ -26,9 +26,9 @@ def comparable(score: Column) -> Column:
 
 
 def jaccard(left: Column, right: Column) -> Column:
-    """Shared elements over all elements of two arrays without repeats; 0 if both are empty."""
-    shared = F.size(F.array_intersect(left, right))
-    return shared / F.greatest(F.size(left) + F.size(right) - shared, F.lit(1))
+    """Shared elements over all elements of two arrays without repeats; null if there are none."""
+    shared = F.array_size(F.array_intersect(left, right))
+    return F.try_divide(shared, F.array_size(left) + F.array_size(right) - shared)
 
 
 def minhash_bands(members: Column, bands: int, rows_per_band: int) -> Column:

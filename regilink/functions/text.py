@@ -125,9 +125,14 @@ def tokens(text: Column) -> Column:
     return find_all(F.coalesce(fold(text), F.lit("")), TOKEN)
 
 
+def significant(words: Column, stopwords: Iterable[str] = STOPWORDS) -> Column:
+    """The distinct tokens of an array that are not stopwords, in code point order."""
+    return F.sort_array(F.array_except(words, F.lit([word.lower() for word in stopwords])))
+
+
 def significant_tokens(name: Column, stopwords: Iterable[str] = STOPWORDS) -> Column:
-    """The distinct tokens of a name that are not stopwords, in code point order."""
-    return F.sort_array(F.array_except(tokens(name), F.lit([word.lower() for word in stopwords])))
+    """The tokens that identify a name whatever its accents, punctuation and word order."""
+    return significant(tokens(name), stopwords)
 
 
 def trigrams(text: Column) -> Column:

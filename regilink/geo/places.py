@@ -8,7 +8,7 @@ from regilink.functions.sphere import great_circle_metres, position, squared_cho
 from regilink.functions.text import expand_street, tokens
 from regilink.linkage.keys import DEFAULT_RULES
 from regilink.linkage.names import best_partner, similar_names
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import lacking_key, skew_safe_join
 from regilink.operators.medians import group_medians
 from regilink.operators.normalize import require_columns
 from regilink.sources.scratch import materialize
@@ -55,7 +55,7 @@ def postal_centres(addresses: DataFrame, outlier_metres: float = OUTLIER_METRES)
     centre_axes = [f"centre_{axis}" for axis in AXES]
     chord = squared_chord(position(*map(F.col, AXES)), position(*map(F.col, centre_axes)))
     outliers = (
-        points.join(centres.withColumnsRenamed(dict(zip(AXES, centre_axes))), "code_postal")
+        skew_safe_join(points, centres.toDF("code_postal", "rows", *centre_axes), "code_postal")
         .where(great_circle_metres(chord) > outlier_metres)
         .select("code_postal", F.lit(True).alias("is_outlier"))
     )
@@ -63,7 +63,10 @@ def postal_centres(addresses: DataFrame, outlier_metres: float = OUTLIER_METRES)
         addresses.select("code_postal", F.lit(False).alias("is_outlier"))
         .union(outliers)
         .groupBy("code_postal")
-        .agg(F.count_if(~F.col("is_outlier")).alias("addresses"), F.count_if("is_outlier").alias("outliers"))
+        .agg(
+            F.count_if(~F.col("is_outlier")).alias("addresses"),
+            F.count_if("is_outlier").alias("outliers"),
+        )
         .join(centres, "code_postal", "left")
         .select("code_postal", "addresses", F.zeroifnull("rows").alias("usable"), *AXES, "outliers")
     )
@@ -72,7 +75,8 @@ def postal_centres(addresses: DataFrame, outlier_metres: float = OUTLIER_METRES)
 def _place(level: str) -> Column:
     """A row's place at one level, with the finer parts blank."""
     parts = (
-        (F.col(name) if name in LEVELS[level] else F.lit("")).alias(name) for name in LEVELS["number"]
+        (F.col(name) if name in LEVELS[level] else F.lit("")).alias(name)
+        for name in LEVELS["number"]
     )
     return F.struct(F.lit(level).alias("level"), *parts)
 
@@ -84,8 +88,9 @@ def geocode(
 
     The point is the median of the matching ``addresses``; the level is ``none`` without any.
     """
-    points = usable_addresses(addresses).select(F.explode(F.array(*map(_place, levels))).alias("place"), *AXES)
-    medians = group_medians(points, "place", AXES).select("place.*", F.col("rows").alias("addresses"), *AXES)
+    place = F.explode(F.array(*map(_place, levels))).alias("place")
+    medians = group_medians(usable_addresses(addresses).select(place, *AXES), "place", AXES)
+    medians = medians.select("place.*", F.col("rows").alias("addresses"), *AXES)
     medians = materialize(medians, "places")
     located = establishments
     for level in levels:
@@ -109,8 +114,9 @@ def match_streets(
     street = ["code_postal", "street"]
     known = addresses.select("code_postal", F.col("nom_voie_normalise").alias("street"))
     known = materialize(require_columns(known, street).distinct(), "known-streets")
-    counts = require_columns(establishments, street).groupBy(*street).agg(F.count("*").alias("establishments"))
-    unknown = materialize(materialize(counts, "streets").join(known, street, "left_anti"), "unknown-streets")
+    rows = F.count("*").alias("establishments")
+    counts = require_columns(establishments, street).groupBy(*street).agg(rows)
+    unknown = materialize(lacking_key(counts, known, street), "unknown-streets")
     similar = similar_names(
         unknown.withColumnRenamed("street", "left_name"),
         known.withColumnRenamed("street", "right_name"),
@@ -138,6 +144,6 @@ def commune_mismatches(establishments: DataFrame, addresses: DataFrame) -> DataF
     )
     unknown = counted(establishments).join(known, ["code_postal", "words"], "left_anti")
     problem = F.when(F.col("usual_commune").isNull(), "unknown_code").otherwise("unknown_commune")
-    return lookup_join(unknown, usual, "code_postal").select(
+    return skew_safe_join(unknown, usual, "code_postal", "left").select(
         *place, problem.alias("problem"), F.col("count").alias("establishments"), "usual_commune"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from regilink.functions.sphere import chord_metres, great_circle_metres, position, squared_chord
 from regilink.geo.places import AXES
-from regilink.operators.joins import TILE_ROWS, lookup_join, tiled_join
+from regilink.operators.joins import TILE_ROWS, skew_safe_join, tiled_join
 from regilink.sources.scratch import materialize
 
 NEIGHBOURHOOD_METRES = 500
@@ -20,18 +20,17 @@ def _surroundings(points: DataFrame, metres: float, tile_rows: int) -> DataFrame
     A point with associations is copied into each cube that its radius reaches, so a point only
     has to look into its own cube.
     """
-    reach = metres + 1
 
-    def cell(coordinate: Column) -> Column:
-        return F.floor(coordinate / reach)
+    def cell(axis: str) -> Column:
+        return F.floor(F.col(axis) / (metres + 1))
 
-    seekers = points.withColumns({name: cell(F.col(axis)) for name, axis in zip(_CELL, _OWN)})
+    seekers = points.withColumns({name: cell(axis) for name, axis in zip(_CELL, _OWN)})
     others = points.where(F.col("here") > 0).toDF(*(f"other_{name}" for name in points.columns))
     for name, axis in zip(_CELL, _OTHER):
-        others = others.withColumn(name, F.explode(F.sequence(cell(F.col(axis)) - 1, cell(F.col(axis)) + 1)))
+        others = others.withColumn(name, F.explode(F.sequence(cell(axis) - 1, cell(axis) + 1)))
 
     chord = squared_chord(tuple(map(F.col, _OWN)), tuple(map(F.col, _OTHER)))
-    elsewhere = (F.col("latitude") != F.col("other_latitude")) | (F.col("longitude") != F.col("other_longitude"))
+    elsewhere = F.expr("latitude <> other_latitude OR longitude <> other_longitude")
     within = (chord <= chord_metres(metres) ** 2) & elsewhere
     return (
         tiled_join(seekers, others, _CELL, within, tile_rows)
@@ -52,7 +51,7 @@ def nearby_associations(
     metres: float = NEIGHBOURHOOD_METRES,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """For each located siret, the other linked sirets within ``metres``, and the nearest's distance.
+    """Per located siret: how many other linked ones lie within ``metres``, and how near.
 
     Establishments at one point, such as a business centre, are compared with the world once.
     """
@@ -71,8 +70,11 @@ def nearby_associations(
         "points",
     )
     others_here = F.col("here") - F.col("own")
-    return lookup_join(sites, _surroundings(points, metres, tile_rows), AXES).select(
+    return skew_safe_join(sites, _surroundings(points, metres, tile_rows), AXES, "left").select(
         "siret",
         (others_here + F.col("around")).alias("neighbours"),
-        F.when(others_here > 0, 0).otherwise(F.round("nearest")).cast("int").alias("nearest_metres"),
+        F.when(others_here > 0, 0)
+        .otherwise(F.round("nearest"))
+        .cast("int")
+        .alias("nearest_metres"),
     )

@@ -8,20 +8,17 @@ from regilink.dataset import Dataset
 from regilink.learning import pairs, records, resolution
 from regilink.learning.comparisons import compared, record_profiles
 from regilink.linkage.links import LINK
-from regilink.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def _profiles(data: Dataset) -> DataFrame:
-    return record_profiles(data["sirene"], data["rna"])
-
-
 def learned_link_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn from the verdicts whether an establishment and an association are the same."""
     data = Dataset(spark, folder)
     model_path = data.lake.new_model_path("link_classifier")
-    classified = pairs.classify_pairs(data["link_reviews"], _profiles(data), model_path)
+    reviews = data["link_reviews"]
+    profiles = record_profiles(data["sirene"], data["rna"], reviews)
+    classified = pairs.classify_pairs(reviews, profiles, model_path)
     quality = data.lake["link_classifier_quality"].replace(pairs.held_out_quality(classified))
     log.info("Link classifier on held-out pairs: %s", quality.first().asDict())
     return classified
@@ -31,7 +28,7 @@ def unsupervised_match_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Weigh name and address agreement without any verdicts, and score the queued pairs."""
     data = Dataset(spark, folder)
     queued = data["link_reviews"].select(*LINK).distinct()
-    queued = materialize(compared(queued, _profiles(data)), "pairs")
+    queued = compared(queued, record_profiles(data["sirene"], data["rna"], queued))
     weights = data.lake["match_weights"].replace(pairs.fit_match_weights(queued))
     return pairs.weighted_match_scores(queued, weights)
 
@@ -53,4 +50,5 @@ def learned_entity_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Group both whole registries into organisations with learned blocking and a trained model."""
     data = Dataset(spark, folder)
     model_path = data.lake.new_model_path("link_classifier")
-    return resolution.resolve_entities(_profiles(data), data["link_reviews"], model_path)
+    profiles = record_profiles(data["sirene"], data["rna"])
+    return resolution.resolve_entities(profiles, data["link_reviews"], model_path)

@@ -31,7 +31,10 @@ def association_flags(sirene: DataFrame, links: DataFrame, model_path: str) -> D
     words = tokens(F.col("row.enseigne"))
     terms = F.concat(
         words,
-        F.array(_tagged("activity", F.col(f"row.{activity}")), _tagged("words", F.least(F.size(words), F.lit(6)))),
+        F.array(
+            _tagged("activity", F.col(f"row.{activity}")),
+            _tagged("words", F.least(F.size(words), F.lit(6))),
+        ),
     )
     examples = materialize(
         named.groupBy("siret")
@@ -54,7 +57,7 @@ def association_flags(sirene: DataFrame, links: DataFrame, model_path: str) -> D
 
 
 def association_themes(rna: DataFrame, model_path: str) -> DataFrame:
-    """Each association id with its theme ``label``, if any, and the one ``predicted`` from its text."""
+    """Each association id with its theme ``label``, if any, and one ``predicted`` from its text."""
     title_words = F.transform(tokens(F.col("row.titre")), lambda word: _tagged("title", word))
     terms = F.concat(title_words, tokens(F.col("row.objet")), F.array(F.lit("any=text")))
     examples = materialize(
@@ -73,12 +76,18 @@ def association_themes(rna: DataFrame, model_path: str) -> DataFrame:
     stages = [
         StringIndexer(inputCol="label", outputCol="theme", stringOrderType="alphabetAsc"),
         CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=MAX_FEATURES, minDF=min(size, 3), binary=True
+            inputCol="terms",
+            outputCol="features",
+            vocabSize=MAX_FEATURES,
+            minDF=min(size, 3),
+            binary=True,
         ),
         NaiveBayes(labelCol="theme"),
     ]
     model = fit_and_reload(stages, training, model_path)
-    names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
+    names = IndexToString(
+        inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels
+    )
     unlabelled = examples.withColumnRenamed("label", "known")
     predicted = names.transform(model.transform(unlabelled)).withColumnRenamed("known", "label")
     return predicted.select(*columns, "predicted")

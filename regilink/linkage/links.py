@@ -11,10 +11,13 @@ from regilink.linkage.keys import (
     MatchRules,
     both_registries,
     min_name_length,
+    named_records,
     sides,
     stored_keys,
 )
 from regilink.linkage.names import similar_names
+from regilink.operators.joins import having_key
+from regilink.operators.normalize import SIRENE
 from regilink.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -47,7 +50,7 @@ def exact_name_join(
 def fuzzy_name_join(
     left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and ``score`` for every two match keys that satisfy the fuzzy rule."""
+    """``left_id``, ``right_id`` and ``score`` for every two keys that satisfy the fuzzy rule."""
     left = as_side(min_name_length(left, rules.fuzzy_min_length), "left")
     right = as_side(min_name_length(right, rules.fuzzy_min_length), "right")
     return (
@@ -115,11 +118,27 @@ def link_registries(
     return scored_links(keys, rules).select(*LINK)
 
 
-def report_link_count(links: DataFrame) -> int:
-    """Log and return the number of rows in a stored link table."""
-    count = links.count()
-    log.info("The link table holds %d links", count)
-    return count
+def links_of_changes(
+    establishments: DataFrame, association_keys: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """The scored links of a few silver establishments to the stored keys of all associations.
+
+    Only the associations in the establishments' postal codes take part in the fuzzy join.
+    """
+    keys = stored_keys(named_records(establishments, SIRENE), rules)
+    exact = exact_name_join(keys, association_keys, rules)
+    fuzzy = fuzzy_name_join(keys, having_key(association_keys, keys, "code_postal"), rules)
+    return _as_links(union_links(exact, fuzzy))
+
+
+def link_count(links: DataFrame) -> DataFrame:
+    """One row with the number of ``links``."""
+    return links.agg(F.count("*").alias("links"))
+
+
+def report_link_count(links: DataFrame) -> None:
+    """Log the size of a stored link table."""
+    log.info("The link table holds %d links", link_count(links).first().links)
 
 
 def duplicate_records(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

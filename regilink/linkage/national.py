@@ -29,7 +29,9 @@ def national_name_pairs(
     that share a MinHash band. Each is checked exactly, so a true pair may be missed, rarely, but no
     other appears. A lower ``min_jaccard`` needs fewer ``rows_per_band`` for the same recall.
     """
-    raw = establishment_names.select(F.lit(SIRENE), "*").union(association_names.select(F.lit(RNA), "*"))
+    raw = establishment_names.select(F.lit(SIRENE), "*").union(
+        association_names.select(F.lit(RNA), "*")
+    )
     cleaned = raw.toDF("source", "name").select(
         "source", clean_name(F.col("name"), rules.stopwords).alias("name_clean")
     )

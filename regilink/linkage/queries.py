@@ -29,6 +29,11 @@ def link_registries(spark: SparkSession, folder: str) -> DataFrame:
     return data.links
 
 
+def link_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the links."""
+    return links.link_count(Dataset(spark, folder).links)
+
+
 def folded_name_links(spark: SparkSession, folder: str) -> DataFrame:
     """Find the exact links that appear once accents, punctuation and word order are ignored."""
     data = Dataset(spark, folder)
@@ -49,7 +54,7 @@ def approx_national_links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose each establishment's best association, so that a fuzzy link never beats an exact one."""
+    """Choose each establishment's best association; a fuzzy link never beats an exact one."""
     return resolution.best_links(links.scored_links(Dataset(spark, folder).keys))
 
 
@@ -78,7 +83,9 @@ def ambiguous_links(spark: SparkSession, folder: str) -> DataFrame:
 def link_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Report per département how much of each registry can be matched and how much is linked."""
     data = Dataset(spark, folder)
-    return reports.link_coverage(data.establishments, data.associations, data.keys, data.scored_links)
+    return reports.link_coverage(
+        data.establishments, data.associations, data.keys, data.scored_links
+    )
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:

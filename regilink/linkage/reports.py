@@ -12,7 +12,7 @@ from regilink.functions.text import departement, tokens
 from regilink.linkage.keys import DEFAULT_RULES, MatchRules, min_name_length, sides
 from regilink.linkage.links import LINK, as_side, scored_links
 from regilink.linkage.names import best_partner, closest_names
-from regilink.operators.joins import lookup_join, task_count
+from regilink.operators.joins import lacking_key, skew_safe_join, task_count
 from regilink.operators.normalize import RNA, SIRENE, require_columns
 from regilink.operators.summaries import summary_rows
 from regilink.sources.scratch import materialize
@@ -23,23 +23,23 @@ def unlinked_associations(
 ) -> DataFrame:
     """The bronze association ids without a link: the ``reason``, and the nearest miss if any."""
     has_code = F.col("adrs_codepostal").isNotNull()
-    linked = links.select("id_rna")
     unlinked = (
-        require_columns(rna, ["id"])
-        .withColumnRenamed("id", "id_rna")
+        lacking_key(require_columns(rna, ["id"]).withColumnRenamed("id", "id_rna"), links, "id_rna")
         .groupBy("id_rna")
         .agg(
             F.bool_or(has_code).alias("has_code"),
             F.bool_or(has_code & F.col("titre").isNotNull()).alias("has_name"),
         )
-        .join(linked.distinct(), "id_rna", "left_anti")
     )
 
     establishments, associations = sides(min_name_length(keys, rules.fuzzy_min_length))
-    seekers = as_side(associations, "left").join(linked.toDF("left_id").distinct(), "left_id", "left_anti")
-    seekers = materialize(seekers, "unlinked-names")
+    seekers = as_side(associations, "left").withColumnRenamed("left_id", "id_rna")
+    seekers = materialize(lacking_key(seekers, links, "id_rna"), "unlinked-names")
     closest = closest_names(seekers, as_side(establishments, "right"))
-    misses = best_partner(lookup_join(seekers, closest, ["code_postal", "left_name"], "inner"), ["left_id"], "right_id")
+    per_name = skew_safe_join(seekers, closest, ["code_postal", "left_name"])
+    misses = best_partner(per_name, ["id_rna"], "right_id").toDF(
+        "id_rna", "nearest_siret", "best_score"
+    )
 
     reason = (
         F.when(~F.col("has_code"), "no_postal_code")
@@ -47,19 +47,19 @@ def unlinked_associations(
         .when(F.col("best_score").isNull(), "no_candidate")
         .otherwise("below_threshold")
     )
-    return unlinked.join(misses.toDF("id_rna", "nearest_siret", "best_score"), "id_rna", "left").select(
+    return unlinked.join(misses, "id_rna", "left").select(
         "id_rna", reason.alias("reason"), "nearest_siret", "best_score"
     )
 
 
 def ambiguous_links(links: DataFrame) -> DataFrame:
-    """Links whose siret has several ``associations`` or whose association several ``legal_units``."""
+    """Links whose siret has several associations, or whose association has several legal units."""
     per_siret = links.groupBy("siret").agg(F.count("*").alias("associations"))
     per_association = links.groupBy("id_rna").agg(
         F.count_distinct(legal_unit(F.col("siret"))).alias("legal_units")
     )
     return (
-        lookup_join(lookup_join(links, per_siret, "siret"), per_association, "id_rna")
+        skew_safe_join(skew_safe_join(links, per_siret, "siret"), per_association, "id_rna")
         .where(F.greatest("associations", "legal_units") > 1)
         .select(*LINK, "associations", "legal_units")
     )
@@ -87,7 +87,9 @@ def link_coverage(
     progress = (
         min_name_length(keys, min(rules.exact_min_length, rules.fuzzy_min_length))
         .select(*record)
-        .unionByName(scored.select(F.explode(ends).alias(*record), "exact"), allowMissingColumns=True)
+        .unionByName(
+            scored.select(F.explode(ends).alias(*record), "exact"), allowMissingColumns=True
+        )
         .groupBy(*record)
         .agg(F.bool_or("exact").alias("exact"), F.lit(True).alias("matchable"))
     )
@@ -118,7 +120,10 @@ def threshold_sweep(
         .groupBy("source", "record_id")
         .agg(
             F.count_if("exact").alias("exact"),
-            *(F.count_if(F.col("score") >= percent / 100).alias(f"at_{percent}") for percent in percents),
+            *(
+                F.count_if(F.col("score") >= percent / 100).alias(f"at_{percent}")
+                for percent in percents
+            ),
         )
     )
 
@@ -138,6 +143,7 @@ def threshold_sweep(
 def _blocks(keys: DataFrame) -> DataFrame:
     """The pairs of each postal code, counted as all combinations less those of equal names."""
     left, right = F.col("left"), F.col("right")
+    name_pairs = F.count_if(left > 0) * F.count_if(right > 0) - F.count_if(F.least(left, right) > 0)
     return (
         keys.groupBy("code_postal", "name_clean")
         .agg(
@@ -149,7 +155,7 @@ def _blocks(keys: DataFrame) -> DataFrame:
             F.sum(left).alias("establishments"),
             F.sum(right).alias("associations"),
             (F.sum(left) * F.sum(right) - F.sum(left * right)).alias("row_pairs"),
-            (F.count_if(left > 0) * F.count_if(right > 0) - F.count_if(left * right > 0)).alias("name_pairs"),
+            name_pairs.alias("name_pairs"),
         )
         .where(F.least("establishments", "associations") > 0)
     )
@@ -176,7 +182,9 @@ def score_quantiles(
     a percentile's rank then has a standard error below 0.001. Fewer pairs are all scored.
     """
     rows = min_name_length(keys, rules.fuzzy_min_length)
-    rows = materialize(rows.select("source", "code_postal", "name_clean", F.rand(0).alias("draw")), "lots")
+    rows = materialize(
+        rows.select("source", "code_postal", "name_clean", F.rand(0).alias("draw")), "lots"
+    )
     pairs = _blocks(rows).agg(F.sum("row_pairs")).first()[0] or 0
     lots = max(-(-pairs // scored_pairs), 1)
 
@@ -189,12 +197,13 @@ def score_quantiles(
         )
 
     establishments, associations = sides(rows)
+    row_pairs = (F.col("left_rows") * F.col("right_rows")).cast("int")
     scores = (
         dealt(establishments, "left")
         .join(dealt(associations, "right"), ["code_postal", "lot"])
         .where(F.col("left_name") != F.col("right_name"))
         .withColumn("score", jaro_winkler(F.col("left_name"), F.col("right_name")))
-        .select(F.explode(F.array_repeat("score", (F.col("left_rows") * F.col("right_rows")).cast("int"))).alias("score"))
+        .select(F.explode(F.array_repeat("score", row_pairs)).alias("score"))
     )
     estimates = F.percentile_approx("score", [percent / 100 for percent in percents], 10_000)
     population = F.lit(pairs).cast("long").alias("pairs")
@@ -213,7 +222,11 @@ def stopword_candidates(
     """The tokens that at least ``min_share`` of a registry's names hold, and how widespread."""
     one_total_per_registry = F.broadcast(keys.groupBy("source").agg(F.count("*").alias("total")))
     return (
-        keys.select("source", "departement", F.explode(F.array_distinct(tokens(F.col("name")))).alias("token"))
+        keys.select(
+            "source",
+            "departement",
+            F.explode(F.array_distinct(tokens(F.col("name")))).alias("token"),
+        )
         .groupBy("source", "token")
         .agg(F.count("*").alias("names"), F.count_distinct("departement").alias("departements"))
         .join(one_total_per_registry, "source")

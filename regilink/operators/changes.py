@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.formats import SIRET, fits
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import skew_safe_join
 from regilink.operators.normalize import ESTABLISHMENT_STATE, establishment_state, require_columns
 from regilink.operators.ordering import with_earlier_max
 from regilink.operators.quality import names_where
@@ -25,7 +25,9 @@ def latest_establishments(sirene: DataFrame) -> DataFrame:
         .groupBy("siret", F.col("datederniertraitementetablissement").alias("processed_at"))
         .agg(F.min(state).alias("state"), F.count("*").alias("rows"))
         .groupBy("siret")
-        .agg(F.max(F.struct("processed_at", "state")).alias("last"), F.sum("rows").alias("row_count"))
+        .agg(
+            F.max(F.struct("processed_at", "state")).alias("last"), F.sum("rows").alias("row_count")
+        )
         .select("siret", "last.state.*", "last.processed_at", "row_count")
     )
 
@@ -34,11 +36,13 @@ def _update() -> Column:
     """A feed row as a struct that sorts in the order in which updates take effect."""
     deleted = F.col("op") == DELETE
     values = (F.when(~deleted, value).alias(name) for name, value in establishment_state().items())
-    return F.struct("changed_at", "update_id", F.struct(deleted.alias("deleted"), *values).alias("state"))
+    return F.struct(
+        "changed_at", "update_id", F.struct(deleted.alias("deleted"), *values).alias("state")
+    )
 
 
 def last_updates(updates: DataFrame) -> DataFrame:
-    """Each siret's last update: its id, time, ``deleted`` and silver state. Works on streams too."""
+    """Each siret's last update: its id, time, ``deleted`` and silver state. Accepts a stream."""
     return (
         require_columns(updates, ["siret"])
         .groupBy("siret")
@@ -105,7 +109,7 @@ def lookup_as_of(requests: DataFrame, snapshot: DataFrame, updates: DataFrame) -
         .when(F.col("in_snapshot"), "snapshot")
         .otherwise("unknown")
     )
-    return lookup_join(answered, known, "siret").select(
+    return skew_safe_join(answered, known, "siret", "left").select(
         "request_id",
         "siret",
         state.alias("state"),
@@ -130,16 +134,20 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     )
     one_sided = F.col("sides") != both
     suspects = rows.where(one_sided).select("siret").distinct()
-    differs = {name: F.bool_or(one_sided & (F.col("column") == name)) for name in ESTABLISHMENT_STATE}
+    differs = {
+        name: F.bool_or(one_sided & (F.col("column") == name)) for name in ESTABLISHMENT_STATE
+    }
     compared = (
-        lookup_join(rows, suspects, "siret", "left_semi")
+        skew_safe_join(rows, suspects, "siret", "left_semi")
         .unpivot(["siret", "sides"], list(ESTABLISHMENT_STATE), "column", "value")
         .groupBy("siret", "column", "value")
         .agg(sides)
         .groupBy("siret")
         .agg(names_where(differs).alias("columns"), sides)
     )
-    change = F.when(~one_sided, "changed").when(F.col("sides") == only_new, "added").otherwise("removed")
+    change = (
+        F.when(~one_sided, "changed").when(F.col("sides") == only_new, "added").otherwise("removed")
+    )
     return compared.where(F.size("columns") > 0).select(
         "siret",
         change.alias("change"),

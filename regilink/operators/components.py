@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regilink.operators.joins import skew_safe_join
 from regilink.sources.scratch import materialize
 
 
@@ -49,7 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = leaders.join(labels.toDF("component", "final"), "component", "left").select(
+        finals = labels.toDF("component", "final")
+        labels = skew_safe_join(leaders, finals, "component", "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels

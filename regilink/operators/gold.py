@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from regilink.functions import labels
 from regilink.functions.formats import ACTIVE, is_usable_point
 from regilink.functions.text import departement, null_if_empty
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import skew_safe_join
 
 
 def one_link_per_establishment(links: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def one_link_per_establishment(links: DataFrame) -> DataFrame:
 
 def attach_association(establishments: DataFrame, links: DataFrame) -> DataFrame:
     """Silver establishments under their gold names, with one association id or none each."""
-    return lookup_join(establishments, one_link_per_establishment(links), "siret").select(
+    chosen = one_link_per_establishment(links)
+    return skew_safe_join(establishments, chosen, "siret", "left").select(
         "siret",
         "status",
         F.col("enseigne").alias("name"),
@@ -37,13 +38,16 @@ def postal_coordinates(addresses: DataFrame) -> DataFrame:
     ticket = F.md5(F.concat_ws(" ", latitude, longitude))
     usable = F.when(is_usable_point(latitude, longitude), F.struct(ticket, latitude, longitude))
     return addresses.groupBy("code_postal").agg(
-        *(F.coalesce(F.min(usable)[axis], F.min(axis)).alias(axis) for axis in ("latitude", "longitude"))
+        *(
+            F.coalesce(F.min(usable)[axis], F.min(axis)).alias(axis)
+            for axis in ("latitude", "longitude")
+        )
     )
 
 
 def attach_coordinates(records: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the coordinates of each record's postal code, and whether there is a latitude."""
-    return lookup_join(records, postal_coordinates(addresses), "code_postal").select(
+    return skew_safe_join(records, postal_coordinates(addresses), "code_postal", "left").select(
         *records.columns,
         "latitude",
         "longitude",
@@ -71,7 +75,7 @@ def postal_stats(records: DataFrame) -> DataFrame:
 
 
 def area_rollup(golden: DataFrame) -> DataFrame:
-    """The postal statistics, with active and validated counts, per code, département and country."""
+    """The postal statistics, with active and validated counts, by code, département and country."""
     per_code = golden.groupBy("code_postal").agg(
         *_entity_counts(),
         F.count_if(F.col("status") == ACTIVE).alias("active"),
@@ -83,8 +87,10 @@ def area_rollup(golden: DataFrame) -> DataFrame:
         "departement": departement(F.col("code_postal")),
         "country": F.lit(None).cast("string"),
     }
-    levels = (F.struct(F.lit(level).alias("level"), area.alias("area")) for level, area in areas.items())
-    country_even_if_empty = golden.sparkSession.range(0, 1, 1, 1).select(F.lit("country").alias("level"))
+    levels = (
+        F.struct(F.lit(level).alias("level"), area.alias("area")) for level, area in areas.items()
+    )
+    country_even_if_empty = golden.sparkSession.sql("SELECT 'country' AS level")
     return (
         per_code.select(F.inline(F.array(*levels)), *counts)
         .unionByName(country_even_if_empty, allowMissingColumns=True)
@@ -157,6 +163,10 @@ def entity_documents(golden: DataFrame, *keep: str) -> DataFrame:
         ).alias("identity"),
         F.struct(null_if_empty(F.col("rna")).alias("id_rna")).alias("asso_id"),
         F.struct(
-            "code_postal", F.col("city").alias("commune"), "latitude", "longitude", "is_ban_validated"
+            "code_postal",
+            F.col("city").alias("commune"),
+            "latitude",
+            "longitude",
+            "is_ban_validated",
         ).alias("location"),
     )

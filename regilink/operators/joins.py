@@ -19,16 +19,35 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left"
+def _names(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
+
+
+def skew_safe_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may have a hot key to a table that was just aggregated by that key.
+    """A join on equal keys whose hot partitions adaptive execution is always free to split.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle.
-    An aggregate would hand its own partitioning to the join and so rule that out; rebalancing it
-    first keeps the split possible. A small ``lookup`` is broadcast on its measured size.
+    Spark declines to split a join that shares its partitioning with an aggregate on the same key
+    before or after it, which is just where hot keys meet their totals. Joining on a hash of the key
+    as well changes no result but gives the join a partitioning of its own. A small side is still
+    broadcast, on its measured size. Of an outer, semi or anti join only the left side can be split.
     """
-    return facts.join(lookup.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    keys = _names(on)
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (left, right))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
+def having_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Either side may have a hot key."""
+    keys = others.select(*_names(on)).distinct()
+    return skew_safe_join(rows, keys, on, "left_semi").select(*rows.columns)
+
+
+def lacking_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``. Either side may have a hot key."""
+    keys = others.select(*_names(on)).distinct()
+    return skew_safe_join(rows, keys, on, "left_anti").select(*rows.columns)
 
 
 def tiled_join(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from regilink.functions.formats import SIRET, fits
 from regilink.operators.gold import entity_documents
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import having_key, skew_safe_join
 
 # The outcomes that clients of the lookups know.
 OK = "OK"
@@ -31,7 +31,7 @@ def find_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     checked = validate_sirets(requests)
     details = [name for name in records.columns if name != "siret"]
     found = (
-        records.join(checked.where("is_valid").select("siret").distinct(), "siret", "left_semi")
+        having_key(records, checked.where("is_valid"), "siret")
         .groupBy("siret")
         .agg(F.min(F.struct(*details)).alias("record"))
     )
@@ -40,7 +40,7 @@ def find_records(records: DataFrame, requests: DataFrame) -> DataFrame:
         .when(F.col("record").isNull(), SIRET_NOT_FOUND)
         .otherwise(OK)
     )
-    return lookup_join(checked, found, "siret").select(
+    return skew_safe_join(checked, found, "siret", "left").select(
         *requests.columns, outcome.alias("outcome"), "record.*"
     )
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regilink.operators.joins import having_key, skew_safe_join
 from regilink.sources.scratch import materialize
 
 # Groups of up to this many rows go to the built-in median as they are.
@@ -31,9 +32,9 @@ def group_medians(
         return F.least(F.greatest(name, F.col(f"_{name}")[0]), F.col(f"_{name}")[1]).alias(name)
 
     if not large.isEmpty():
-        in_large = rows.join(materialize(large, "large-groups"), key, "left_semi")
+        in_large = having_key(rows, materialize(large, "large-groups"), key)
         brackets = materialize(in_large.groupBy(key).agg(*map(bracket, values)), "brackets")
-        rows = rows.join(brackets, key, "left").select(key, *map(clamped, values))
+        rows = skew_safe_join(rows, brackets, key, "left").select(key, *map(clamped, values))
     return rows.groupBy(key).agg(
         F.count("*").alias("rows"), *(F.median(name).alias(name) for name in values)
     )

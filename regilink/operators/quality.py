@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regilink.functions import formats
 from regilink.functions.formats import degrees, fits, legal_unit
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import skew_safe_join
 from regilink.operators.normalize import BAN, ID_COLUMN, REQUIRED_COLUMNS, RNA, SIRENE
 from regilink.operators.summaries import summary_rows
 
@@ -81,7 +81,7 @@ def repeated_keys(bronze: DataFrame, source: str) -> DataFrame:
     """
     key = ID_COLUMN[source]
     repeated = bronze.groupBy(key).count().where(F.col("count") > 1).select(key)
-    versions = lookup_join(bronze, repeated, key, "left_semi").groupBy(*bronze.columns).count()
+    versions = skew_safe_join(bronze, repeated, key, "left_semi").groupBy(*bronze.columns).count()
 
     def disagree(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
@@ -94,7 +94,7 @@ def repeated_keys(bronze: DataFrame, source: str) -> DataFrame:
 
 
 def column_profile(bronze: DataFrame) -> DataFrame:
-    """Per column: the table's ``row_count``, the ``filled`` values and their total ``characters``."""
+    """Per column: the table's ``row_count``, the ``filled`` values and their ``characters``."""
     profiles = (
         F.struct(
             F.lit(name).alias("column_name"),

@@ -24,6 +24,11 @@ def normalize_associations(spark: SparkSession, folder: str) -> DataFrame:
     return data.lake["rna_silver"].replace(data.associations)
 
 
+def one_link_per_establishment(spark: SparkSession, folder: str) -> DataFrame:
+    """Choose the association id that the golden record shows for each linked establishment."""
+    return gold.one_link_per_establishment(Dataset(spark, folder).links)
+
+
 def postal_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the coordinates that the golden record shows for each postal code."""
     return gold.postal_coordinates(Dataset(spark, folder).addresses)
@@ -61,6 +66,17 @@ def export_entity_documents(spark: SparkSession, folder: str) -> DataFrame:
     return data.lake.export("entity_documents", gold.entity_documents(data.golden))
 
 
+def stats_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shape the statistics of every postal code as the nested document that a lookup returns."""
+    return lookup.stats_documents(Dataset(spark, folder).stats)
+
+
+def validate_sirets(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell the well-formed SIRET requests from the others, without looking any up."""
+    requests = Dataset(spark, folder)["siret_requests"]
+    return lookup.validate_sirets(requests.select("request_id", "siret").distinct())
+
+
 def lookup_sirets(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the SIRET requests from the published golden record."""
     data = Dataset(spark, folder)

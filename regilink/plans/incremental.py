@@ -8,13 +8,14 @@ harm, so a run that stopped is simply started again. ``changes`` is always a sto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules
-from regilink.linkage.links import LINK, link_registries
+from regilink.linkage.keys import DEFAULT_RULES, MatchRules, named_records, stored_keys
+from regilink.linkage.links import LINK, links_of_changes
 from regilink.operators import gold
 from regilink.operators.changes import adjusted_counts, last_updates, surviving
-from regilink.operators.normalize import require_columns
+from regilink.operators.joins import having_key
+from regilink.operators.normalize import RNA, require_columns
 from regilink.operators.ordering import top_per_group
-from regilink.plans.lake import Lake
+from regilink.plans.lake import SEARCH_TABLES, Lake
 from regilink.plans.refresh import digest, sorted_postings
 from regilink.search import index
 from regilink.sources.scratch import materialize, scratch_scope
@@ -31,7 +32,9 @@ def relink(lake: Lake, changes: DataFrame, rules: MatchRules = DEFAULT_RULES) ->
     """Match the changed establishments again, and return the links ``added`` and ``removed``."""
     table = lake["rna_sirene_mapping"]
     old = table.read().join(changes, "siret", "left_semi")
-    new = materialize(link_registries(surviving(changes), lake["rna_silver"].read(), rules), "links")
+    associations = stored_keys(named_records(lake["rna_silver"].read(), RNA), rules)
+    new = links_of_changes(surviving(changes), associations, rules)
+    new = materialize(new.select(*LINK), "links")
     table.merge(new, cleared=changes)
     balance = F.sum("sign")
     return (
@@ -46,9 +49,8 @@ def relink(lake: Lake, changes: DataFrame, rules: MatchRules = DEFAULT_RULES) ->
 def upsert_golden_record(lake: Lake, changes: DataFrame) -> DataFrame:
     """Enrich the changed establishments from the current links, and return their new rows."""
     rows = surviving(changes)
-    links = lake["rna_sirene_mapping"].read().join(rows, "siret", "left_semi")
-    codes = materialize(rows.select("code_postal").distinct(), "postal-codes")
-    addresses = lake["ban_silver"].read().join(codes, "code_postal", "left_semi")
+    links = having_key(lake["rna_sirene_mapping"].read(), rows, "siret")
+    addresses = having_key(lake["ban_silver"].read(), rows, "code_postal")
     golden = materialize(gold.golden_record(rows, links, addresses), "golden")
     lake["golden_record"].merge(golden, cleared=changes)
     return golden
@@ -56,7 +58,7 @@ def upsert_golden_record(lake: Lake, changes: DataFrame) -> DataFrame:
 
 def update_search_index(lake: Lake, changes: DataFrame, documents: DataFrame) -> DataFrame:
     """Replace the changed sirets' documents, and return the tokens whose reach changed by field."""
-    view, postings, vocabulary = lake["search_view"], lake["search_postings"], lake["search_vocabulary"]
+    view, postings, vocabulary = (lake[name] for name in SEARCH_TABLES)
     old = view.read().join(changes, "siret", "left_semi")
     new = materialize(index.tokenised(documents), "documents")
 
@@ -73,7 +75,9 @@ def update_search_index(lake: Lake, changes: DataFrame, documents: DataFrame) ->
 
 def _reach_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def reach(vocabulary: DataFrame, name: str) -> DataFrame:
-        by_field = vocabulary.withColumnsRenamed({f"{field}_documents": field for field in index.FIELDS})
+        by_field = vocabulary.withColumnsRenamed(
+            {f"{field}_documents": field for field in index.FIELDS}
+        )
         return by_field.unpivot("token", list(index.FIELDS), "field", name)
 
     return (
@@ -117,8 +121,9 @@ def ingest_delivery(lake: Lake, folder: str) -> DataFrame:
 
 
 def newest_associations(rna: DataFrame) -> DataFrame:
-    """One whole row per association id: the one with the greatest ``maj_time``, null being oldest."""
-    order = [F.desc_nulls_last("maj_time"), "titre", "adrs_codepostal", "adrs_libcommune", *rna.columns]
+    """One whole row per association id: that with the greatest ``maj_time``, null being oldest."""
+    tie_breaks = ["titre", "adrs_codepostal", "adrs_libcommune", *rna.columns]
+    order = [F.desc_nulls_last("maj_time"), *tie_breaks]
     return top_per_group(require_columns(rna, ["id"]), ["id"], order, 1).drop("rank")
 
 
@@ -130,7 +135,7 @@ def upsert_associations(registry: Table, delivered: DataFrame) -> DataFrame:
     stored = registry.read()
     offered = materialize(newest_associations(delivered.select(*stored.columns)), "delivered")
     known = (
-        stored.join(offered, "id", "left_semi")
+        having_key(stored, offered, "id")
         .groupBy("id")
         .agg(F.max(F.struct("maj_time")).alias("stored"))
     )

@@ -24,7 +24,11 @@ def relink_changes(spark: SparkSession, folder: str) -> DataFrame:
     lake = data.lake
     *_, changes = side_by_side(
         spark,
-        [lambda: data.links, lambda: lake["rna_silver"].replace(data.associations), lambda: data.changes],
+        [
+            lambda: data.links,
+            lambda: lake["rna_silver"].replace(data.associations),
+            lambda: data.changes,
+        ],
     )
     return incremental.relink(lake, changes)
 

@@ -108,14 +108,18 @@ class Refresh:
 
     def match(self) -> list[Outcome]:
         """Silver to the link table."""
-        outcome = self._make("rna_sirene_mapping", link_registries, "sirene_silver", "rna_silver", rules=self.rules)
+        outcome = self._make(
+            "rna_sirene_mapping", link_registries, "sirene_silver", "rna_silver", rules=self.rules
+        )
         report_link_count(self.lake["rna_sirene_mapping"].read())
         return [outcome]
 
     def views(self) -> list[Outcome]:
         """Silver and links to the golden record, and from that the statistics and the index."""
         return [
-            self._make("golden_record", sorted_golden, "sirene_silver", "rna_sirene_mapping", "ban_silver"),
+            self._make(
+                "golden_record", sorted_golden, "sirene_silver", "rna_sirene_mapping", "ban_silver"
+            ),
             *self._together(
                 ("stats_view", gold.postal_stats, "golden_record"),
                 ("search_view", indexed_documents, "golden_record"),
@@ -129,7 +133,9 @@ class Refresh:
     def _together(self, *recipes: tuple) -> list[Outcome]:
         return side_by_side(self.lake.spark, [partial(self._make, *recipe) for recipe in recipes])
 
-    def _make(self, product: str, build: Callable[..., DataFrame], *inputs: str, **options: object) -> Outcome:
+    def _make(
+        self, product: str, build: Callable[..., DataFrame], *inputs: str, **options: object
+    ) -> Outcome:
         tag = digest(options, [self.lake[name].latest() for name in inputs])
         if self.resume and self.lake[product].is_at(tag):
             return Outcome(product, REUSED)
@@ -157,7 +163,9 @@ def sorted_postings(documents: DataFrame) -> DataFrame:
 
 def publish_search_index(lake: Lake, documents: DataFrame) -> index.SearchIndex:
     """Index documents and store the result in place of the lake's index."""
-    stored = lake["search_view"].replace(index.tokenised(documents), digest(lake["search_view"].latest()))
+    stored = lake["search_view"].replace(
+        index.tokenised(documents), digest(lake["search_view"].latest())
+    )
     writes = [
         lambda: lake["search_postings"].replace(sorted_postings(stored)),
         lambda: lake["search_vocabulary"].replace(index.vocabulary(stored)),

@@ -48,7 +48,9 @@ def describe_postal_code(lake: Lake, postal_code: str) -> dict:
     return _document(lookup_stats(rows, _request(lake, postal_code=postal_code)), postal_code)
 
 
-def search_once(lake: Lake, q: str, dept: str | None = None, postal_code: str | None = None) -> dict:
+def search_once(
+    lake: Lake, q: str, dept: str | None = None, postal_code: str | None = None
+) -> dict:
     """The result page of one search, or an error."""
     request = _request(lake, q=q, dept=dept, postal_code=postal_code)
     with scratch_scope(lake.spark):

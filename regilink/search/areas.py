@@ -1,10 +1,10 @@
-"""Area filters. An area is a text and how many leading characters of a postal code must equal it."""
+"""Area filters. An area is a text and how many leading characters of a postal code must be it."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.text import null_if_empty
-from regilink.operators.joins import lookup_join
+from regilink.operators.joins import having_key, skew_safe_join
 
 AREA = ["area", "area_length"]
 
@@ -19,7 +19,9 @@ def with_area(requests: DataFrame) -> DataFrame:
     dept, postal_code = (null_if_empty(F.col(name)) for name in ("dept", "postal_code"))
     area = F.coalesce(dept, postal_code, F.lit(""))
     length = F.when(dept.isNull() & postal_code.isNotNull(), _WHOLE_CODE).otherwise(F.length(area))
-    return requests.select("request_id", "q", area, length).toDF("request_id", "q", *AREA).distinct()
+    return (
+        requests.select("request_id", "q", area, length).toDF("request_id", "q", *AREA).distinct()
+    )
 
 
 def _own_area() -> Column:
@@ -39,10 +41,6 @@ def postings_by_area(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     A posting names the few areas that could hold it, one per length in use, so this stays a join
     on equal keys even if a popular word is wanted in every postal code.
     """
-    lengths = wanted.groupBy("token").agg(F.collect_set("area_length").alias("lengths"))
-    return (
-        lookup_join(postings.join(wanted, "token", "left_semi"), lengths, "token", "inner")
-        .select(*postings.columns, F.explode("lengths").alias("area_length"))
-        .withColumn("area", _own_area())
-        .join(wanted, ["token", *AREA], "left_semi")
-    )
+    lengths = wanted.select("token", "area_length").distinct()
+    placed = skew_safe_join(postings, lengths, "token").withColumn("area", _own_area())
+    return having_key(placed, wanted, ["token", *AREA])

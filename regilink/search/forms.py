@@ -173,6 +173,8 @@ def search_branches(requests: DataFrame, form: str | None = None) -> DataFrame:
             F.when(kind == FIELD, part(FIELD, 1)).alias("field"),
             F.when(kind == NEAR, distance).alias("distance"),
         )
-        .select("q", F.inline(_alternatives(F.col("shape"), F.col("operands"))), "field", "distance")
+        .select(
+            "q", F.inline(_alternatives(F.col("shape"), F.col("operands"))), "field", "distance"
+        )
         .withColumn("branch_id", F.unhex(F.sha1(F.to_json(F.struct(*BRANCH)))))
     )

@@ -68,7 +68,7 @@ def postings(documents: DataFrame) -> DataFrame:
 
 
 def vocabulary(documents: DataFrame) -> DataFrame:
-    """Per token: the ``documents`` that hold it at all, and ``<field>_documents`` for each field."""
+    """Per token: the ``documents`` that hold it at all, and ``<field>_documents`` per field."""
     in_name, in_postal_code = map(field_tokens, FIELDS)
     sets = {
         "documents": F.array_union(in_name, in_postal_code),

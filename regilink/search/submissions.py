@@ -29,7 +29,9 @@ def classify_requests(raw: DataFrame) -> DataFrame:
     return (
         raw.select("request_id", "action", "text", "area")
         .distinct()
-        .withColumns({box: null_if_empty(trim_class(F.col(box), WHITE_SPACE)) for box in ("text", "area")})
+        .withColumns(
+            {box: null_if_empty(trim_class(F.col(box), WHITE_SPACE)) for box in ("text", "area")}
+        )
         .withColumn(
             "route",
             F.when(is_search & fits(digits, SIRET), "siret")
@@ -64,7 +66,10 @@ def answer_form_requests(
             "request_id", "outcome", kind.alias("kind")
         ),
         "search": search_results(index, routed("search", "q", "dept", "postal_code")).select(
-            "request_id", "outcome", F.col("count").alias("hits"), F.col("results.siret").alias("sirets")
+            "request_id",
+            "outcome",
+            F.col("count").alias("hits"),
+            F.col("results.siret").alias("sirets"),
         ),
         "stats": lookup_stats(stats, routed("stats", "postal_code")).select(
             "request_id", "outcome", "total_entites", "repartition.associations"

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.text import tokens
-from regilink.operators.joins import task_count, tiled_join
+from regilink.operators.joins import having_key, lacking_key, task_count, tiled_join
 from regilink.operators.ordering import top_per_group
 from regilink.search.forms import is_plain
 from regilink.sources.scratch import materialize
@@ -90,20 +90,20 @@ def search_corrections(vocabulary: DataFrame, requests: DataFrame) -> DataFrame:
     """
     tasks = task_count(vocabulary.sparkSession)
     vocabulary = materialize(vocabulary.repartition(tasks, "token"), "vocabulary")
-    unknown = materialize(
-        searched_words(requests.select("request_id", "q").distinct())
-        .groupBy("token")
-        .agg(F.count("*").alias("requests"))
-        .join(vocabulary, "token", "left_anti"),
-        "unknown-words",
+    misses = lacking_key(
+        searched_words(requests.select("request_id", "q").distinct()), vocabulary, "token"
     )
+    unknown = materialize(misses.groupBy("token").agg(F.count("*").alias("requests")), "unknown")
     wanted = _keyed(unknown.select("token"), "token", slack=0)
-    offered = _keyed(_name_words(vocabulary).toDF("suggestion", "documents"), "suggestion", MAX_EDITS)
-    offered = materialize(offered.join(wanted, "key", "left_semi"), "close-words")
+    offered = _keyed(
+        _name_words(vocabulary).toDF("suggestion", "documents"), "suggestion", MAX_EDITS
+    )
+    offered = materialize(having_key(offered, wanted, "key"), "close-words")
+    preference = F.struct(_edits().alias("distance"), -F.col("documents"), "suggestion")
     closest = (
         tiled_join(wanted, offered, ["key"], _edits() >= 0)
         .groupBy("token")
-        .agg(F.min(F.struct(_edits().alias("distance"), -F.col("documents"), "suggestion")).alias("best"))
+        .agg(F.min(preference).alias("best"))
     )
     return unknown.join(closest, "token", "left").select(
         "token", "requests", "best.suggestion", "best.distance"

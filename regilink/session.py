@@ -7,6 +7,8 @@ DEFAULTS = {
     "spark.app.name": "regilink",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A refresh or a batch compiles more classes than the default cache of 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where a following aggregate then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep their state for good, so it must not live on the heap.

@@ -52,7 +52,11 @@ def _scan_in_chunks(spark: SparkSession, paths: Sequence[str], separator: str) -
     return (
         records.records(lines, outline)
         .withColumn("fields", records.fields(F.col("record"), separator))
-        .select(F.when(F.size("fields") == len(names), F.col("fields")).otherwise(complaint).alias("fields"))
+        .select(
+            F.when(F.size("fields") == len(names), F.col("fields"))
+            .otherwise(complaint)
+            .alias("fields")
+        )
         .select(*records.values(F.col("fields"), names))
     )
 

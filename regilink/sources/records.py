@@ -71,7 +71,9 @@ def fields(record: Column, separator: str) -> Column:
 def value(field: Column) -> Column:
     """A field without its quoting. An empty one, quoted or not, is null."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return null_if_empty(F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field))
+    return null_if_empty(
+        F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+    )
 
 
 def values(record_fields: Column, names: Sequence[str]) -> list[Column]:
@@ -103,8 +105,9 @@ def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
 
 
 def records(lines: DataFrame, outline: DataFrame) -> DataFrame:
-    """``file_path`` and ``record`` for the chunks in an outline, without headers and empty lines."""
-    so_far = Window.partitionBy(*_CHUNK).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    """``file_path`` and ``record`` for the chunks in an outline, less headers and empty lines."""
+    in_order = Window.partitionBy(*_CHUNK).orderBy("line_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flips_before = F.col("flips_before") + F.sum(_flips()).over(so_far) - _flips()
     is_header = F.col("has_header") & _is_filled() & (F.count_if(_is_filled()).over(so_far) == 1)
     placed = (
@@ -119,5 +122,7 @@ def records(lines: DataFrame, outline: DataFrame) -> DataFrame:
         .groupBy("file_path", F.floor(F.col("flips_before") / 2))
         .agg(F.array_join(pieces["line_text"], "\n").alias("record"))
     )
-    whole = placed.where(is_whole & _is_filled()).select("file_path", F.col("line_text").alias("record"))
+    whole = placed.where(is_whole & _is_filled()).select(
+        "file_path", F.col("line_text").alias("record")
+    )
     return whole.unionByName(joined.select("file_path", "record"))

@@ -56,7 +56,7 @@ def _status() -> Column:
 
 
 def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each file with its status, and each record of the readable ones with its surplus of fields."""
+    """Each file with its status, and each record of the good files with its surplus of fields."""
     outline = records.chunk_outline(lines, SHARD_SEPARATOR).withColumn("status", _status())
     files = outline.groupBy("file_path", "status").agg(F.sum("lines").alias("lines"))
     return files, (
@@ -70,8 +70,14 @@ def shard_report(lines: DataFrame) -> DataFrame:
     """Per file: its ``status`` and, if that is ``ok``, its good, short and long records."""
     files, parsed = _inspect(lines)
     surplus = F.col("surplus")
-    kinds = {"good_records": surplus == 0, "short_records": surplus < 0, "long_records": surplus > 0}
-    counts = parsed.groupBy("file_path").agg(*(F.count_if(test).alias(name) for name, test in kinds.items()))
+    kinds = {
+        "good_records": surplus == 0,
+        "short_records": surplus < 0,
+        "long_records": surplus > 0,
+    }
+    counts = parsed.groupBy("file_path").agg(
+        *(F.count_if(test).alias(name) for name, test in kinds.items())
+    )
     return files.join(counts, "file_path", "left").withColumns(
         {name: F.when(F.col("status") == "ok", F.zeroifnull(name)) for name in kinds}
     )
@@ -84,7 +90,9 @@ def read_delivery(lines: DataFrame) -> Delivery:
     parsed = materialize(
         parsed.select(
             "file_path",
-            F.when(surplus < 0, "too_few_fields").when(surplus > 0, "too_many_fields").alias("reason"),
+            F.when(surplus < 0, "too_few_fields")
+            .when(surplus > 0, "too_many_fields")
+            .alias("reason"),
             F.when(surplus != 0, F.col("record")).alias("record"),
             *records.values(F.col("fields"), SHARD_COLUMNS),
         ),

@@ -112,9 +112,13 @@ class Table:
             markers = cleared.select(*self.key, F.lit(True).alias("_cleared"))
             change = change.unionByName(markers, allowMissingColumns=True)
         if len(live) > MAX_PENDING_MERGES:
-            self.replace(self._rows(live), live[-1].tag)
+            self.compact()
         self._write(change, _MERGE, tag)
 
+    def compact(self) -> None:
+        """Rewrite the current rows as one full version, which supersedes all earlier ones."""
+        self.replace(self.read(), self.latest().tag)
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"\w*", tag):
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
@@ -124,15 +128,20 @@ class Table:
 
     def _rows(self, live: list[Version]) -> DataFrame:
         stored = parquet_scan(self.spark, *(v.path for v in live if v.kind != _MERGE))
+        merges = [version.path for version in live if version.kind == _MERGE]
+        if not merges:
+            return stored
+        # The merges are small, so they are netted first and the table is joined only once.
         schema = StructType([*stored.schema, StructField("_cleared", BooleanType())])
-        changes = (parquet_scan(self.spark, v.path, schema=schema) for v in live if v.kind == _MERGE)
-        return reduce(self._apply, changes, stored)
+        changes = [parquet_scan(self.spark, path, schema=schema) for path in merges]
+        net = reduce(lambda old, new: self._without_keys(old, new).unionByName(new), changes)
+        untouched = self._without_keys(stored, parquet_scan(self.spark, *merges, schema=schema))
+        return untouched.unionByName(net.where(~F.col("_cleared")).drop("_cleared"))
 
-    def _apply(self, rows: DataFrame, change: DataFrame) -> DataFrame:
+    def _without_keys(self, rows: DataFrame, change: DataFrame) -> DataFrame:
         keys = change.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
         same_key = [F.col(name).eqNullSafe(F.col(f"_changed_{name}")) for name in self.key]
-        new_rows = change.where(~F.col("_cleared")).drop("_cleared")
-        return rows.join(keys, same_key, "left_anti").unionByName(new_rows)
+        return rows.join(keys, same_key, "left_anti")
 
 
 def _live(versions: list[Version]) -> list[Version]:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from regilink.sources.files import parquet_scan, parquet_sink
 from regilink.sources.filesystem import literal_pattern
 from regilink.sources.scratch import scratch_folder, scratch_scope
+from regilink.sources.tables import Table
 
 
 def parquet_stream(
@@ -52,6 +53,11 @@ def each_batch(
     return stream.writeStream.outputMode(output_mode).foreachBatch(process)
 
 
+def merge_into(aggregate: DataFrame, table: Table) -> DataStreamWriter:
+    """Mirror a streaming aggregate in a table with the same key, writing only what changes."""
+    return each_batch(aggregate, lambda rows, tag: table.merge(rows, tag=tag), "update")
+
+
 def run_available(job: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived since the last run with this checkpoint folder, then stop."""
-    job.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    job.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

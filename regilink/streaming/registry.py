@@ -6,39 +6,45 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from regilink.functions.text import tokens
 from regilink.linkage.keys import DEFAULT_RULES, MatchRules, named_records, stored_keys
-from regilink.linkage.links import scored_links
+from regilink.linkage.links import links_of_changes
 from regilink.operators.changes import DELETE, adjusted_counts, last_updates, surviving
 from regilink.operators.gold import attach_association, postal_stats
-from regilink.operators.joins import lookup_join
-from regilink.operators.normalize import (
-    RNA,
-    SIRENE,
-    normalize_associations,
-    normalize_establishments,
-)
+from regilink.operators.joins import skew_safe_join
+from regilink.operators.normalize import RNA, normalize_associations, normalize_establishments
 from regilink.search.forms import is_plain
 from regilink.search.index import all_tokens, tokenised, unflagged_documents
 from regilink.sources.records import in_read_order
 from regilink.sources.scratch import materialize
-from regilink.sources.shards import read_delivery, shard_line_stream
+from regilink.sources.shards import SHARD_COLUMNS, read_delivery, shard_line_stream
 from regilink.sources.tables import Table
-from regilink.streaming.batches import each_batch
+from regilink.streaming.batches import each_batch, merge_into
 
 
-def ingest_shards(spark: SparkSession, folder: str, silver: Table, quarantine: Table) -> DataStreamWriter:
-    """Append the good records of each shard that arrives under a folder to a silver table, once."""
+def ingest_shards(
+    spark: SparkSession, folder: str, silver: Table, quarantine: Table
+) -> DataStreamWriter:
+    """Append the good records of each shard that arrives under a folder to a silver table, once.
+
+    The table can be read at once, even before the first shard.
+    """
+
+    def append(good: DataFrame, tag: str = "") -> None:
+        silver.append(normalize_associations(good, keep=["file_path"]), tag)
 
     def load(lines: DataFrame, tag: str) -> None:
         delivery = read_delivery(lines)
         quarantine.append(delivery.rejects, tag)
-        silver.append(normalize_associations(delivery.records, keep=["file_path"]), tag)
+        append(delivery.records, tag)
 
+    if silver.latest() is None:
+        columns = (F.lit("").alias(name) for name in ["file_path", *SHARD_COLUMNS])
+        append(spark.range(0).select(*columns))
     return each_batch(shard_line_stream(spark, folder), load, prepare=in_read_order)
 
 
 def track_establishments(updates: DataFrame, current: Table) -> DataStreamWriter:
     """Keep each changed siret's last update in a table keyed by ``siret``, deletions included."""
-    return each_batch(last_updates(updates), lambda rows, tag: current.merge(rows, tag=tag), "update")
+    return merge_into(last_updates(updates), current)
 
 
 def _new_versions(updates: DataFrame) -> DataFrame:
@@ -47,11 +53,6 @@ def _new_versions(updates: DataFrame) -> DataFrame:
     return rows.where(F.col("enseigne").isNotNull()).dropDuplicates(["update_id"])
 
 
-def _links(establishments: DataFrame, association_keys: DataFrame, rules: MatchRules) -> DataFrame:
-    keys = stored_keys(named_records(establishments, SIRENE), rules)
-    return scored_links(keys.unionByName(association_keys), rules)
-
-
 def link_updates(
     updates: DataFrame, associations: DataFrame, links: Table, rules: MatchRules = DEFAULT_RULES
 ) -> DataStreamWriter:
@@ -61,10 +62,12 @@ def link_updates(
     def link(versions: DataFrame, tag: str) -> None:
         # Each update is judged on its own, so the record being matched is the update.
         records = versions.withColumn("siret", F.col("update_id").cast("string"))
-        found = _links(records, association_keys, rules).select(
-            F.col("siret").cast("long").alias("update_id"), "id_rna", "method"
+        found = (
+            links_of_changes(records, association_keys, rules)
+            .select(F.col("siret").cast("long").alias("update_id"), "id_rna", "method")
+            .join(versions, "update_id")
         )
-        links.append(found.join(versions, "update_id").select("update_id", "id_rna", "siret", "method"), tag)
+        links.append(found.select("update_id", "id_rna", "siret", "method"), tag)
 
     return each_batch(_new_versions(updates), link)
 
@@ -85,9 +88,12 @@ def maintain_postal_stats(
 
     def adjust(changes: DataFrame, tag: str) -> None:
         rows = surviving(changes)
-        new = materialize(attach_association(rows, _links(rows, association_keys, rules)), "records")
+        links = links_of_changes(rows, association_keys, rules)
+        new = materialize(attach_association(rows, links), "records")
         old = records.read(without=tag).join(changes, "siret", "left_semi")
-        counts = adjusted_counts(stats.read(without=tag), "code_postal", postal_stats(new), postal_stats(old))
+        counts = adjusted_counts(
+            stats.read(without=tag), "code_postal", postal_stats(new), postal_stats(old)
+        )
         stats.replace(counts.where(F.col("total_entites") > 0), tag)
         records.merge(new, cleared=changes, tag=tag)
 
@@ -103,7 +109,7 @@ def standing_searches(requests: DataFrame) -> DataFrame:
         .select("q", F.explode(F.array_distinct(tokens(F.col("q")))).alias("token"))
     )
     return (
-        lookup_join(words, words.groupBy("token").count(), "token")
+        skew_safe_join(words, words.groupBy("token").count(), "token", "left")
         .groupBy("q")
         .agg(
             F.collect_list("token").alias("words"),

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from regilink.functions.labels import association_flag
+from regilink.operators.joins import having_key
 from regilink.operators.lookup import OK, find_records
 from regilink.operators.normalize import require_columns
 from regilink.search.suggestions import searched_words
 from regilink.sources.scratch import materialize
 from regilink.sources.tables import Table
-from regilink.streaming.batches import each_batch
+from regilink.streaming.batches import each_batch, merge_into
 
 MINUTE_MICROS = 60 * 1_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
@@ -63,24 +64,54 @@ def count_traffic(logs: Mapping[str, DataFrame], hourly: Table) -> DataStreamWri
     ids = F.create_map(F.lit("request"), "request_id", F.lit("visitor"), "visitor_id")
     hour_start = F.timestamp_micros(_slot("requested_at", HOUR_MICROS) * HOUR_MICROS)
     facts = (
-        log.select(F.lit(name).alias("endpoint"), hour_start.alias("hour_start"), F.explode(ids).alias("kind", "id"))
-        for name, log in logs.items()
+        log.select(
+            F.lit(endpoint).alias("endpoint"),
+            hour_start.alias("hour_start"),
+            F.explode(ids).alias("kind", "id"),
+        )
+        for endpoint, log in logs.items()
     )
     counts = (
         require_columns(reduce(DataFrame.unionByName, facts), ["id"])
         .dropDuplicates()
         .groupBy(*TRAFFIC_KEY)
-        .agg(*(F.count_if(F.col("kind") == kind).alias(f"{kind}s") for kind in ("request", "visitor")))
+        .agg(
+            F.count_if(F.col("kind") == "request").alias("requests"),
+            F.count_if(F.col("kind") == "visitor").alias("visitors"),
+        )
     )
-    return each_batch(counts, lambda rows, tag: hourly.merge(rows, tag=tag), "update")
+    return merge_into(counts, hourly)
 
 
-def _chained(spans: DataFrame, gap_micros: int) -> DataFrame:
-    """Number each visitor's spans of activity so that those within the gap share a ``session``."""
+def _touched_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
+    """Number spans within the gap of each other as one ``session``; keep those with a new span."""
     in_order = Window.partitionBy("visitor_id").orderBy("session_start", "is_new")
-    reached = F.max(F.unix_micros("session_end")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.unix_micros("session_start") - reached > gap_micros
-    return spans.withColumn("opens", opens).withColumn("session", F.count_if("opens").over(in_order))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("session_start") - F.max(F.unix_micros("session_end")).over(before)
+    whole_session = Window.partitionBy("visitor_id", "session")
+    return (
+        spans.withColumn("opens", pause > gap_micros)
+        .withColumn("session", F.count_if("opens").over(in_order))
+        .withColumn("touched", F.bool_or("is_new").over(whole_session))
+        .where("touched")
+    )
+
+
+def _recounted(spans: DataFrame, sightings: DataFrame, gap_micros: int) -> DataFrame:
+    """One row per session of numbered spans, with the distinct sirets sighted in its slots."""
+    slots = F.sequence(_slot("session_start", gap_micros), _slot("session_end", gap_micros))
+    return (
+        spans.groupBy("visitor_id", "session")
+        .agg(
+            F.min("session_start").alias("session_start"),
+            F.max("session_end").alias("session_end"),
+            F.sum("requests").alias("requests"),
+        )
+        .withColumn("slot", F.explode(slots))
+        .join(sightings, ["visitor_id", "slot"])
+        .groupBy(*SESSION_KEY, "session_end", "requests")
+        .agg(F.count_distinct("siret").alias("sirets"))
+    )
 
 
 def track_sessions(
@@ -92,7 +123,6 @@ def track_sessions(
     summed up per slot first, and even a crawler has at most one new row per slot to put in order.
     ``sightings`` keeps the sirets of each slot, from which the touched sessions are recounted.
     """
-    bounds = [F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end")]
 
     def extend(batch: DataFrame, tag: str) -> None:
         batch = batch.withColumn("slot", _slot("requested_at", gap_micros))
@@ -104,22 +134,15 @@ def track_sessions(
             F.lit(True).alias("is_new"),
         )
         if sessions.latest():
-            known = sessions.read().join(batch.select("visitor_id").distinct(), "visitor_id", "left_semi")
-            spans = spans.unionByName(known.withColumn("is_new", F.lit(False)), allowMissingColumns=True)
-        is_touched = F.bool_or("is_new").over(Window.partitionBy("visitor_id", "session"))
-        spans = materialize(_chained(spans, gap_micros).withColumn("touched", is_touched).where("touched"), "spans")
-
-        merged = spans.groupBy("visitor_id", "session").agg(*bounds, F.sum("requests").alias("requests"))
-        slots = F.sequence(_slot("session_start", gap_micros), _slot("session_end", gap_micros))
-        recounted = (
-            sightings.read()
-            .join(merged.withColumn("slot", F.explode(slots)), ["visitor_id", "slot"])
-            .groupBy(*SESSION_KEY, "session_end", "requests")
-            .agg(F.count_distinct("siret").alias("sirets"))
-        )
-        sessions.merge(recounted, cleared=spans.where(~F.col("is_new")), tag=tag)
+            known = having_key(sessions.read(), batch, "visitor_id")
+            known = known.withColumn("is_new", F.lit(False))
+            spans = spans.unionByName(known, allowMissingColumns=True)
+        spans = materialize(_touched_spans(spans, gap_micros), "spans")
+        replaced = spans.where(~F.col("is_new"))
+        sessions.merge(_recounted(spans, sightings.read(), gap_micros), replaced, tag)
 
-    return each_batch(require_columns(requests, ["visitor_id"]).dropDuplicates(["request_id"]), extend)
+    once = require_columns(requests, ["visitor_id"]).dropDuplicates(["request_id"])
+    return each_batch(once, extend)
 
 
 def search_followups(
@@ -165,7 +188,8 @@ def track_frequent_terms(
     """Keep a Misra-Gries summary of the searched words: at most ``counters`` rows, and the total.
 
     A batch's counts are added to the summary, and then every count is lowered by the largest that
-    does not fit. No estimate ends up short by more than the total over ``counters + 1``.
+    does not fit. No estimate ends up short by more than the total over ``counters + 1``. The total
+    is the row whose ``token`` is null.
     """
 
     def absorb(words: DataFrame, tag: str) -> None:
@@ -175,17 +199,21 @@ def track_frequent_terms(
         counts = words.select(token_and_total, F.lit(1).cast("long").alias("estimate"))
         if summary.latest():
             counts = counts.unionByName(summary.read())
-        counts = materialize(counts.groupBy("token").agg(F.sum("estimate").alias("estimate")), "counts")
+        counts = counts.groupBy("token").agg(F.sum("estimate").alias("estimate"))
+        counts = materialize(counts, "counts")
         is_word = F.col("token").isNotNull()
         first_out = counts.where(is_word).orderBy(F.desc("estimate")).offset(counters).first()
-        lowered = F.col("estimate") - F.when(is_word, first_out.estimate if first_out else 0).otherwise(0)
+        excess = first_out.estimate if first_out else 0
+        lowered = F.col("estimate") - F.when(is_word, excess).otherwise(0)
         summary.replace(counts.withColumn("estimate", lowered).where(F.col("estimate") > 0), tag)
 
     return each_batch(searched_words(requests), absorb)
 
 
-def frequent_terms(summary: DataFrame, min_share: float = 0.005, counters: int = TERM_COUNTERS) -> DataFrame:
-    """The words of a summary that may have ``min_share`` of the total. None that has is left out."""
+def frequent_terms(
+    summary: DataFrame, min_share: float = 0.005, counters: int = TERM_COUNTERS
+) -> DataFrame:
+    """The words of a summary that may have ``min_share`` of the total, including all that do."""
     total = summary.where(F.col("token").isNull()).agg(F.sum("estimate")).scalar()
     least = (min_share - 1 / (counters + 1)) * total
     return summary.where(F.col("token").isNotNull() & (F.col("estimate") >= least))

@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs at the same time, so that one's tail does not idle the cluster."""
+"""Submitting independent Spark jobs together, so that one's tail does not idle the cluster."""
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -14,5 +14,7 @@ T = TypeVar("T")
 def side_by_side(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Run jobs concurrently, in the caller's job group and scratch scope, and wait for them all."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
     return [job.result() for job in running]

@@ -15,7 +15,9 @@ Matcher = Callable[[Document], bool]
 
 WORD = r"[\p{L}\p{N}]+"
 ITEM = rf'(?:{WORD}|"[^"]*")'
-OPERATORS = {"OR": lambda a, b: a or b, "AND": lambda a, b: a and b, "NOT": lambda a, b: a and not b}
+OPERATORS = (
+    {"OR": lambda a, b: a or b, "AND": lambda a, b: a and b, "NOT": lambda a, b: a and not b}
+)
 
 
 def jaro_winkler(one: str, other: str) -> float:
@@ -55,7 +57,11 @@ def tokens(text: str | None) -> list[str]:
 
 
 def is_plain(text: str | None) -> bool:
-    return bool(tokens(text)) and not set(text) & set('"*^:()') and not set(text.split(" ")) & set(OPERATORS)
+    return (
+        bool(tokens(text))
+        and not set(text) & set('"*^:()')
+        and not set(text.split(" ")) & set(OPERATORS)
+    )
 
 
 def _spans(field: list[str], words: list[str]) -> list[tuple[int, int]]:
@@ -68,7 +74,9 @@ def _operand(text: str) -> Matcher:
     if text.startswith('"'):
         return lambda document: any(_spans(field, words) for field in document.values())
     if text.endswith("*"):
-        return lambda document: any(t.startswith(words[0]) for field in document.values() for t in field)
+        return lambda document: any(
+            t.startswith(words[0]) for field in document.values() for t in field
+        )
     return lambda document: all(any(word in field for field in document.values()) for word in words)
 
 
@@ -114,14 +122,20 @@ def understand(q: str | None) -> tuple[str | None, Matcher | None]:
     parts = regex.split(" (AND|OR|NOT) ", text)
     if len(parts) == 3 and is_plain(parts[0]) and is_plain(parts[2]):
         return "boolean", _combined(parts[1], _operand(parts[0]), _operand(parts[2]))
-    if found := regex.fullmatch(rf"(name|postal_code|siret|city|is_association) *: *({ITEM})", text):
+    if found := regex.fullmatch(
+        rf"(name|postal_code|siret|city|is_association) *: *({ITEM})", text
+    ):
         words = tokens(found[2])
         return "field", lambda document: bool(_spans(document.get(found[1], []), words))
     if regex.fullmatch(rf"\^{ITEM}", text):
         words = tokens(text)
-        return "initial", lambda document: any(_spans(f[: len(words)], words) for f in document.values())
+        return "initial", lambda document: any(
+            _spans(f[: len(words)], words) for f in document.values()
+        )
     if found := regex.fullmatch(rf"NEAR\(({ITEM}(?: +{ITEM})+)(?:, ?([0-9]+))?\)", text):
-        return "near", _near([tokens(item) for item in regex.findall(ITEM, found[1])], int(found[2] or 10))
+        return "near", _near(
+            [tokens(item) for item in regex.findall(ITEM, found[1])], int(found[2] or 10)
+        )
     symbols = [*regex.findall(rf'{WORD}\*?|"[^"]*"|[^ ]', text), ""]
     try:
         matcher = _expression(symbols)
@@ -134,9 +148,14 @@ class Directory:
     """Search documents, searched by looking at every one."""
 
     def __init__(self, documents: Iterable[dict]) -> None:
-        self.entries = [(row, {field: tokens(row[field]) for field in ("name", "postal_code")}) for row in documents]
-
-    def search(self, q: str | None, dept: str | None = None, postal_code: str | None = None) -> list[dict] | None:
+        self.entries = [
+            (row, {field: tokens(row[field]) for field in ("name", "postal_code")})
+            for row in documents
+        ]
+
+    def search(
+        self, q: str | None, dept: str | None = None, postal_code: str | None = None
+    ) -> list[dict] | None:
         _, matches = understand(q)
         if matches is None:
             return None
@@ -175,7 +194,7 @@ def read_shard(path: str, content: str, header: list[str]) -> tuple[str, list[li
     """A shard's status and its records, whatever their number of fields."""
     if not fnmatch.fnmatch(path.split("/")[-1], "rna_waldec_*.csv"):
         return "ignored", []
-    reader = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""), delimiter=";")
+    reader = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""), delimiter=";")
     records = [[value or None for value in record] for record in reader if record]
     return ("ok", records[1:]) if records[:1] == [header] else ("bad_header", [])
 

@@ -76,7 +76,9 @@ def write_raw_files(folder: Path, tables: dict[str, list[tuple]]) -> str:
         (folder / name).mkdir(parents=True)
         for at, file in enumerate(files):
             with open(folder / name / file, "w", encoding="utf-8", newline="") as out:
-                writer = csv.DictWriter(out, COLUMNS[name], delimiter=separator, lineterminator="\n")
+                writer = csv.DictWriter(
+                    out, COLUMNS[name], delimiter=separator, lineterminator="\n"
+                )
                 writer.writeheader()
                 writer.writerows(rows[at :: len(files)])
     return str(folder)
@@ -137,8 +139,24 @@ HANDMADE = {
 }
 
 NAMES = [
-    None, "", " ", "NULL", "Le Club", "ABC", "Judo", "Judos", "Judo Club", "Club de Tennis", "Tenis",
-    "TENNIS CLUB DE TENNIS", "Tennis", " Tennis ", "Tennis\t", "L'École", "École", "Ecole",
+    None,
+    "",
+    " ",
+    "NULL",
+    "Le Club",
+    "ABC",
+    "Judo",
+    "Judos",
+    "Judo Club",
+    "Club de Tennis",
+    "Tenis",
+    "TENNIS CLUB DE TENNIS",
+    "Tennis",
+    "\u00a0Tennis ",
+    "Tennis\t",
+    "L'École",
+    "E\u0301cole",
+    "Ecole",
     "Pôle", "Amicale Laïque", "Amis de la Nature", "Amis Nature", "NATURE-AMIS", "Straße 75001",
     'Café "Le Zinc"; bar, tabac', "ligne\nsuivante", "retour\r\nchariot", "dos\\", "Œuvre ﬁne",
     "Москва клуб", "青岚坊青岚坊", "Chorale 🎵", "Chorale", "ABCDE", "ABCDE" + "X" * 15,
@@ -147,7 +165,7 @@ NAMES = [
 POSTAL_CODES = [None, "", "7", "75 001", "75001", "75001", "75001", "75015", "97100", "97400"]
 COMMUNES = [None, "", "Paris", "PARIS", "Saint-Étienne", "SAINT ETIENNE", "St Etienne", "Gießen"]
 SEARCHES = [
-    None, "", "  ", "*", "???", "tennis", " TENNIS  club ", "tennis tennis", "école", "école",
+    None, "", "  ", "*", "???", "tennis", " TENNIS  club ", "tennis tennis", "école", "e\u0301cole",
     "l'ecole", "nature-amis", "tennis 75001", "paris", "ten", "ten*", "É*", "75*", "suivant*",
     "chorale*", "ten *", '"de la"', '"tennis 75001"', '"fetes comite des fetes"', '""', '"?"',
     '"club', "club NOT tennis", "judo OR chorale", "tennis OR club", "amis AND de nature",
@@ -181,7 +199,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         number = pick(sirets)
         siren = pick([None, "", "000000001", *[number and number[:9]] * 20])
         names = pick(NAMES), pick(NAMES)
-        return number, siren, pick([None, "A", "A", "F", "a"]), *names, pick(POSTAL_CODES), pick(COMMUNES)
+        return number, siren, pick(
+            [None, "A", "A", "F", "a"]
+        ), *names, pick(POSTAL_CODES), pick(COMMUNES)
 
     def address() -> tuple:
         return pick(numbers), pick(kinds), pick(streets)
@@ -199,9 +219,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return [(n, time(), pick([None, 1, 1, 1, 2, 3]), *values(n)) for n in range(count)]
 
     areas = [None, None, None, "", "7", "75", "7_", "%", " 75", "75001", "97100"]
-    texts = [*SEARCHES, *sirets[:20], "000 000 000 40000", "\t", "００００００００００００００"]
+    texts = [*SEARCHES, *sirets[:20], "000 000 000\u00a040000", "\t", "００００００００００００００"]
     tables = {
-        "sirene": [(*state(), *address(), pick([None, "94.99Z"]), "true", None, pick(dates)) for _ in range(160)],
+        "sirene": [
+            (*state(), *address(), pick([None, "94.99Z"]), "true", None, pick(dates))
+            for _ in range(160)
+        ],
         "rna": [association() for _ in range(70)],
         "ban": [
             (
@@ -213,13 +236,19 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "sirene_updates": [(n, time(), time(), pick("UUUUDX"), *state()) for n in range(90)],
         "siret_requests": logged(120, lambda _: [pick([*sirets, siret(7), "０" * 14])]),
-        "search_requests": logged(3 * len(SEARCHES), lambda n: [SEARCHES[n // 3], pick(areas), pick(areas)]),
+        "search_requests": logged(
+            3 * len(SEARCHES), lambda n: [SEARCHES[n // 3], pick(areas), pick(areas)]
+        ),
         "stats_requests": logged(30, lambda _: [pick([*POSTAL_CODES, "' OR 1=1 --"])]),
-        "raw_requests": logged(200, lambda _: [pick([None, "Search", "stats", *["search"] * 3]), pick(texts), pick(areas)]),
+        "raw_requests": logged(
+            200,
+            lambda _: [pick([None, "Search", "stats", *["search"] * 3]), pick(texts), pick(areas)],
+        ),
     }
     tables = {name: rows + draw.choices(rows, k=len(rows) // 5) for name, rows in tables.items()}
     tables["link_reviews"] = [
-        (n, time(), pick(sirets[1:40]), pick(ids[1:20]), pick([None, True, False])) for n in range(400)
+        (n, time(), pick(sirets[1:40]), pick(ids[1:20]), pick([None, True, False]))
+        for n in range(400)
     ]
 
     def line(values, quote_all: bool) -> str:
@@ -236,7 +265,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     files = {
         "rna/rna_waldec_01.csv": shard(SHARD_COLUMNS, 30),
-        "rna/rna_waldec_02.csv": shard(SHARD_COLUMNS, 30, start="﻿", end="\r\n"),
+        "rna/rna_waldec_02.csv": shard(SHARD_COLUMNS, 30, start="\ufeff", end="\r\n"),
         "rna/mars 2025/rna_waldec_01+%20[b].csv": shard(SHARD_COLUMNS, 30),
         "rna/rna_waldec_header_only.csv": shard(SHARD_COLUMNS, 0),
         "rna/rna_waldec_reordered.csv": shard(SHARD_COLUMNS[::-1], 3),

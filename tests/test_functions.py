@@ -26,21 +26,30 @@ CASES = {
         "Fédération": "FÉDÉRATION",
         "Le Club": "",
         "club_1 delta": "CLUB_1 DELTA",
-        "  Judo ": "JUDO",
+        "\u00a0 Judo\u2003": "JUDO",
         "\tJudo \n": "\tJUDO \n",
     },
     text.tokens: {
         "L'École": ["l", "ecole"],
-        "École_2-b": ["ecole", "2", "b"],
+        "E\u0301cole_2-b": ["ecole", "2", "b"],
         "Œuf Ø ß🎵й": ["œuf", "ø", "ß", "й"],
         "İSTANBUL": ["istanbul"],
         "?!": [],
         None: [],
     },
-    text.significant_tokens: {"Fédération des Amis de Vrel": ["amis", "vrel"], "VREL-AMIS vrel": ["amis", "vrel"]},
+    text.significant_tokens: {
+        "Fédération des Amis de Vrel": ["amis", "vrel"],
+        "VREL-AMIS vrel": ["amis", "vrel"],
+    },
     text.trigrams: {"ABABA": ["ABA", "BAB"], "🎵A B": ["🎵A ", "A B"], "AB": ["AB"]},
     text.departement: {"97400": "97", "7": "7", "": "", None: None},
-    labels.coordinate_label: {"48.85837": "48.8584", "-2": "-2.0000", "2,3": "N/A", "1e1": "N/A", None: "N/A"},
+    labels.coordinate_label: {
+        "48.85837": "48.8584",
+        "-2": "-2.0000",
+        "2,3": "N/A",
+        "1e1": "N/A",
+        None: "N/A",
+    },
 }
 
 
@@ -84,7 +93,9 @@ def test_known_similarities(left, right, score):
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.text("AB É\0🎵", max_size=40)] * 2), max_size=12), st.integers(0, 2))
 def test_batch_scores_equal_the_definition_to_the_last_bit(pairs, skipped):
-    left, right = (pa.array([pair[side] for pair in pairs], pa.string())[skipped:] for side in (0, 1))
+    left, right = (
+        pa.array([pair[side] for pair in pairs], pa.string())[skipped:] for side in (0, 1)
+    )
     expected = [naive.jaro_winkler(*pair) for pair in pairs[skipped:]]
     assert jaro_winkler_scores(left, right).to_pylist() == expected
 
