@@ -4,8 +4,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regilink.linkage.keys import both_registries, match_keys, stored_keys
-from regilink.linkage.links import LINK, scored_links
+from regilink.linkage.keys import both_registries, match_keys, sides, stored_keys
+from regilink.linkage.links import LINK, first_links, scored_links
 from regilink.operators import gold, normalize
 from regilink.operators.changes import last_updates
 from regilink.operators.normalize import BAN, RNA, SIRENE
@@ -74,15 +74,20 @@ class Dataset:
         """The link table, published."""
         return self.lake["rna_sirene_mapping"].replace(scored_links(self.keys).select(*LINK))
 
+    @cached_property
+    def first_links(self) -> DataFrame:
+        """One link for each linked siret, stored. Enough for the gold tables, and cheaper."""
+        return materialize(first_links(*sides(self.keys)), "links")
+
     @cached_property
     def records(self) -> DataFrame:
         """The golden record without coordinates."""
-        return gold.attach_association(self.establishments, self.links)
+        return gold.attach_association(self.establishments, self.first_links)
 
     @cached_property
     def golden(self) -> DataFrame:
         """The golden record, published."""
-        rows = sorted_golden(self.establishments, self.links, self.addresses)
+        rows = sorted_golden(self.establishments, self.first_links, self.addresses)
         return self.lake["golden_record"].replace(rows)
 
     @cached_property

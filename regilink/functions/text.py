@@ -23,9 +23,9 @@ STREET_ABBREVIATIONS = (("AV ", "AVENUE "), ("ST ", "SAINT "), ("BD ", "BOULEVAR
 # A search token: a run of letters, numbers and private-use characters.
 TOKEN = r"[\p{L}\p{N}\p{Co}]+"
 
-# Character classes: Unicode spaces, and those together with tabs and line breaks.
-SPACE = r"\p{Zs}"
-WHITE_SPACE = r"\p{IsWhite_Space}"
+# All Unicode spaces, and those together with tabs and line breaks.
+SPACES = "".join(c for c in map(chr, range(0x3001)) if unicodedata.category(c) == "Zs")
+WHITE_SPACE = SPACES + "\t\n\v\f\r\x85\u2028\u2029"
 
 _LAST_CASED_CODE_POINT = 0x1E943
 _LAST_ACCENTED_LATIN_CODE_POINT = 0x1EFF
@@ -93,14 +93,9 @@ def strip_stopwords(name: Column, words: Iterable[str] = STOPWORDS) -> Column:
     return F.regexp_replace(upper_text(name), rf"(?<!\w)(?:{choices})(?!\w)", "")
 
 
-def trim_class(text: Column, characters: str) -> Column:
-    """Remove the leading and trailing characters of a regular-expression class."""
-    return F.regexp_replace(text, rf"\A{characters}++|(?<!{characters}){characters}++\z", "")
-
-
 def trim_name(name: Column) -> Column:
     """Remove outer Unicode spaces, no-break ones included; tabs and line breaks stay."""
-    return trim_class(name, SPACE)
+    return F.btrim(name, F.lit(SPACES))
 
 
 def clean_name(name: Column, stopwords: Iterable[str] = STOPWORDS) -> Column:

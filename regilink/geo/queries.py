@@ -35,4 +35,4 @@ def nearby_associations(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     wanted = places.establishment_addresses(data["sirene"])
     located = places.geocode(wanted, data.addresses, ("number",)).where(F.col("level") == "number")
-    return proximity.nearby_associations(located, data.links)
+    return proximity.nearby_associations(located, data.first_links)

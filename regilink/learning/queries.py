@@ -37,7 +37,7 @@ def learned_association_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Learn what linked establishments look like, to find associations that the rules missed."""
     data = Dataset(spark, folder)
     model_path = data.lake.new_model_path("association_flag")
-    return records.association_flags(data["sirene"], data.links, model_path)
+    return records.association_flags(data["sirene"], data.first_links, model_path)
 
 
 def learned_association_themes(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,9 @@ from regilink.sources.scratch import materialize
 # The id and name columns of each silver table that takes part in matching.
 ID_AND_NAME = {SIRENE: ("siret", "enseigne"), RNA: ("id_rna", "nom_association")}
 
+# Changes that touch this many départements are matched against all associations.
+_MANY_DEPARTEMENTS = 200
+
 
 @dataclass(frozen=True)
 class MatchRules:
@@ -65,6 +68,20 @@ def stored_keys(records: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFr
     return materialize(match_keys(records.distinct(), rules), "match-keys")
 
 
+def keys_of_changes(
+    establishments: DataFrame, association_keys: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """The keys of a few silver establishments, with those of the associations within their reach.
+
+    Associations in other départements are dropped as they are scanned.
+    """
+    keys = stored_keys(named_records(establishments, SIRENE), rules)
+    touched = [row[0] for row in keys.select("departement").distinct().take(_MANY_DEPARTEMENTS)]
+    if len(touched) < _MANY_DEPARTEMENTS:
+        association_keys = association_keys.where(F.col("departement").isin(touched))
+    return keys.unionByName(association_keys)
+
+
 def min_name_length(keys: DataFrame, characters: int) -> DataFrame:
     """Keep the keys whose cleaned name has at least this many characters, spaces included."""
     return keys.where(F.length("name_clean") >= characters)

@@ -1,6 +1,7 @@
 """The exact and the fuzzy rule as joins, and the link table that they produce."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +12,29 @@ from regilink.linkage.keys import (
     MatchRules,
     both_registries,
     min_name_length,
-    named_records,
     sides,
     stored_keys,
 )
-from regilink.linkage.names import similar_names
-from regilink.operators.joins import having_key
-from regilink.operators.normalize import SIRENE
+from regilink.linkage.names import LEFT_NAME, RIGHT_NAME, similar_names, smallest_partner
+from regilink.operators.joins import busy_keys, skew_safe_join, tiled_join
 from regilink.sources.scratch import materialize
+from regilink.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
 LINK = ["siret", "id_rna"]
 
+_EXACT_KEY = ["departement", "name_clean"]
 
-def as_side(keys: DataFrame, side: str) -> DataFrame:
-    """Match keys as ``code_postal``, ``<side>_name`` and ``<side>_id``."""
-    return keys.select(
+
+def _exact_side(keys: DataFrame, side: str, rules: MatchRules) -> DataFrame:
+    long_enough = min_name_length(keys, rules.exact_min_length)
+    return long_enough.select(*_EXACT_KEY, F.col("record_id").alias(f"{side}_id"))
+
+
+def fuzzy_side(keys: DataFrame, side: str, rules: MatchRules) -> DataFrame:
+    """The keys that the fuzzy rule applies to: ``code_postal``, ``<side>_name``, ``<side>_id``."""
+    return min_name_length(keys, rules.fuzzy_min_length).select(
         "code_postal",
         F.col("name_clean").alias(f"{side}_name"),
         F.col("record_id").alias(f"{side}_id"),
@@ -38,27 +45,48 @@ def exact_name_join(
     left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """``left_id`` and ``right_id`` for every two match keys that satisfy the exact rule."""
-
-    def ids(keys: DataFrame, name: str) -> DataFrame:
-        long_enough = min_name_length(keys, rules.exact_min_length)
-        return long_enough.select("departement", "name_clean", F.col("record_id").alias(name))
-
-    pairs = ids(left, "left_id").join(ids(right, "right_id"), ["departement", "name_clean"])
-    return pairs.select("left_id", "right_id")
+    ids = _exact_side(left, "left", rules), _exact_side(right, "right", rules)
+    return tiled_join(*ids, _EXACT_KEY).select("left_id", "right_id")
 
 
 def fuzzy_name_join(
     left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """``left_id``, ``right_id`` and ``score`` for every two keys that satisfy the fuzzy rule."""
-    left = as_side(min_name_length(left, rules.fuzzy_min_length), "left")
-    right = as_side(min_name_length(right, rules.fuzzy_min_length), "right")
-    return (
-        similar_names(left, right, rules.threshold)
-        .join(right, ["code_postal", "right_name"])
-        .join(left, ["code_postal", "left_name"])
-        .select("left_id", "right_id", "score")
-    )
+    has_common_name = busy_keys(left, right, ["code_postal", "name_clean"]) is not None
+    left, right = fuzzy_side(left, "left", rules), fuzzy_side(right, "right", rules)
+    matches = similar_names(left, right, rules.threshold).join(right, RIGHT_NAME)
+    if has_common_name:
+        # One pair of names then stands for more pairs of ids than one task should produce.
+        pairs = tiled_join(left, materialize(matches, "similar-names"), LEFT_NAME)
+    else:
+        pairs = matches.join(left, LEFT_NAME)
+    return pairs.select("left_id", "right_id", "score")
+
+
+def first_exact_partners(
+    left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each left key's ``left_id`` with the smallest ``right_id`` that the exact rule gives it."""
+    firsts = smallest_partner(_exact_side(right, "right", rules), _EXACT_KEY)
+    partners = skew_safe_join(_exact_side(left, "left", rules), firsts, _EXACT_KEY)
+    return partners.select("left_id", "right_id")
+
+
+def first_links(
+    establishments: DataFrame, associations: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Of the links between two sets of match keys, only each siret's with the smallest id.
+
+    That is all the gold tables need. Each name stands for its smallest association throughout, so
+    the work stays linear even where a name is so common that the whole link table is quadratic.
+    """
+    left = fuzzy_side(establishments, "left", rules)
+    right = smallest_partner(fuzzy_side(associations, "right", rules), RIGHT_NAME)
+    similar = similar_names(left, right, rules.threshold, keep=["right_id"])
+    fuzzy = skew_safe_join(left, smallest_partner(similar, LEFT_NAME), LEFT_NAME)
+    exact = first_exact_partners(establishments, associations, rules)
+    return _as_links(smallest_partner(exact.unionByName(fuzzy.drop(*LEFT_NAME)), ["left_id"]))
 
 
 def union_links(exact: DataFrame, fuzzy: DataFrame) -> DataFrame:
@@ -86,7 +114,8 @@ def _as_links(pairs: DataFrame) -> DataFrame:
 
 
 def _both_rules(left: DataFrame, right: DataFrame, rules: MatchRules) -> DataFrame:
-    return union_links(exact_name_join(left, right, rules), fuzzy_name_join(left, right, rules))
+    joins = [partial(join, left, right, rules) for join in (exact_name_join, fuzzy_name_join)]
+    return union_links(*side_by_side(left.sparkSession, joins))
 
 
 def distinct_links(pairs: DataFrame) -> DataFrame:
@@ -118,19 +147,6 @@ def link_registries(
     return scored_links(keys, rules).select(*LINK)
 
 
-def links_of_changes(
-    establishments: DataFrame, association_keys: DataFrame, rules: MatchRules = DEFAULT_RULES
-) -> DataFrame:
-    """The scored links of a few silver establishments to the stored keys of all associations.
-
-    Only the associations in the establishments' postal codes take part in the fuzzy join.
-    """
-    keys = stored_keys(named_records(establishments, SIRENE), rules)
-    exact = exact_name_join(keys, association_keys, rules)
-    fuzzy = fuzzy_name_join(keys, having_key(association_keys, keys, "code_postal"), rules)
-    return _as_links(union_links(exact, fuzzy))
-
-
 def link_count(links: DataFrame) -> DataFrame:
     """One row with the number of ``links``."""
     return links.agg(F.count("*").alias("links"))

@@ -20,8 +20,11 @@ from regilink.functions.similarity import (
 from regilink.operators.joins import TILE_ROWS, tiled_join
 from regilink.sources.scratch import materialize
 
+LEFT_NAME = ["code_postal", "left_name"]
+RIGHT_NAME = ["code_postal", "right_name"]
+
 # The search for a closest name first scores the pairs whose ceiling reaches this.
-PROMISING_CEILING = 0.78
+PROMISING_CEILING = 0.81
 
 
 def _scored(left: DataFrame, right: DataFrame, condition: Column, tile_rows: int) -> DataFrame:
@@ -33,21 +36,33 @@ def _scored(left: DataFrame, right: DataFrame, condition: Column, tile_rows: int
 
 
 def similar_names(
-    left: DataFrame, right: DataFrame, threshold: float, tile_rows: int = TILE_ROWS
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    keep: Sequence[str] = (),
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """Every ``left_name`` and different ``right_name`` of a postal code that reach a ``score``."""
+    """Every ``left_name`` and different ``right_name`` of a postal code that reach a ``score``.
+
+    ``keep`` names further columns of ``right`` to carry along.
+    """
     return _scored(
-        left.select("code_postal", "left_name").distinct(),
-        right.select("code_postal", "right_name").distinct(),
+        left.select(*LEFT_NAME).distinct(),
+        right.select(*RIGHT_NAME, *keep).distinct(),
         similarity_ceiling() >= threshold,
         tile_rows,
     ).where((F.col("score") >= threshold) & (F.col("left_name") != F.col("right_name")))
 
 
+def smallest_partner(pairs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The smallest ``right_id`` of each group."""
+    return pairs.groupBy(*group).agg(F.min("right_id").alias("right_id"))
+
+
 def best_partner(pairs: DataFrame, seeker: Sequence[str], partner: str) -> DataFrame:
-    """Each seeker's partner with the highest ``score``, and that score. The smallest wins ties."""
-    best = F.min(F.struct(-comparable(F.col("score")), partner, "score")).alias("best")
-    return pairs.groupBy(*seeker).agg(best).select(*seeker, f"best.{partner}", "best.score")
+    """Each seeker's highest ``score``, after the partner that has it. The smallest wins ties."""
+    best = F.min(F.struct(-comparable(F.col("score")), partner))[partner]
+    return pairs.groupBy(*seeker).agg(best.alias(partner), F.max("score").alias("score"))
 
 
 def closest_names(left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -56,17 +71,18 @@ def closest_names(left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS)
     There is no threshold to prune by, so the search finds its own: a first pass scores only the
     promising pairs, and a second pass those whose ceiling still reaches the name's best score.
     """
-    name = ["code_postal", "left_name"]
-    names = left.select(*name).distinct()
-    partners = right.groupBy("code_postal", "right_name").agg(F.min("right_id").alias("right_id"))
+    names = left.select(*LEFT_NAME).distinct()
+    partners = smallest_partner(right, RIGHT_NAME)
     ceiling = similarity_ceiling()
 
     promising = _scored(names, partners, ceiling >= PROMISING_CEILING, tile_rows)
-    so_far = materialize(best_partner(promising, name, "right_id"), "closest-names")
-    to_beat = names.join(so_far, name, "left").select(
-        *name, F.coalesce("score", F.lit(0.0)).alias("to_beat")
+    so_far = materialize(best_partner(promising, LEFT_NAME, "right_id"), "closest-names")
+    to_beat = names.join(so_far, LEFT_NAME, "left").select(
+        *LEFT_NAME, F.coalesce("score", F.lit(0.0)).alias("to_beat")
     )
     challengers = _scored(
         to_beat, partners, (ceiling >= F.col("to_beat")) & (ceiling < PROMISING_CEILING), tile_rows
     ).where(comparable(F.col("score")) >= comparable(F.col("to_beat")))
-    return best_partner(so_far.unionByName(challengers.select(*so_far.columns)), name, "right_id")
+    return best_partner(
+        so_far.unionByName(challengers.select(*so_far.columns)), LEFT_NAME, "right_id"
+    )

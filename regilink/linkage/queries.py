@@ -72,7 +72,7 @@ def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 def unlinked_associations(spark: SparkSession, folder: str) -> DataFrame:
     """List the associations that never reach the golden record, with reason and nearest miss."""
     data = Dataset(spark, folder)
-    return reports.unlinked_associations(data[RNA], data.keys, data.links)
+    return reports.unlinked_associations(data[RNA], data.keys)
 
 
 def ambiguous_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from regilink.functions.formats import legal_unit
 from regilink.functions.similarity import jaro_winkler
 from regilink.functions.text import departement, tokens
 from regilink.linkage.keys import DEFAULT_RULES, MatchRules, min_name_length, sides
-from regilink.linkage.links import LINK, as_side, scored_links
-from regilink.linkage.names import best_partner, closest_names
+from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, scored_links
+from regilink.linkage.names import LEFT_NAME, best_partner, closest_names
 from regilink.operators.joins import lacking_key, skew_safe_join, task_count
 from regilink.operators.normalize import RNA, SIRENE, require_columns
 from regilink.operators.summaries import summary_rows
@@ -19,36 +19,39 @@ from regilink.sources.scratch import materialize
 
 
 def unlinked_associations(
-    rna: DataFrame, keys: DataFrame, links: DataFrame, rules: MatchRules = DEFAULT_RULES
+    rna: DataFrame, keys: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The bronze association ids without a link: the ``reason``, and the nearest miss if any."""
-    has_code = F.col("adrs_codepostal").isNotNull()
-    unlinked = (
-        lacking_key(require_columns(rna, ["id"]).withColumnRenamed("id", "id_rna"), links, "id_rna")
-        .groupBy("id_rna")
-        .agg(
-            F.bool_or(has_code).alias("has_code"),
-            F.bool_or(has_code & F.col("titre").isNotNull()).alias("has_name"),
-        )
-    )
+    """The bronze association ids without a link: the ``reason``, and the nearest miss if any.
 
-    establishments, associations = sides(min_name_length(keys, rules.fuzzy_min_length))
-    seekers = as_side(associations, "left").withColumnRenamed("left_id", "id_rna")
-    seekers = materialize(lacking_key(seekers, links, "id_rna"), "unlinked-names")
-    closest = closest_names(seekers, as_side(establishments, "right"))
-    per_name = skew_safe_join(seekers, closest, ["code_postal", "left_name"])
-    misses = best_partner(per_name, ["id_rna"], "right_id").toDF(
-        "id_rna", "nearest_siret", "best_score"
-    )
+    No link table is needed: an association without an exact link has none at all if even its
+    closest name stays below the threshold.
+    """
+    establishments, associations = sides(keys)
+    exact = materialize(first_exact_partners(associations, establishments, rules), "exact-partners")
+    seekers = lacking_key(fuzzy_side(associations, "left", rules), exact, "left_id")
+    seekers = materialize(seekers, "unlinked-names")
+    closest = closest_names(seekers, fuzzy_side(establishments, "right", rules))
+    nearest = best_partner(skew_safe_join(seekers, closest, LEFT_NAME), ["left_id"], "right_id")
 
+    has_code = F.col("adrs_codepostal").isNotNull()
     reason = (
         F.when(~F.col("has_code"), "no_postal_code")
         .when(~F.col("has_name"), "no_name")
-        .when(F.col("best_score").isNull(), "no_candidate")
-        .otherwise("below_threshold")
+        .when(F.col("score").isNull(), "no_candidate")
+        .when(F.col("score") < rules.threshold, "below_threshold")
     )
-    return unlinked.join(misses, "id_rna", "left").select(
-        "id_rna", reason.alias("reason"), "nearest_siret", "best_score"
+    rows = require_columns(rna, ["id"]).withColumnRenamed("id", "left_id")
+    return (
+        lacking_key(rows, exact, "left_id")
+        .groupBy("left_id")
+        .agg(
+            F.bool_or(has_code).alias("has_code"),
+            F.bool_or(has_code & F.col("titre").isNotNull()).alias("has_name"),
+        )
+        .join(nearest, "left_id", "left")
+        .where(reason.isNotNull())
+        .select("left_id", reason, "right_id", "score")
+        .toDF("id_rna", "reason", "nearest_siret", "best_score")
     )
 
 

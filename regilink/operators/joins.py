@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A tile takes about this many rows from each side.
 TILE_ROWS = 2_000
+_SAMPLED_PER_TILE = 50
 
 # The size bound of the broadcast list of keys to split. The busiest keys are listed, so any other
 # key has under a hundred-thousandth of the work and is joined as one tile.
@@ -50,11 +51,51 @@ def lacking_key(rows: DataFrame, others: DataFrame, on: str | Sequence[str]) ->
     return skew_safe_join(rows, keys, on, "left_anti").select(*rows.columns)
 
 
+def busy_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame | None:
+    """The keys that need several tiles, with the number of strips per side; None without any.
+
+    Sizes are estimated from a sample, as they decide only how the work is dealt out. The list is
+    fetched so that both sides, and any task that is run again, go by the very same one.
+    """
+    share = min(_SAMPLED_PER_TILE / tile_rows, 1.0)
+
+    def sampled(rows: DataFrame, side: str) -> DataFrame:
+        return rows.select(*on, F.lit(side).alias("side")).sample(share, seed=0)
+
+    def strips(side: str) -> Column:
+        needed = F.ceil(F.count_if(F.col("side") == side) / (share * tile_rows))
+        return F.greatest(needed, F.lit(1)).alias(f"_{side}_strips")
+
+    tiles = F.col("_left_strips") * F.col("_right_strips")
+    busy = (
+        sampled(left, "left")
+        .unionByName(sampled(right, "right"))
+        .groupBy(*on)
+        .agg(strips("left"), strips("right"))
+        .where(tiles > 1)
+        .orderBy(tiles.desc())
+        .limit(MAX_SPLIT_KEYS)
+        .toArrow()
+    )
+    return F.broadcast(left.sparkSession.createDataFrame(busy)) if len(busy) else None
+
+
+def _paired(
+    left: DataFrame, right: DataFrame, on: Sequence[str], condition: Column | None
+) -> DataFrame:
+    if condition is None:
+        return left.join(right, list(on))
+    # A merge join keeps the rows of a key together, which is what makes many comparisons cheap.
+    return left.join(right.hint("merge"), list(on)).where(condition)
+
+
 def tiled_join(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
-    condition: Column,
+    condition: Column | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Inner join on equal keys and a condition, with busy keys cut into tiles of bounded size.
@@ -64,40 +105,22 @@ def tiled_join(
     strip meets every right strip in a tile of its own. Each pair meets in exactly one tile, and
     only pairs that satisfy ``condition`` become rows. The sides may share no column but the keys.
     """
-    # Dropping null keys up front also lets the count and the join share each side's last shuffle.
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in on)
-    left, right = left.where(has_key), right.where(has_key)
-    sides = left.select(*on, F.lit(True).alias("is_left")).unionByName(
-        right.select(*on, F.lit(False).alias("is_left"))
-    )
-    tiles = F.col("_left_strips") * F.col("_right_strips")
-    grids = (
-        sides.groupBy(*on)
-        .agg(
-            F.ceil(F.count_if("is_left") / tile_rows).alias("_left_strips"),
-            F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_right_strips"),
-        )
-        .where(tiles > 1)
-        .orderBy(tiles.desc(), *on)
-        .limit(MAX_SPLIT_KEYS)
-    )
-    tile_key = [*on, "_left_strip", "_right_strip"]
+    busy = busy_keys(left, right, on, tile_rows)
+    if busy is None:
+        return _paired(left, right, on, condition)
+    tile = ["_left_strip", "_right_strip"]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_strips, other_strips = (F.coalesce(f"_{s}_strips", F.lit(1)) for s in (own, other))
         return (
-            rows.join(F.broadcast(grids), list(on), "left")
+            rows.join(busy, list(on), "left")
             .select(
                 *rows.columns,
                 F.pmod(F.xxhash64(*rows.columns), own_strips).alias(f"_{own}_strip"),
                 F.explode(F.sequence(F.lit(0), other_strips - 1)).alias(f"_{other}_strip"),
             )
-            .repartition(task_count(rows.sparkSession), *tile_key)
+            .repartition(task_count(rows.sparkSession), *on, *tile)
         )
 
-    return (
-        in_tiles(left, "left", "right")
-        .join(in_tiles(right, "right", "left").hint("merge"), tile_key)
-        .where(condition)
-        .drop("_left_strip", "_right_strip")
-    )
+    tiled = in_tiles(left, "left", "right"), in_tiles(right, "right", "left")
+    return _paired(*tiled, [*on, *tile], condition).drop(*tile)

@@ -8,8 +8,14 @@ harm, so a run that stopped is simply started again. ``changes`` is always a sto
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules, named_records, stored_keys
-from regilink.linkage.links import LINK, links_of_changes
+from regilink.linkage.keys import (
+    DEFAULT_RULES,
+    MatchRules,
+    keys_of_changes,
+    named_records,
+    stored_keys,
+)
+from regilink.linkage.links import LINK, scored_links
 from regilink.operators import gold
 from regilink.operators.changes import adjusted_counts, last_updates, surviving
 from regilink.operators.joins import having_key
@@ -28,17 +34,22 @@ def upsert_establishments(lake: Lake, changes: DataFrame) -> None:
     lake["sirene_silver"].merge(surviving(changes), cleared=changes)
 
 
-def relink(lake: Lake, changes: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """Match the changed establishments again, and return the links ``added`` and ``removed``."""
+def match_changes(
+    changes: DataFrame, association_keys: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """The links of the changed establishments in their new state, stored."""
+    keys = keys_of_changes(surviving(changes), association_keys, rules)
+    return materialize(scored_links(keys, rules).select(*LINK), "links")
+
+
+def relink(lake: Lake, changes: DataFrame, links: DataFrame) -> DataFrame:
+    """Store the changed establishments' new links, and return those ``added`` and ``removed``."""
     table = lake["rna_sirene_mapping"]
     old = table.read().join(changes, "siret", "left_semi")
-    associations = stored_keys(named_records(lake["rna_silver"].read(), RNA), rules)
-    new = links_of_changes(surviving(changes), associations, rules)
-    new = materialize(new.select(*LINK), "links")
-    table.merge(new, cleared=changes)
+    table.merge(links, cleared=changes)
     balance = F.sum("sign")
     return (
-        new.withColumn("sign", F.lit(1))
+        links.withColumn("sign", F.lit(1))
         .unionByName(old.withColumn("sign", F.lit(-1)))
         .groupBy(*LINK)
         .agg(F.when(balance > 0, "added").when(balance < 0, "removed").alias("change"))
@@ -46,10 +57,9 @@ def relink(lake: Lake, changes: DataFrame, rules: MatchRules = DEFAULT_RULES) ->
     )
 
 
-def upsert_golden_record(lake: Lake, changes: DataFrame) -> DataFrame:
-    """Enrich the changed establishments from the current links, and return their new rows."""
+def upsert_golden_record(lake: Lake, changes: DataFrame, links: DataFrame) -> DataFrame:
+    """Enrich the changed establishments, given their new links, and return their new rows."""
     rows = surviving(changes)
-    links = having_key(lake["rna_sirene_mapping"].read(), rows, "siret")
     addresses = having_key(lake["ban_silver"].read(), rows, "code_postal")
     golden = materialize(gold.golden_record(rows, links, addresses), "golden")
     lake["golden_record"].merge(golden, cleared=changes)
@@ -103,10 +113,12 @@ def apply_changes(lake: Lake, updates: DataFrame, rules: MatchRules = DEFAULT_RU
             is_newer = F.col("applied").isNull() | (order > F.col("applied"))
             changes = changes.join(known, "siret", "left").where(is_newer).drop("applied")
         changes = materialize(changes, "changes")
+        association_keys = stored_keys(named_records(lake["rna_silver"].read(), RNA), rules)
+        links = match_changes(changes, association_keys, rules)
 
         upsert_establishments(lake, changes)
-        relink(lake, changes, rules)
-        golden = upsert_golden_record(lake, changes)
+        relink(lake, changes, links)
+        golden = upsert_golden_record(lake, changes, links)
         lake["stats_view"].replace(gold.postal_stats(lake["golden_record"].read()))
         update_search_index(lake, changes, index.search_documents(golden))
         applied.merge(changes.select("siret", "changed_at", "update_id"))

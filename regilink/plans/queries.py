@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.dataset import Dataset
+from regilink.linkage.keys import keys_of_changes, sides
+from regilink.linkage.links import first_links
 from regilink.operators.changes import surviving
 from regilink.plans import incremental
 from regilink.plans.refresh import publish_search_index
 from regilink.search.index import unflagged_documents
+from regilink.sources.scratch import materialize
 from regilink.threads import side_by_side
 
 
@@ -21,33 +24,27 @@ def upsert_establishments(spark: SparkSession, folder: str) -> DataFrame:
 def relink_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Update the stored links of the changed establishments, and list those gained and lost."""
     data = Dataset(spark, folder)
-    lake = data.lake
-    *_, changes = side_by_side(
+    _, association_keys = sides(data.keys)
+    _, new_links = side_by_side(
         spark,
-        [
-            lambda: data.links,
-            lambda: lake["rna_silver"].replace(data.associations),
-            lambda: data.changes,
-        ],
+        [lambda: data.links, lambda: incremental.match_changes(data.changes, association_keys)],
     )
-    return incremental.relink(lake, changes)
+    return incremental.relink(data.lake, data.changes, new_links)
 
 
 def upsert_golden_record(spark: SparkSession, folder: str) -> DataFrame:
     """Redo the changed establishments in the published golden record, and return that table."""
     data = Dataset(spark, folder)
     lake = data.lake
-    *_, changes = side_by_side(
-        spark,
-        [
-            lambda: data.golden,
-            lambda: lake["rna_silver"].replace(data.associations),
-            lambda: lake["ban_silver"].replace(data.addresses),
-            lambda: data.changes,
-        ],
-    )
-    incremental.relink(lake, changes)
-    incremental.upsert_golden_record(lake, changes)
+    _, association_keys = sides(data.keys)
+
+    def match_changes() -> DataFrame:
+        keys = keys_of_changes(surviving(data.changes), association_keys)
+        return materialize(first_links(*sides(keys)), "links")
+
+    publish = [lambda: data.golden, lambda: lake["ban_silver"].replace(data.addresses)]
+    *_, new_links = side_by_side(spark, [*publish, match_changes])
+    incremental.upsert_golden_record(lake, data.changes, new_links)
     return lake["golden_record"].read()
 
 

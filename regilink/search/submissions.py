@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regilink.functions.formats import SIRET, fits
 from regilink.functions.labels import association_flag, kind_label
-from regilink.functions.text import WHITE_SPACE, null_if_empty, trim_class
+from regilink.functions.text import WHITE_SPACE, null_if_empty
 from regilink.operators.lookup import OK, find_records, lookup_stats
 from regilink.search.answers import search_results
 from regilink.search.index import SearchIndex
@@ -23,15 +23,14 @@ def classify_requests(raw: DataFrame) -> DataFrame:
     characters is a postal code, which statistics require; any other area is the start of one.
     """
     text, area, route = F.col("text"), F.col("area"), F.col("route")
-    digits = F.regexp_replace(text, WHITE_SPACE, "")
+    trimmed = {box: null_if_empty(F.btrim(box, F.lit(WHITE_SPACE))) for box in ("text", "area")}
+    digits = F.translate(text, WHITE_SPACE, "")
     is_postal_code = F.length(area) == POSTAL_CODE_LENGTH
     is_search = (F.col("action") == "search") & text.isNotNull()
     return (
         raw.select("request_id", "action", "text", "area")
         .distinct()
-        .withColumns(
-            {box: null_if_empty(trim_class(F.col(box), WHITE_SPACE)) for box in ("text", "area")}
-        )
+        .withColumns(trimmed)
         .withColumn(
             "route",
             F.when(is_search & fits(digits, SIRET), "siret")

@@ -5,8 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from regilink.functions.text import tokens
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules, named_records, stored_keys
-from regilink.linkage.links import links_of_changes
+from regilink.linkage.keys import (
+    DEFAULT_RULES,
+    MatchRules,
+    keys_of_changes,
+    named_records,
+    sides,
+    stored_keys,
+)
+from regilink.linkage.links import first_links, scored_links
 from regilink.operators.changes import DELETE, adjusted_counts, last_updates, surviving
 from regilink.operators.gold import attach_association, postal_stats
 from regilink.operators.joins import skew_safe_join
@@ -63,7 +70,7 @@ def link_updates(
         # Each update is judged on its own, so the record being matched is the update.
         records = versions.withColumn("siret", F.col("update_id").cast("string"))
         found = (
-            links_of_changes(records, association_keys, rules)
+            scored_links(keys_of_changes(records, association_keys, rules), rules)
             .select(F.col("siret").cast("long").alias("update_id"), "id_rna", "method")
             .join(versions, "update_id")
         )
@@ -88,7 +95,7 @@ def maintain_postal_stats(
 
     def adjust(changes: DataFrame, tag: str) -> None:
         rows = surviving(changes)
-        links = links_of_changes(rows, association_keys, rules)
+        links = first_links(*sides(keys_of_changes(rows, association_keys, rules)), rules)
         new = materialize(attach_association(rows, links), "records")
         old = records.read(without=tag).join(changes, "siret", "left_semi")
         counts = adjusted_counts(
