@@ -16,7 +16,7 @@ MAX_SPLIT_KEYS = 100_000
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that is heavy on processor time rather than on bytes."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 

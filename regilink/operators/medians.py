@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regilink.operators.joins import having_key, skew_safe_join
 from regilink.sources.scratch import materialize
 
-# Groups of up to this many rows go to the built-in median as they are.
+# Groups of up to about this many rows go to the built-in median as they are.
 LARGE_GROUP_ROWS = 200_000
 
 
@@ -23,7 +23,11 @@ def group_medians(
     """
     accuracy = max(large_rows // 4, 10)
     margin = 3 / accuracy
-    large = rows.groupBy(key).count().where(F.col("count") > large_rows).select(key)
+
+    # A sample is enough to spot the large groups, since either method gives the same median.
+    share = min(100 / large_rows, 1.0)
+    sizes = rows.sample(share, seed=0).groupBy(key).count()
+    large = sizes.where(F.col("count") > share * large_rows).select(key)
 
     def bracket(name: str) -> Column:
         return F.percentile_approx(name, [0.5 - margin, 0.5 + margin], accuracy).alias(f"_{name}")

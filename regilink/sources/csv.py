@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regilink.sources import records
-from regilink.sources.filesystem import list_files, literal_pattern
+from regilink.sources.filesystem import first_line, list_files, literal_pattern
 
 # The largest file that is left to a single task.
 WHOLE_FILE_BYTES = 512 * 1024 * 1024
@@ -27,7 +27,10 @@ def csv_scan(
     if not files:
         raise FileNotFoundError(f"No file matches {pattern}")
     paths = [file.path for file in files]
-    if max(file.size for file in files) > whole_file_bytes:
+
+    # Spark's reader gives each file one task, and in a Windows file it rewrites quoted line breaks.
+    is_large = max(file.size for file in files) > whole_file_bytes
+    if is_large or first_line(spark, paths[0]).endswith(b"\r"):
         return _scan_in_chunks(spark, paths, separator)
     return spark.read.csv(
         [literal_pattern(path) for path in paths],
@@ -35,6 +38,7 @@ def csv_scan(
         header=True,
         quote='"',
         escape='"',
+        charToEscapeQuoteEscaping='"',
         multiLine=True,
         enforceSchema=False,
         mode="FAILFAST",

@@ -1,6 +1,7 @@
 """File listings through Hadoop, so that every path may be local, HDFS or an object store."""
 
 import re
+from contextlib import closing
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -39,3 +40,10 @@ def list_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
         for status in filesystem.globStatus(location) or ()
         if status.isFile()
     )
+
+
+def first_line(spark: SparkSession, path: str, max_bytes: int = 65_536) -> bytes:
+    """A file's bytes up to its first line feed."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readNBytes(max_bytes)).partition(b"\n")[0]

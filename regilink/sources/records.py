@@ -61,28 +61,24 @@ def _is_filled() -> Column:
 
 
 def fields(record: Column, separator: str) -> Column:
-    """The fields of a record, still with their quotes. A final carriage return is dropped."""
-    escaped = rf"\x{{{ord(separator):x}}}"
-    ended = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    field = rf'("(?:[^"]++|"")*+"|[^{escaped}]*+){escaped}'
-    return F.regexp_extract_all(F.concat(ended, F.lit(separator)), F.lit(field), 1)
-
-
-def value(field: Column) -> Column:
-    """A field without its quoting. An empty one, quoted or not, is null."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return null_if_empty(
-        F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-    )
+    """The fields of a record, without their outer quotes. A final carriage return is dropped."""
+    end = rf"\x{{{ord(separator):x}}}"
+    quoted, bare = rf'(?<=")(?:[^"]++|"")*+(?="{end})', rf'(?<!")[^{end}]*+'
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    pattern = F.lit(f'"?({quoted}|{bare})"?{end}')
+    return F.regexp_extract_all(F.concat(text, F.lit(separator)), pattern, 1)
 
 
 def values(record_fields: Column, names: Sequence[str]) -> list[Column]:
-    """The values of a record's fields as named columns."""
-    return [value(F.get(record_fields, at)).alias(name) for at, name in enumerate(names)]
+    """A record's fields as named columns, with doubled quotes undone. An empty field is null."""
+    return [
+        F.replace(null_if_empty(F.get(record_fields, at)), F.lit('""'), F.lit('"')).alias(name)
+        for at, name in enumerate(names)
+    ]
 
 
 def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
-    """Per chunk: its ``lines``, the ``flips_before`` it, and its file's ``header`` and balance.
+    """Per chunk: its lines and flips, the ``flips_before`` it, and its file's header and balance.
 
     A flip is a line with an odd number of quotes, which opens or closes a value.
     """
@@ -95,34 +91,47 @@ def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
         .select(
             *_CHUNK,
             "lines",
+            "flips",
             (F.sum("flips").over(file.orderBy("chunk")) - F.col("flips")).alias("flips_before"),
             (F.sum("flips").over(file) % 2 == 0).alias("is_balanced"),
             fields(header, separator).alias("header"),
             F.min("first").over(file)["chunk"].eqNullSafe(F.col("chunk")).alias("has_header"),
         )
     )
-    return materialize(chunks.withColumn("header", F.transform("header", value)), "chunks")
+    return materialize(chunks, "chunks")
 
 
 def records(lines: DataFrame, outline: DataFrame) -> DataFrame:
-    """``file_path`` and ``record`` for the chunks in an outline, less headers and empty lines."""
+    """``file_path`` and ``record`` for the chunks in an outline, less headers and empty lines.
+
+    A chunk in which every line is a record is passed through without a shuffle.
+    """
+    starts_record = F.col("flips_before") % 2 == 0
+    is_whole = starts_record & (F.col("flips") == 0)
+    is_simple = is_whole & ~F.col("has_header")
+    lines = lines.join(outline, _CHUNK)
+
     in_order = Window.partitionBy(*_CHUNK).orderBy("line_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips_before = F.col("flips_before") + F.sum(_flips()).over(so_far) - _flips()
+    flips_before = F.col("flips_before") + F.sum("flips").over(so_far) - F.col("flips")
     is_header = F.col("has_header") & _is_filled() & (F.count_if(_is_filled()).over(so_far) == 1)
     placed = (
-        lines.join(outline, _CHUNK)
+        lines.where(~is_simple)
+        .withColumn("flips", _flips())
         .withColumns({"flips_before": flips_before, "is_header": is_header})
         .where(~F.col("is_header"))
+        .drop("is_header")
     )
-    is_whole = (F.col("flips_before") % 2 == 0) & (_flips() == 0)
     pieces = F.sort_array(F.collect_list(F.struct("chunk", "line_no", "line_text")))
     joined = (
         placed.where(~is_whole)
         .groupBy("file_path", F.floor(F.col("flips_before") / 2))
         .agg(F.array_join(pieces["line_text"], "\n").alias("record"))
     )
-    whole = placed.where(is_whole & _is_filled()).select(
-        "file_path", F.col("line_text").alias("record")
+    return (
+        lines.where(is_simple)
+        .unionByName(placed.where(is_whole))
+        .where(_is_filled())
+        .select("file_path", F.col("line_text").alias("record"))
+        .unionByName(joined.select("file_path", "record"))
     )
-    return whole.unionByName(joined.select("file_path", "record"))

@@ -2,7 +2,8 @@
 
 Each job returns a ``DataStreamWriter``; the caller adds a checkpoint folder and a trigger. No job
 sets a watermark, because a row counts however late it is. Their state therefore grows with the
-number of keys seen, and belongs in the RocksDB state store on a cluster.
+number of keys seen, and belongs in the RocksDB state store on a cluster. A caller who can bound the
+lateness may pass a stream with a watermark, and :func:`once` then forgets the older ids.
 """
 
 from collections.abc import Callable
@@ -27,6 +28,13 @@ def parquet_stream(
     return reader.parquet(literal_pattern(folder))
 
 
+def once(stream: DataFrame, id_column: str) -> DataFrame:
+    """A stream without its redelivered rows, remembering ids until its watermark, if it has one."""
+    if any("spark.watermarkDelayMs" in field.metadata for field in stream.schema):
+        return stream.dropDuplicatesWithinWatermark([id_column])
+    return stream.dropDuplicates([id_column])
+
+
 def each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], None],

@@ -24,7 +24,7 @@ from regilink.sources.records import in_read_order
 from regilink.sources.scratch import materialize
 from regilink.sources.shards import SHARD_COLUMNS, read_delivery, shard_line_stream
 from regilink.sources.tables import Table
-from regilink.streaming.batches import each_batch, merge_into
+from regilink.streaming.batches import each_batch, merge_into, once
 
 
 def ingest_shards(
@@ -56,8 +56,8 @@ def track_establishments(updates: DataFrame, current: Table) -> DataStreamWriter
 
 def _new_versions(updates: DataFrame) -> DataFrame:
     """Each update that is not a deletion, once, as a silver row with its ``update_id``."""
-    rows = normalize_establishments(updates.where(F.col("op") != DELETE), keep=["update_id"])
-    return rows.where(F.col("enseigne").isNotNull()).dropDuplicates(["update_id"])
+    versions = once(updates.where(F.col("op") != DELETE), "update_id")
+    return normalize_establishments(versions, keep=["update_id"])
 
 
 def link_updates(

@@ -14,7 +14,7 @@ from regilink.operators.normalize import require_columns
 from regilink.search.suggestions import searched_words
 from regilink.sources.scratch import materialize
 from regilink.sources.tables import Table
-from regilink.streaming.batches import each_batch, merge_into
+from regilink.streaming.batches import each_batch, merge_into, once
 
 MINUTE_MICROS = 60 * 1_000_000
 HOUR_MICROS = 60 * MINUTE_MICROS
@@ -51,8 +51,7 @@ def answer_lookups(requests: DataFrame, golden: DataFrame, answers: Table) -> Da
         )
         answers.append(rows, tag)
 
-    once = requests.select("request_id", "requested_at", "siret").dropDuplicates(["request_id"])
-    return each_batch(once, answer)
+    return each_batch(once(requests, "request_id"), answer)
 
 
 def count_traffic(logs: Mapping[str, DataFrame], hourly: Table) -> DataStreamWriter:
@@ -141,8 +140,7 @@ def track_sessions(
         replaced = spans.where(~F.col("is_new"))
         sessions.merge(_recounted(spans, sightings.read(), gap_micros), replaced, tag)
 
-    once = require_columns(requests, ["visitor_id"]).dropDuplicates(["request_id"])
-    return each_batch(once, extend)
+    return each_batch(once(require_columns(requests, ["visitor_id"]), "request_id"), extend)
 
 
 def search_followups(
@@ -156,16 +154,11 @@ def search_followups(
 
     def events(log: DataFrame, kind: str, slots: int) -> DataFrame:
         slot = _slot("requested_at", within_micros)
-        return (
-            require_columns(log, ["visitor_id"])
-            .select("request_id", "requested_at", "visitor_id")
-            .dropDuplicates(["request_id"])
-            .select(
-                "visitor_id",
-                F.col("request_id").alias(f"{kind}_id"),
-                F.unix_micros("requested_at").alias(f"{kind}_at"),
-                F.explode(F.sequence(slot, slot + slots - 1)).alias("slot"),
-            )
+        return once(require_columns(log, ["visitor_id"]), "request_id").select(
+            "visitor_id",
+            F.col("request_id").alias(f"{kind}_id"),
+            F.unix_micros("requested_at").alias(f"{kind}_at"),
+            F.explode(F.sequence(slot, slot + slots - 1)).alias("slot"),
         )
 
     delay = F.col("lookup_at") - F.col("search_at")
