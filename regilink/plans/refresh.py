@@ -101,7 +101,7 @@ class Refresh:
     def normalize(self) -> list[Outcome]:
         """Bronze to silver."""
         return self._together(
-            ("sirene_silver", normalize.normalize_establishments, "sirene_bronze"),
+            ("sirene_silver", self._restart_from_snapshot, "sirene_bronze"),
             ("rna_silver", normalize.normalize_associations, "rna_bronze"),
             ("ban_silver", normalize.normalize_addresses, "ban_bronze"),
         )
@@ -130,6 +130,13 @@ class Refresh:
             ),
         ]
 
+    def _restart_from_snapshot(self, sirene: DataFrame) -> DataFrame:
+        """Silver from bronze. That undoes merged updates, so they must not count as applied."""
+        applied = self.lake["applied_updates"]
+        if applied.latest():
+            applied.replace(applied.read().where(F.lit(False)))
+        return normalize.normalize_establishments(sirene)
+
     def _together(self, *recipes: tuple) -> list[Outcome]:
         return side_by_side(self.lake.spark, [partial(self._make, *recipe) for recipe in recipes])
 

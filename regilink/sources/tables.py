@@ -97,7 +97,7 @@ class Table:
         """Put ``rows`` in the place of all stored rows with their keys, writing only the change.
 
         Keys in ``cleared`` lose their stored rows even if ``rows`` has none for them. Null keys
-        equal each other. Repeating the last write's tag does nothing.
+        equal each other. Repeating the last write's tag does nothing; giving none keeps it.
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
@@ -113,7 +113,7 @@ class Table:
             change = change.unionByName(markers, allowMissingColumns=True)
         if len(live) > MAX_PENDING_MERGES:
             self.compact()
-        self._write(change, _MERGE, tag)
+        self._write(change, _MERGE, tag or live[-1].tag)
 
     def compact(self) -> None:
         """Rewrite the current rows as one full version, which supersedes all earlier ones."""
