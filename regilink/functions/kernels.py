@@ -85,7 +85,8 @@ def jaro_winkler_scores(left: pa.Array, right: pa.Array) -> pa.Array:
 
     Pairs of like length are scored together, so one long text does not slow down the others.
     """
-    _, size_class = np.frexp(np.maximum(_utf8(left)[1], _utf8(right)[1]) // 16)
+    left_size, right_size = (np.frexp(_utf8(texts)[1] // 40)[1] for texts in (left, right))
+    size_class = left_size * 64 + right_size
     scores = np.zeros(len(left))
     for size in np.unique(size_class):
         rows = np.flatnonzero(size_class == size)

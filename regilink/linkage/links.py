@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.text import significant_tokens
@@ -17,6 +17,7 @@ from regilink.linkage.keys import (
 )
 from regilink.linkage.names import LEFT_NAME, RIGHT_NAME, similar_names, smallest_partner
 from regilink.operators.joins import busy_keys, skew_safe_join, tiled_join
+from regilink.operators.normalize import RNA, SIRENE
 from regilink.sources.scratch import materialize
 from regilink.threads import side_by_side
 
@@ -147,6 +148,12 @@ def link_registries(
     return scored_links(keys, rules).select(*LINK)
 
 
+def link_ends() -> Column:
+    """Turns each link into two rows, with the ``source`` and ``record_id`` of either end."""
+    ends = F.create_map(F.lit(SIRENE), "siret", F.lit(RNA), "id_rna")
+    return F.explode(ends).alias("source", "record_id")
+
+
 def link_count(links: DataFrame) -> DataFrame:
     """One row with the number of ``links``."""
     return links.agg(F.count("*").alias("links"))

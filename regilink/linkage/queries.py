@@ -111,7 +111,7 @@ def stopword_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def link_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Measure the precision and recall of the matching rules against human verdicts."""
     data = Dataset(spark, folder)
-    return verdicts.link_evaluation(data["link_reviews"], links.scored_links(data.keys))
+    return verdicts.link_evaluation(data["link_reviews"], data.row_keys)
 
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:

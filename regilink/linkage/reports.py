@@ -10,7 +10,7 @@ from regilink.functions.formats import legal_unit
 from regilink.functions.similarity import jaro_winkler
 from regilink.functions.text import departement, tokens
 from regilink.linkage.keys import DEFAULT_RULES, MatchRules, min_name_length, sides
-from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, scored_links
+from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, link_ends, scored_links
 from regilink.linkage.names import LEFT_NAME, best_partner, closest_names
 from regilink.operators.joins import lacking_key, skew_safe_join, task_count
 from regilink.operators.normalize import RNA, SIRENE, require_columns
@@ -85,14 +85,11 @@ def link_coverage(
         )
 
     record = ["source", "record_id"]
-    ends = F.create_map(F.lit(SIRENE), "siret", F.lit(RNA), "id_rna")
     # ``exact`` stays null for a matchable id without any link.
     progress = (
         min_name_length(keys, min(rules.exact_min_length, rules.fuzzy_min_length))
         .select(*record)
-        .unionByName(
-            scored.select(F.explode(ends).alias(*record), "exact"), allowMissingColumns=True
-        )
+        .unionByName(scored.select(link_ends(), "exact"), allowMissingColumns=True)
         .groupBy(*record)
         .agg(F.bool_or("exact").alias("exact"), F.lit(True).alias("matchable"))
     )
@@ -116,10 +113,9 @@ def threshold_sweep(
 ) -> DataFrame:
     """The size of the link table at several fuzzy thresholds, from one match at the lowest."""
     links = scored_links(keys, replace(rules, threshold=min(percents) / 100))
-    ends = F.create_map(F.lit(SIRENE), "siret", F.lit(RNA), "id_rna")
     is_siret = F.col("source") == SIRENE
     per_record = (
-        links.select(F.explode(ends).alias("source", "record_id"), "exact", "score")
+        links.select(link_ends(), "exact", "score")
         .groupBy("source", "record_id")
         .agg(
             F.count_if("exact").alias("exact"),

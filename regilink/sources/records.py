@@ -23,6 +23,10 @@ TEXT_SCHEMA = "value string"
 
 LINES_PER_CHUNK = 200_000
 
+# A quote that stays open through a whole chunk of this many lines counts as never closed. That
+# keeps two stray quotes from gathering most of a file into one record.
+MAX_VALUE_LINES = 10_000
+
 _CHUNK = ["file_path", "chunk"]
 
 
@@ -93,12 +97,14 @@ def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
             "lines",
             "flips",
             (F.sum("flips").over(file.orderBy("chunk")) - F.col("flips")).alias("flips_before"),
-            (F.sum("flips").over(file) % 2 == 0).alias("is_balanced"),
             fields(header, separator).alias("header"),
             F.min("first").over(file)["chunk"].eqNullSafe(F.col("chunk")).alias("has_header"),
         )
     )
-    return materialize(chunks, "chunks")
+    is_inside_value = (F.col("flips_before") % 2 == 1) & (F.col("flips") == 0)
+    longest_run = F.max(F.when(is_inside_value, F.col("lines")).otherwise(0)).over(file)
+    is_balanced = (F.sum("flips").over(file) % 2 == 0) & (longest_run < MAX_VALUE_LINES)
+    return materialize(chunks.withColumn("is_balanced", is_balanced), "chunks")
 
 
 def records(lines: DataFrame, outline: DataFrame) -> DataFrame:
