@@ -9,6 +9,9 @@ from regilink.functions.text import STOPWORDS, clean_name, departement
 from regilink.operators.normalize import RNA, SIRENE, require_columns
 from regilink.sources.scratch import materialize
 
+# The columns that identify a record of either registry.
+RECORD = ["source", "record_id"]
+
 # The id and name columns of each silver table that takes part in matching.
 ID_AND_NAME = {SIRENE: ("siret", "enseigne"), RNA: ("id_rna", "nom_association")}
 

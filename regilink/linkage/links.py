@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from regilink.functions.text import significant_tokens
 from regilink.linkage.keys import (
     DEFAULT_RULES,
+    RECORD,
     MatchRules,
     both_registries,
     min_name_length,
@@ -151,7 +152,7 @@ def link_registries(
 def link_ends() -> Column:
     """Turns each link into two rows, with the ``source`` and ``record_id`` of either end."""
     ends = F.create_map(F.lit(SIRENE), "siret", F.lit(RNA), "id_rna")
-    return F.explode(ends).alias("source", "record_id")
+    return F.explode(ends).alias(*RECORD)
 
 
 def link_count(links: DataFrame) -> DataFrame:

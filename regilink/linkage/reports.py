@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from regilink.functions.formats import legal_unit
 from regilink.functions.similarity import jaro_winkler
 from regilink.functions.text import departement, tokens
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules, min_name_length, sides
+from regilink.linkage.keys import DEFAULT_RULES, RECORD, MatchRules, min_name_length, sides
 from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, link_ends, scored_links
 from regilink.linkage.names import LEFT_NAME, best_partner, closest_names
 from regilink.operators.joins import lacking_key, skew_safe_join, task_count
@@ -84,19 +84,18 @@ def link_coverage(
             departement(F.col("code_postal")).alias("departement"),
         )
 
-    record = ["source", "record_id"]
     # ``exact`` stays null for a matchable id without any link.
     progress = (
         min_name_length(keys, min(rules.exact_min_length, rules.fuzzy_min_length))
-        .select(*record)
+        .select(*RECORD)
         .unionByName(scored.select(link_ends(), "exact"), allowMissingColumns=True)
-        .groupBy(*record)
+        .groupBy(*RECORD)
         .agg(F.bool_or("exact").alias("exact"), F.lit(True).alias("matchable"))
     )
     records = places(establishments, SIRENE, "siret").union(places(associations, RNA, "id_rna"))
     return (
         records.distinct()
-        .join(progress, record, "left")
+        .join(progress, RECORD, "left")
         .groupBy("source", "departement")
         .agg(
             F.count("*").alias("records"),
@@ -116,7 +115,7 @@ def threshold_sweep(
     is_siret = F.col("source") == SIRENE
     per_record = (
         links.select(link_ends(), "exact", "score")
-        .groupBy("source", "record_id")
+        .groupBy(*RECORD)
         .agg(
             F.count_if("exact").alias("exact"),
             *(
