@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from regilink.functions import labels
 from regilink.functions.formats import ACTIVE, is_usable_point
 from regilink.functions.text import departement, null_if_empty
-from regilink.operators.joins import skew_safe_join
+from regilink.operators.joins import lacking_key, skew_safe_join
+from regilink.operators.normalize import require_columns
+from regilink.operators.summaries import stacked
+from regilink.sources.scratch import materialize
 
 
 def one_link_per_establishment(links: DataFrame) -> DataFrame:
@@ -99,26 +102,41 @@ def area_rollup(golden: DataFrame) -> DataFrame:
     )
 
 
+def _unit_links(establishments: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows that add up, per siren, to its ``linked`` sirets and its distinct ``associations``.
+
+    A placeholder siret can have many sirens and many links, so the two are not paired up. Each
+    unit takes the number of links of its most linked siret, and lists only what its others add.
+    """
+    degrees = links.groupBy("siret").agg(F.count("*").alias("associations"))
+    linked = skew_safe_join(establishments.select("siren", "siret"), degrees, "siret").distinct()
+    linked = materialize(linked, "linked-sites")
+    units = linked.groupBy("siren").agg(
+        F.count("*").alias("linked"), F.max(F.struct("associations", "siret")).alias("main")
+    )
+    of_others = (
+        skew_safe_join(linked, units, "siren")
+        .where(F.col("siret") != F.col("main.siret"))
+        .join(links, "siret")
+        .select("siren", "main.siret", "id_rna")
+    )
+    additions = lacking_key(of_others, links, ["siret", "id_rna"]).distinct()
+    return units.select("siren", "linked", "main.associations").unionByName(
+        additions.select("siren", F.lit(1).alias("associations")), allowMissingColumns=True
+    )
+
+
 def legal_units(establishments: DataFrame, links: DataFrame) -> DataFrame:
     """Per siren: its distinct establishments, active ones, départements, links and associations."""
-    rows = establishments.where(F.col("siren").isNotNull())
-    sites = rows.groupBy("siren", "siret").agg(F.bool_or(F.col("status") == ACTIVE).alias("active"))
-    linked = rows.select("siren", "siret").distinct().join(links, "siret")
-    places = rows.select("siren", departement(F.col("code_postal")).alias("place")).distinct()
-    parts = (
-        sites.select("siren", F.lit(1).alias("establishments"), F.col("active").cast("int"))
-        .unionByName(
-            places.select("siren", F.col("place").isNotNull().cast("int").alias("departements")),
-            allowMissingColumns=True,
-        )
-        .unionByName(
-            linked.groupBy("siren").agg(
-                F.count_distinct("siret").alias("linked"),
-                F.count_distinct("id_rna").alias("associations"),
-            ),
-            allowMissingColumns=True,
-        )
+    rows = require_columns(establishments, ["siren"])
+    sites = rows.groupBy("siren", "siret").agg(
+        F.lit(1).alias("establishments"),
+        F.max((F.col("status") == ACTIVE).cast("int")).alias("active"),
+    )
+    places = rows.groupBy("siren", departement(F.col("code_postal")).alias("place")).agg(
+        F.max(F.col("code_postal").isNotNull().cast("int")).alias("departements")
     )
+    parts = stacked([sites.drop("siret"), places.drop("place"), _unit_links(rows, links)])
     return parts.groupBy("siren").agg(
         *(F.zeroifnull(F.sum(name)).alias(name) for name in parts.columns[1:])
     )

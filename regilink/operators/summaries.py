@@ -1,6 +1,7 @@
-"""Reports with a fixed list of rows, computed in one pass."""
+"""Assembling the rows of a report."""
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def summary_rows(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
     """One row per struct of aggregates over all the rows, even if there are none."""
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+
+
+def stacked(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts under all of their columns, null where a part lacks one."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

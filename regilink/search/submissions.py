@@ -1,7 +1,5 @@
 """Raw submissions of the search form, from the two input boxes and a button to an answer."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from regilink.functions.formats import SIRET, fits
 from regilink.functions.labels import association_flag, kind_label
 from regilink.functions.text import WHITE_SPACE, null_if_empty
 from regilink.operators.lookup import OK, find_records, lookup_stats
+from regilink.operators.summaries import stacked
 from regilink.search.answers import search_results
 from regilink.search.index import SearchIndex
 from regilink.sources.scratch import materialize
@@ -74,8 +73,7 @@ def answer_form_requests(
             "request_id", "outcome", "total_entites", "repartition.associations"
         ),
     }
-    labelled = (
+    return stacked(
         rows.select("request_id", F.lit(route).alias("route"), *rows.columns[1:])
         for route, rows in answers.items()
     )
-    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
