@@ -8,19 +8,24 @@ from regilink.sources.scratch import materialize
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that draws the smallest ticket."""
+    """For each node, a nearby one with a small random ticket that it is merged into.
 
-    def ticket(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+    A node goes to its neighbour with the smallest ticket, and on from there if that leads to a
+    smaller one. The second step makes a star or a complete block collapse in a single pass.
+    """
 
-    return (
-        edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.least(ticket("a"), ticket("b")).alias("ticket"),
-        )
+    def ticket(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("draw"), F.col(node).alias("node"))
+
+    steps = (
+        edges.toDF("node", "first")
+        .unionByName(edges.toDF("first", "node"))
         .groupBy("node")
-        .agg(F.min("ticket")["node"].alias("component"))
+        .agg(F.min(ticket("first"))["node"].alias("first"))
     )
+    steps = materialize(steps, "steps")
+    leader = F.least(ticket("first"), ticket("second"))["node"].alias("component")
+    return steps.join(steps.toDF("first", "second"), "first").select("node", leader)
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
