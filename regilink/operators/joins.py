@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A tile takes about this many rows from each side.
+# A tile takes about this many rows from each side. A key with only a few tiles' work stays whole.
 TILE_ROWS = 2_000
+_TILES_LEFT_WHOLE = 3
 _SAMPLED_PER_TILE = 50
 
 # The size bound of the broadcast list of keys to split. The busiest keys are listed, so any other
@@ -74,7 +75,7 @@ def busy_keys(
         .unionByName(sampled(right, "right"))
         .groupBy(*on)
         .agg(strips("left"), strips("right"))
-        .where(tiles > 1)
+        .where(tiles > _TILES_LEFT_WHOLE)
         .orderBy(tiles.desc())
         .limit(MAX_SPLIT_KEYS)
         .toArrow()

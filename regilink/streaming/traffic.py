@@ -99,6 +99,9 @@ def _touched_spans(spans: DataFrame, gap_micros: int) -> DataFrame:
 def _recounted(spans: DataFrame, sightings: DataFrame, gap_micros: int) -> DataFrame:
     """One row per session of numbered spans, with the distinct sirets sighted in its slots."""
     slots = F.sequence(_slot("session_start", gap_micros), _slot("session_end", gap_micros))
+
+    # With the earliest slot as a constant, the scan skips the files of older sightings.
+    earliest = spans.agg(F.min(_slot("session_start", gap_micros))).first()[0]
     return (
         spans.groupBy("visitor_id", "session")
         .agg(
@@ -107,7 +110,7 @@ def _recounted(spans: DataFrame, sightings: DataFrame, gap_micros: int) -> DataF
             F.sum("requests").alias("requests"),
         )
         .withColumn("slot", F.explode(slots))
-        .join(sightings, ["visitor_id", "slot"])
+        .join(sightings.where(F.col("slot") >= earliest), ["visitor_id", "slot"])
         .groupBy(*SESSION_KEY, "session_end", "requests")
         .agg(F.count_distinct("siret").alias("sirets"))
     )
