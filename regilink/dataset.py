@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.linkage.keys import both_registries, match_keys, sides, stored_keys
-from regilink.linkage.links import LINK, first_links, scored_links
+from regilink.linkage.links import LINK, first_links, scored_links, spanning_links
 from regilink.operators import gold, normalize
 from regilink.operators.changes import last_updates
 from regilink.operators.normalize import BAN, RNA, SIRENE
@@ -79,6 +79,11 @@ class Dataset:
         """One link for each linked siret, stored. Enough for the gold tables, and cheaper."""
         return materialize(first_links(*sides(self.keys)), "links")
 
+    @cached_property
+    def spanning_links(self) -> DataFrame:
+        """Some links that reach every linked record and connect the same ones, stored."""
+        return materialize(spanning_links(self.keys), "links")
+
     @cached_property
     def records(self) -> DataFrame:
         """The golden record without coordinates."""

@@ -19,6 +19,7 @@ from regilink.linkage.keys import (
 from regilink.linkage.names import LEFT_NAME, RIGHT_NAME, similar_names, smallest_partner
 from regilink.operators.joins import busy_keys, skew_safe_join, tiled_join
 from regilink.operators.normalize import RNA, SIRENE
+from regilink.operators.summaries import stacked
 from regilink.sources.scratch import materialize
 from regilink.threads import side_by_side
 
@@ -91,6 +92,40 @@ def first_links(
     return _as_links(smallest_partner(exact.unionByName(fuzzy.drop(*LEFT_NAME)), ["left_id"]))
 
 
+def spanning_links(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
+    """Enough links, each flagged ``exact`` or not, to connect all that the whole table connects.
+
+    Every record that a rule links appears under that rule. Where two names link all of one group of
+    records to all of another, only the links of each group's smallest id are listed, so the result
+    grows with the records and the pairs of names, not with the pairs of records.
+    """
+    establishments, associations = sides(keys)
+    left, right = fuzzy_side(establishments, "left", rules), fuzzy_side(
+        associations, "right", rules
+    )
+    ids = ["left_id", "right_id"]
+    smallest_left = F.min("left_id").alias("left_id")
+    delegates = left.groupBy(*LEFT_NAME).agg(smallest_left), smallest_partner(right, RIGHT_NAME)
+    similar = materialize(similar_names(*delegates, rules.threshold, keep=ids), "similar-names")
+    by_rule = {
+        True: [
+            first_exact_partners(establishments, associations, rules),
+            first_exact_partners(associations, establishments, rules).toDF("right_id", "left_id"),
+        ],
+        False: [
+            similar,
+            skew_safe_join(left, smallest_partner(similar, LEFT_NAME), LEFT_NAME),
+            skew_safe_join(right, similar.groupBy(*RIGHT_NAME).agg(smallest_left), RIGHT_NAME),
+        ],
+    }
+    flagged = (
+        pairs.select(*ids, F.lit(exact).alias("exact"))
+        for exact in by_rule
+        for pairs in by_rule[exact]
+    )
+    return _as_links(stacked(flagged))
+
+
 def union_links(exact: DataFrame, fuzzy: DataFrame) -> DataFrame:
     """One row per pair of ids that either rule found, with the evidence.
 

@@ -44,14 +44,15 @@ def similar_names(
 ) -> DataFrame:
     """Every ``left_name`` and different ``right_name`` of a postal code that reach a ``score``.
 
-    ``keep`` names further columns of ``right`` to carry along.
+    ``keep`` names further columns, of either side, to carry along.
     """
-    return _scored(
-        left.select(*LEFT_NAME).distinct(),
-        right.select(*RIGHT_NAME, *keep).distinct(),
-        similarity_ceiling() >= threshold,
-        tile_rows,
-    ).where((F.col("score") >= threshold) & (F.col("left_name") != F.col("right_name")))
+
+    def distinct(rows: DataFrame, name: list[str]) -> DataFrame:
+        return rows.select(*name, *(column for column in keep if column in rows.columns)).distinct()
+
+    names = distinct(left, LEFT_NAME), distinct(right, RIGHT_NAME)
+    pairs = _scored(*names, similarity_ceiling() >= threshold, tile_rows)
+    return pairs.where((F.col("score") >= threshold) & (F.col("left_name") != F.col("right_name")))
 
 
 def smallest_partner(pairs: DataFrame, group: Sequence[str]) -> DataFrame:

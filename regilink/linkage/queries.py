@@ -66,7 +66,7 @@ def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
 def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group both registries into organisations by following links and shared legal units."""
     data = Dataset(spark, folder)
-    return resolution.entity_clusters(data.establishments, data.associations, data.links)
+    return resolution.entity_clusters(data.establishments, data.associations, data.spanning_links)
 
 
 def unlinked_associations(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def link_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Report per département how much of each registry can be matched and how much is linked."""
     data = Dataset(spark, folder)
     return reports.link_coverage(
-        data.establishments, data.associations, data.keys, data.scored_links
+        data.establishments, data.associations, data.keys, data.spanning_links
     )
 
 

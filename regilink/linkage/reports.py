@@ -72,10 +72,13 @@ def link_coverage(
     establishments: DataFrame,
     associations: DataFrame,
     keys: DataFrame,
-    scored: DataFrame,
+    links: DataFrame,
     rules: MatchRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Per registry and département: how many ids there are, can be matched, and were linked how."""
+    """Per registry and département: how many ids there are, can be matched, and were linked how.
+
+    ``links`` carries the flag ``exact``. The spanning links give the same result as all of them.
+    """
 
     def places(silver: DataFrame, source: str, id_column: str) -> DataFrame:
         return silver.select(
@@ -88,7 +91,7 @@ def link_coverage(
     progress = (
         min_name_length(keys, min(rules.exact_min_length, rules.fuzzy_min_length))
         .select(*RECORD)
-        .unionByName(scored.select(link_ends(), "exact"), allowMissingColumns=True)
+        .unionByName(links.select(link_ends(), "exact"), allowMissingColumns=True)
         .groupBy(*RECORD)
         .agg(F.bool_or("exact").alias("exact"), F.lit(True).alias("matchable"))
     )
