@@ -5,7 +5,9 @@ blocks of it independently, and a prefix scan over one summary per block joins t
 cross block borders, however many blocks they span.
 """
 
+import string
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,7 @@ def _separators(files: DataFrame, separator: int, dtype: np.dtype, block_tokens:
             if size % dtype.itemsize:
                 raise ValueError(f"{file} does not hold a whole number of {dtype} ids.")
             start = block * block_tokens
-            filesystem, path = FileSystem.from_uri(file)
+            filesystem, path = FileSystem.from_uri(quote(file, safe=string.punctuation))
             with filesystem.open_input_file(path) as source:
                 wanted = min(block_tokens * dtype.itemsize, size - start * dtype.itemsize)
                 ids = np.frombuffer(source.read_at(wanted, start * dtype.itemsize), dtype)

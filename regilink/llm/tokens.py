@@ -63,6 +63,10 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._tokenizer: Tokenizer | None = None
 
+    def __getstate__(self) -> dict:
+        # A pickled tokenizer forgets how it was told to treat special tokens.
+        return self.__dict__ | {"_tokenizer": None}
+
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         if self._tokenizer is None:
             # A task has one core.

@@ -51,11 +51,11 @@ _TOKEN = re.compile(r"\w+(?:['’]t\b)?|[.!?;,\n\"“”„«»]")
 _NEGATIVE_SUFFIXES = ("n't", "n’t")
 _PLAIN = (int(Symbol.OTHER), 1.0)
 
-# A learnt term is a whole word followed by a space, or the first characters of words.
-_STEM_LENGTHS = range(5, 11)
+# A learnt term is a whole word followed by a space, or a stem: the first characters of longer words.
+_STEM_LENGTHS = range(4, 11)
 
-# The least share of a learnt term's uses that are in toxic documents.
-_MIN_PRECISION = 0.85
+# The least share of a learnt term's uses that are in toxic documents. Its square is the term's weight.
+_MIN_PRECISION = 0.6
 
 _MATCHES = "struct<n_tokens: long, clauses: array<struct<kind: string, weight: double, text: string>>>"
 _CLAUSE = pa.struct({"kind": pa.string(), "weight": pa.float64(), "text": pa.string()})
@@ -90,7 +90,8 @@ def _matches(terms: dict[str, float]) -> Column:
     def classify(token: str) -> tuple[int, float]:
         symbol, weight = entry = listed.get(token, _PLAIN)
         if token[: _STEM_LENGTHS[0]] in beginnings and symbol in (Symbol.OTHER, Symbol.INSULT):
-            learnt = max(terms.get(term, 0) for term in (f"{token} ", *(token[:n] for n in _STEM_LENGTHS)))
+            stems = (token[:n] for n in _STEM_LENGTHS if n < len(token))
+            learnt = max(terms.get(term, 0) for term in (f"{token} ", *stems))
             if learnt > (weight if symbol else 0):
                 return int(Symbol.INSULT), learnt
         return (int(Symbol.NEGATION), 1.0) if token.endswith(_NEGATIVE_SUFFIXES) else entry
@@ -142,7 +143,7 @@ def _learn_terms(labelled: DataFrame) -> dict[str, float]:
     if not all_toxic or all_toxic >= _MIN_PRECISION * all_uses:
         return {}
 
-    stems = (F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in _STEM_LENGTHS)
+    stems = (F.when(F.length("word") > n, F.substring("word", 1, n)) for n in _STEM_LENGTHS)
     forms = F.array_compact(F.array(F.concat("word", F.lit(" ")), *stems))
     chance, precision = all_toxic / all_uses, F.col("toxic") / F.col("uses")
     surprise = F.col("toxic") * F.log(precision / chance) + F.zeroifnull(
@@ -151,9 +152,11 @@ def _learn_terms(labelled: DataFrame) -> dict[str, float]:
     terms = (
         words.select(F.explode(forms).alias("term"), "uses", "toxic")
         .groupBy("term")
-        .agg(*sums)
+        .agg(*sums, F.max("toxic").alias("by_one_word"))
         .where((precision >= _MIN_PRECISION) & (surprise >= log(vocabulary)))
-        .select("term", F.col("toxic") / (F.col("uses") + 2))
+        # A stem must stand for several words, or "pathetic" would make an insult of "paths".
+        .where(F.col("term").endswith(" ") | (2 * F.col("by_one_word") <= F.col("toxic")))
+        .select("term", (F.col("toxic") / (F.col("uses") + 1)) ** 2)
     )
     return dict(terms.collect())
 
