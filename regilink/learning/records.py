@@ -1,7 +1,7 @@
 """Classifiers of single records: which establishments look like associations, and their themes."""
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +10,13 @@ from regilink.learning.models import fit_and_reload, is_held_out, learn_probabil
 from regilink.operators.normalize import normalize_establishments, require_columns
 from regilink.sources.scratch import materialize
 
-# The models' size does not grow with the data: words are hashed or limited to this many.
+# The models' size does not grow with the data: all words are hashed to this many features.
 MAX_FEATURES = 2**16
 
+# Most hashed features never occur in a theme. So themes are told by the words of all other themes
+# (Rennie et al., 2003), and an unseen feature gets only this part of a count.
+_SMOOTHING = 0.4
+
 # The last digit of the siren, so that a legal unit is held out as a whole.
 _LEGAL_UNIT_DIGIT = 9
 
@@ -75,14 +79,8 @@ def association_themes(rna: DataFrame, model_path: str) -> DataFrame:
 
     stages = [
         StringIndexer(inputCol="label", outputCol="theme", stringOrderType="alphabetAsc"),
-        CountVectorizer(
-            inputCol="terms",
-            outputCol="features",
-            vocabSize=MAX_FEATURES,
-            minDF=min(size, 3),
-            binary=True,
-        ),
-        NaiveBayes(labelCol="theme"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=MAX_FEATURES, binary=True),
+        NaiveBayes(labelCol="theme", modelType="complement", smoothing=_SMOOTHING),
     ]
     model = fit_and_reload(stages, training, model_path)
     names = IndexToString(
