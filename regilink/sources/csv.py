@@ -1,70 +1,47 @@
 """Reading the registries' CSV files strictly, with every column as text."""
 
-from collections.abc import Sequence
+import csv
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regilink.sources import records
-from regilink.sources.filesystem import first_line, list_files, literal_pattern
+from regilink.sources.filesystem import list_files
 
-# The largest file that is left to a single task.
-WHOLE_FILE_BYTES = 512 * 1024 * 1024
 
-
-def csv_scan(
-    spark: SparkSession, pattern: str, separator: str, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
+def csv_scan(spark: SparkSession, pattern: str, separator: str) -> DataFrame:
     """All records of the UTF-8 CSV files that match a path or glob pattern, repeats included.
 
-    Values may be double-quoted and then hold separators, doubled quotes and line breaks. An empty
-    field is null. Differing headers or a record with the wrong number of fields fail the read.
+    Values may be double-quoted and then hold separators, doubled quotes and line breaks; in other
+    values a quote is an ordinary character. An empty field is null. Headers that differ, if only in
+    case, a record with the wrong number of fields or an unclosed quote fail the read.
 
     Raises:
         FileNotFoundError: if no file matches.
     """
-    files = list_files(spark, pattern)
-    if not files:
+    paths = [file.path for file in list_files(spark, pattern)]
+    if not paths:
         raise FileNotFoundError(f"No file matches {pattern}")
-    paths = [file.path for file in files]
-
-    # Spark's reader gives each file one task, and in a Windows file it rewrites quoted line breaks.
-    is_large = max(file.size for file in files) > whole_file_bytes
-    if is_large or first_line(spark, paths[0]).endswith(b"\r"):
-        return _scan_in_chunks(spark, paths, separator)
-    return spark.read.csv(
-        [literal_pattern(path) for path in paths],
-        sep=separator,
-        header=True,
-        quote='"',
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        multiLine=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
-
-
-def _scan_in_chunks(spark: SparkSession, paths: Sequence[str], separator: str) -> DataFrame:
     lines = records.read_lines(spark, paths)
     outline = records.chunk_outline(lines, separator)
-    layouts = outline.where("has_header").select("header", "is_balanced").distinct().take(2)
-    if len(layouts) != 1 or not layouts[0].is_balanced:
-        raise ValueError(f"Differing headers or an unclosed quote among {paths[0]} and its shards")
-    names = layouts[0].header
-    complaint = F.raise_error(F.concat(F.lit("Wrong number of fields in "), "file_path"))
+    names = _common_header(outline, separator, pattern)
+    complaint = F.raise_error(F.format_string("Malformed record (%s) in %s", "reason", "file_path"))
     return (
-        records.records(lines, outline)
-        .withColumn("fields", records.fields(F.col("record"), separator))
-        .select(
-            F.when(F.size("fields") == len(names), F.col("fields"))
-            .otherwise(complaint)
-            .alias("fields")
-        )
-        .select(*records.values(F.col("fields"), names))
+        records.records(lines, outline, separator, len(names))
+        .where(F.when(F.col("reason").isNull(), True).otherwise(complaint))
+        .select(*records.values(names))
     )
 
 
+def _common_header(outline: DataFrame, separator: str, pattern: str) -> list[str]:
+    spellings = outline.select("header").dropna().distinct().toLocalIterator()
+    headers = (next(csv.reader([row.header], delimiter=separator)) for row in spellings)
+    names = next(headers, None)
+    if names is None or any(other != names for other in headers):
+        raise ValueError(f"The files of {pattern} have no common header")
+    return names
+
+
 def sample_source(rows: DataFrame, max_rows: int | None) -> DataFrame:
     """Any ``max_rows`` rows, for quick runs during development; all rows if that is None."""
     return rows if max_rows is None else rows.limit(max_rows)

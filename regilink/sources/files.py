@@ -1,9 +1,11 @@
 """Parquet and JSON-lines folders. Writers never replace anything: see ``tables`` for that."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from regilink.sources.filesystem import literal_pattern
+from regilink.sources.filesystem import list_names, literal_pattern
 
 # The file that Spark adds to a folder once every task of the write has been committed.
 COMMIT_MARKER = "_SUCCESS"
@@ -13,15 +15,29 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
+def keep_splits_steady(spark: SparkSession) -> None:
+    """Make every scan of the same files in this session split them alike.
+
+    Left to itself Spark sizes small splits by the executors of the moment, and one may be lost.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+
+
 def parquet_scan(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet files or folders. Giving the schema saves the job that would look it up."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(*map(literal_pattern, paths))
 
 
-def parquet_sink(rows: DataFrame, path: str) -> DataFrame:
+def parquet_sink(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows to a new folder as ZSTD Parquet and return them as stored."""
-    _writer(rows).parquet(path, compression="zstd")
+    _writer(rows).parquet(path, compression="zstd", partitionBy=list(partition_by))
+    if partition_by and not any("=" in name for name in list_names(rows.sparkSession, path)):
+        # Without rows a partitioned write leaves no file that could tell a reader the columns.
+        rows = rows.drop(*partition_by).limit(0)
+        _writer(rows).parquet(path, mode="append", compression="zstd")
     return parquet_scan(rows.sparkSession, path, schema=rows.schema)
 
 

@@ -42,8 +42,35 @@ def list_files(spark: SparkSession, pattern: str) -> list[FileEntry]:
     )
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 65_536) -> bytes:
-    """A file's bytes up to its first line feed."""
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, fetched in one piece and sorted; none if it does not exist."""
+    filesystem, location = resolve(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(location))
+    if not len(paths):
+        return []
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+    return sorted(f",{listing}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is none."""
     filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
     with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readNBytes(max_bytes)).partition(b"\n")[0]
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file."""
+    filesystem, location = resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(bytearray(text.encode()))

@@ -1,8 +1,9 @@
 """CSV records put together from lines, so that even one huge file is read by many tasks.
 
-Spark's CSV reader can split a file only if no value holds a line break. But a line starts a
-record exactly if the number of quotes before it is even. So one pass counts the quotes of each
-chunk of a file, and then every chunk knows where its records start.
+Spark's CSV reader can split a file only if no value holds a line break. So a first pass notes the
+few lines with an odd number of quotes: such a line closes the open value, if there is one, and else
+opens one, unless its quote is a stray inside an unquoted field. A second pass joins the lines in
+between, and Spark parses the fields. The result depends neither on a file's size nor on its splits.
 
 Lines have the columns ``file_path``, ``chunk``, ``line_no`` and ``line_text``. Chunks are runs of
 bounded size; they order a file, and ``line_no`` orders a chunk.
@@ -10,10 +11,11 @@ bounded size; they order a file, and ``line_no`` orders a chunk.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regilink.functions.text import null_if_empty, occurrences
+from regilink.sources.files import keep_splits_steady
 from regilink.sources.filesystem import literal_pattern
 from regilink.sources.scratch import materialize
 
@@ -23,18 +25,24 @@ TEXT_SCHEMA = "value string"
 
 LINES_PER_CHUNK = 200_000
 
-# A quote that stays open through a whole chunk of this many lines counts as never closed. That
-# keeps two stray quotes from gathering most of a file into one record.
-MAX_VALUE_LINES = 10_000
+# What can be wrong with a record.
+TOO_FEW_FIELDS, TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_few_fields", "too_many_fields", "unclosed_quote"
 
 _CHUNK = ["file_path", "chunk"]
+_LINE = [*_CHUNK, "line_no"]
+_HEADER = -1
+
+
+def text_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of lines that splits files alike in both passes."""
+    keep_splits_steady(spark)
+    return spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS)
 
 
 def text_lines(text: DataFrame) -> DataFrame:
-    """The rows of a text source, batch or streaming, with their file and their chunk of it."""
-    encoded = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+    """The rows of a text source, batch or streaming, with their file's URI and their chunk of it."""
     return text.select(
-        F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("chunk"),
         F.col("value").alias("line_text"),
     )
@@ -47,8 +55,7 @@ def in_read_order(lines: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The lines of text files."""
-    reader = spark.read.schema(TEXT_SCHEMA).options(**TEXT_OPTIONS)
-    return in_read_order(text_lines(reader.text([literal_pattern(path) for path in paths])))
+    return in_read_order(text_lines(text_reader(spark).text(list(map(literal_pattern, paths)))))
 
 
 def in_chunks(numbered_lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
@@ -56,88 +63,124 @@ def in_chunks(numbered_lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK)
     return numbered_lines.withColumn("chunk", F.floor(F.col("line_no") / lines_per_chunk))
 
 
-def _flips() -> Column:
-    return occurrences(F.col("line_text"), '"') % 2
+def _without_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def _is_filled() -> Column:
-    return ~F.col("line_text").isin("", "\r")
+def _outside_quotes(text: Column, separator: str) -> Column:
+    """A text with its well-formed quoted values taken out."""
+    other = rf"[^\x{{{ord(separator):x}}}]"
+    return F.regexp_replace(_without_return(text), rf'(?<!{other})"(?:[^"]++|"")*+"(?!{other})', "")
 
 
-def fields(record: Column, separator: str) -> Column:
-    """The fields of a record, without their outer quotes. A final carriage return is dropped."""
-    end = rf"\x{{{ord(separator):x}}}"
-    quoted, bare = rf'(?<=")(?:[^"]++|"")*+(?="{end})', rf'(?<!")[^{end}]*+'
-    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-    pattern = F.lit(f'"?({quoted}|{bare})"?{end}')
-    return F.regexp_extract_all(F.concat(text, F.lit(separator)), pattern, 1)
+def fields(record: Column, separator: str, width: int) -> Column:
+    """A record's fields ``c0``, ``c1``, ..., and its text as ``misfit`` unless there are ``width``."""
+    schema = ", ".join(f"{name} string" for name in [*(f"c{at}" for at in range(width)), "misfit"])
+    options = {
+        "sep": separator,
+        "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
+        "columnNameOfCorruptRecord": "misfit",
+    }
+    return F.from_csv(_without_return(record), schema, options)
 
 
-def values(record_fields: Column, names: Sequence[str]) -> list[Column]:
-    """A record's fields as named columns, with doubled quotes undone. An empty field is null."""
-    return [
-        F.replace(null_if_empty(F.get(record_fields, at)), F.lit('""'), F.lit('"')).alias(name)
-        for at, name in enumerate(names)
-    ]
+def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
+    """The first pass, stored: per chunk its ``lines``, its odd lines, and its file's ``header``."""
+    text = F.col("line_text")
+    opens = F.concat(F.lit(separator), _outside_quotes(text, separator)).contains(f'{separator}"')
+    odd_line = F.when(occurrences(text, '"') % 2 == 1, F.struct("line_no", opens.alias("opens")))
+    filled = F.when(~text.isin("", "\r"), F.col("line_no"))
+    chunks = lines.groupBy(*_CHUNK).agg(
+        F.count("*").alias("lines"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+        F.min(filled).alias("header_line"),
+        F.min_by(text, filled).alias("header"),
+        F.sort_array(F.collect_list(odd_line)).alias("odd"),
+    )
 
+    # After a line that cannot open a value none is open; each odd line after that changes the state.
+    file = Window.partitionBy("file_path")
+    in_order, count = file.orderBy("chunk"), F.array_size("odd")
+    from_end = F.array_position(F.reverse("odd.opens"), False)
+    changes = F.when(from_end > 0, from_end - 1).otherwise(count)
+    so_far = F.sum(changes).over(in_order)
+    since_sure = so_far - F.zeroifnull(F.max(F.when(from_end > 0, so_far - changes)).over(in_order))
+    top = F.when(F.col("header").isNotNull(), F.struct("chunk", "header"))
+    outline = chunks.withColumns({"ends_open": since_sure % 2 == 1, "top": F.min(top).over(file)})
+    outline = outline.select(
+        *_CHUNK,
+        "lines",
+        "first_line",
+        "last_line",
+        "odd",
+        F.lag("ends_open", default=False).over(in_order).alias("starts_open"),
+        (F.sum(count).over(in_order) - count).alias("odd_before"),
+        F.sum(count).over(file).alias("odd_in_file"),
+        F.when(F.col("top.chunk") == F.col("chunk"), F.col("header_line")).alias("header_line"),
+        F.regexp_replace("top.header", r"\A\x{FEFF}", "").alias("header"),
+    )
+    return materialize(outline, "chunks")
 
-def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
-    """Per chunk: its lines and flips, the ``flips_before`` it, and its file's header and balance.
 
-    A flip is a line with an odd number of quotes, which opens or closes a value.
+def _marked_lines(outline: DataFrame) -> DataFrame:
+    """The lines that are no records of their own, with the number of the odd line ``opened_by``.
+
+    A value that is never closed takes only its first line, so the lines after it stay records.
     """
-    file = Window.partitionBy("file_path")
-    first = F.min(F.when(_is_filled(), F.struct("chunk", "line_no", "line_text")))
-    header = F.regexp_replace(F.min("first").over(file)["line_text"], r"\A\x{FEFF}", "")
-    chunks = (
-        lines.groupBy(*_CHUNK)
-        .agg(F.count("*").alias("lines"), F.sum(_flips()).alias("flips"), first.alias("first"))
-        .select(
-            *_CHUNK,
-            "lines",
-            "flips",
-            (F.sum("flips").over(file.orderBy("chunk")) - F.col("flips")).alias("flips_before"),
-            fields(header, separator).alias("header"),
-            F.min("first").over(file)["chunk"].eqNullSafe(F.col("chunk")).alias("has_header"),
-        )
+    carried = F.struct(F.col("first_line").alias("line_no"), F.col("starts_open").alias("opens"))
+    in_order = Window.partitionBy(*_CHUNK).orderBy("place")
+    last_sure = F.coalesce(F.max(F.when(~F.col("line.opens"), F.col("place"))).over(in_order), F.lit(-1))
+    opened_by = F.col("odd_before") + F.col("place")
+    end = F.when(opened_by == F.col("odd_in_file"), F.col("line.line_no")).otherwise(
+        F.coalesce(F.lead("line.line_no").over(in_order), "last_line")
+    )
+    spans = (
+        outline.select("*", F.posexplode(F.array_prepend("odd", carried)).alias("place", "line"))
+        .withColumns({"is_open": (F.col("place") - last_sure) % 2 == 1, "end": end})
+        .where("is_open AND (place > 0 OR odd_before < odd_in_file)")
+        .select(*_CHUNK, F.explode(F.sequence("line.line_no", "end")), opened_by)
     )
-    is_inside_value = (F.col("flips_before") % 2 == 1) & (F.col("flips") == 0)
-    longest_run = F.max(F.when(is_inside_value, F.col("lines")).otherwise(0)).over(file)
-    is_balanced = (F.sum("flips").over(file) % 2 == 0) & (longest_run < MAX_VALUE_LINES)
-    return materialize(chunks.withColumn("is_balanced", is_balanced), "chunks")
+    headers = outline.where("header_line IS NOT NULL").select(*_CHUNK, "header_line", F.lit(_HEADER))
+    return materialize(spans.union(headers).toDF(*_LINE, "opened_by"), "marks")
 
 
-def records(lines: DataFrame, outline: DataFrame) -> DataFrame:
-    """``file_path`` and ``record`` for the chunks in an outline, less headers and empty lines.
+def records(lines: DataFrame, outline: DataFrame, separator: str, width: int) -> DataFrame:
+    """The second pass: ``file_path``, ``fields`` and any ``reason`` to reject, for each record.
 
-    A chunk in which every line is a record is passed through without a shuffle.
+    A rejected one has its text as ``record``. Headers and empty lines are left out. Lines are joined
+    into a good record only by well-formed quoted values, so none vanishes into a broken one. Only
+    the lines of records with line breaks are gathered by a shuffle.
     """
-    starts_record = F.col("flips_before") % 2 == 0
-    is_whole = starts_record & (F.col("flips") == 0)
-    is_simple = is_whole & ~F.col("has_header")
-    lines = lines.join(outline, _CHUNK)
-
-    in_order = Window.partitionBy(*_CHUNK).orderBy("line_no")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flips_before = F.col("flips_before") + F.sum("flips").over(so_far) - F.col("flips")
-    is_header = F.col("has_header") & _is_filled() & (F.count_if(_is_filled()).over(so_far) == 1)
-    placed = (
-        lines.where(~is_simple)
-        .withColumn("flips", _flips())
-        .withColumns({"flips_before": flips_before, "is_header": is_header})
-        .where(~F.col("is_header"))
-        .drop("is_header")
+
+    def parsed(rows: DataFrame, record: Column, *keep: Column | str) -> DataFrame:
+        bare = _outside_quotes(record, separator)
+        broken = F.col("opened_by").isNotNull() & (bare.contains("\n") | ~record.contains("\n"))
+        reason = (
+            F.when(broken, UNCLOSED_QUOTE)
+            .when(F.col("fields.misfit").isNull(), None)
+            .when(occurrences(bare, separator) + 1 < width, TOO_FEW_FIELDS)
+            .otherwise(TOO_MANY_FIELDS)
+        )
+        rejected = F.when(F.col("reason").isNotNull(), record).alias("record")
+        judged = rows.withColumn("fields", fields(record, separator, width)).withColumn("reason", reason)
+        return judged.select("file_path", "fields", "reason", rejected, *keep)
+
+    is_whole, text = F.col("opened_by").isNull(), F.col("line_text")
+    marked = lines.join(_marked_lines(outline), _LINE, "left").where(
+        F.when(is_whole, ~text.isin("", "\r")).otherwise(F.col("opened_by") != _HEADER)
     )
-    pieces = F.sort_array(F.collect_list(F.struct("chunk", "line_no", "line_text")))
+    piece = F.when(~is_whole, F.struct("chunk", "line_no", "line_text")).alias("piece")
+    stored = materialize(parsed(marked, F.when(is_whole, text), "opened_by", piece), "records")
     joined = (
-        placed.where(~is_whole)
-        .groupBy("file_path", F.floor(F.col("flips_before") / 2))
-        .agg(F.array_join(pieces["line_text"], "\n").alias("record"))
-    )
-    return (
-        lines.where(is_simple)
-        .unionByName(placed.where(is_whole))
-        .where(_is_filled())
-        .select("file_path", F.col("line_text").alias("record"))
-        .unionByName(joined.select("file_path", "record"))
+        stored.where(~is_whole)
+        .groupBy("file_path", "opened_by")
+        .agg(F.array_join(F.sort_array(F.collect_list("piece"))["line_text"], "\n").alias("text"))
     )
+    return stored.where(is_whole).drop("opened_by", "piece").union(parsed(joined, F.col("text")))
+
+
+def values(names: Sequence[str]) -> list[Column]:
+    """The ``fields`` of a record as named columns. An empty field, quoted or not, is null."""
+    return [null_if_empty(F.col(f"fields.c{at}")).alias(name) for at, name in enumerate(names)]

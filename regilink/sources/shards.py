@@ -5,9 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regilink.operators.joins import having_key
 from regilink.sources import records
 from regilink.sources.filesystem import absolute_path, literal_pattern
-from regilink.sources.scratch import materialize
 
 # The name, separator and header of a shard of the association registry.
 SHARD_PATTERN = "rna_waldec_*.csv"
@@ -29,12 +29,14 @@ class Delivery(NamedTuple):
 
 def _relative_lines(text: DataFrame, folder: str) -> DataFrame:
     start = len(absolute_path(text.sparkSession, folder).rstrip("/")) + 2
-    return records.text_lines(text).withColumn("file_path", F.substr("file_path", F.lit(start)))
+    encoded = F.regexp_replace("file_path", r"\A[^:/]+:(?://[^/]*)?", "")
+    path = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return records.text_lines(text).withColumn("file_path", F.substr(path, F.lit(start)))
 
 
 def shard_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all shards under a folder, with paths relative to it."""
-    text = spark.read.schema(records.TEXT_SCHEMA).options(**_OPTIONS).text(literal_pattern(folder))
+    text = records.text_reader(spark).options(**_OPTIONS).text(literal_pattern(folder))
     return records.in_read_order(_relative_lines(text, folder))
 
 
@@ -47,33 +49,34 @@ def shard_line_stream(spark: SparkSession, folder: str) -> DataFrame:
 def _status() -> Column:
     start, end = SHARD_PATTERN.split("*")
     name = F.substring_index("file_path", "/", -1)
+    header = records.fields(F.col("header"), SHARD_SEPARATOR, len(SHARD_COLUMNS))
+    expected = F.struct(*map(F.lit, SHARD_COLUMNS), F.lit(None).cast("string"))
     return (
         F.when(~(name.startswith(start) & name.endswith(end)), "ignored")
-        .when(~F.col("header").eqNullSafe(F.lit(SHARD_COLUMNS)), "bad_header")
-        .when(~F.col("is_balanced"), "unclosed_quote")
+        .when(~header.eqNullSafe(expected), "bad_header")
         .otherwise("ok")
     )
 
 
 def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each file with its status, and each record of the good files with its surplus of fields."""
-    outline = records.chunk_outline(lines, SHARD_SEPARATOR).withColumn("status", _status())
-    files = outline.groupBy("file_path", "status").agg(F.sum("lines").alias("lines"))
-    return files, (
-        records.records(lines, outline.where(F.col("status") == "ok"))
-        .withColumn("fields", records.fields(F.col("record"), SHARD_SEPARATOR))
-        .withColumn("surplus", F.size("fields") - len(SHARD_COLUMNS))
-    )
+    """Each file with its status, and each record of the good files."""
+    outline = records.chunk_outline(lines, SHARD_SEPARATOR)
+    files = outline.groupBy("file_path", _status().alias("status")).agg(F.sum("lines").alias("lines"))
+    parsed = records.records(lines, outline, SHARD_SEPARATOR, len(SHARD_COLUMNS))
+    return files, having_key(parsed, files.where(F.col("status") == "ok"), "file_path")
 
 
 def shard_report(lines: DataFrame) -> DataFrame:
-    """Per file: its ``status`` and, if that is ``ok``, its good, short and long records."""
+    """Per file: its ``status`` and, if that is ``ok``, its good, short and long records.
+
+    A record with an unclosed quote counts as short.
+    """
     files, parsed = _inspect(lines)
-    surplus = F.col("surplus")
+    reason = F.col("reason")
     kinds = {
-        "good_records": surplus == 0,
-        "short_records": surplus < 0,
-        "long_records": surplus > 0,
+        "good_records": reason.isNull(),
+        "short_records": reason != records.TOO_MANY_FIELDS,
+        "long_records": reason == records.TOO_MANY_FIELDS,
     }
     counts = parsed.groupBy("file_path").agg(
         *(F.count_if(test).alias(name) for name, test in kinds.items())
@@ -86,23 +89,11 @@ def shard_report(lines: DataFrame) -> DataFrame:
 def read_delivery(lines: DataFrame) -> Delivery:
     """Sort a delivery into good records and rejects. A rejected file has a null ``record``."""
     files, parsed = _inspect(lines)
-    surplus = F.col("surplus")
-    parsed = materialize(
-        parsed.select(
-            "file_path",
-            F.when(surplus < 0, "too_few_fields")
-            .when(surplus > 0, "too_many_fields")
-            .alias("reason"),
-            F.when(surplus != 0, F.col("record")).alias("record"),
-            *records.values(F.col("fields"), SHARD_COLUMNS),
-        ),
-        "delivery",
-    )
-    bad_files = files.where(~F.col("status").isin("ok", "ignored")).select(
+    bad_files = files.where(F.col("status") == "bad_header").select(
         "file_path", F.col("status").alias("reason")
     )
     bad_records = parsed.where(F.col("reason").isNotNull()).select("file_path", "reason", "record")
     return Delivery(
-        parsed.where(F.col("reason").isNull()).select("file_path", *SHARD_COLUMNS),
+        parsed.where(F.col("reason").isNull()).select("file_path", *records.values(SHARD_COLUMNS)),
         bad_records.unionByName(bad_files, allowMissingColumns=True),
     )

@@ -1,10 +1,11 @@
 """Tables that are replaced, appended to and merged into all at once or not at all.
 
 Overwriting a Parquet folder deletes the old rows before the new ones exist. Here every write goes
-to a new numbered subfolder, which counts only once Spark has put its commit marker there::
+to a new numbered subfolder, which counts only once it has its commit marker::
 
     golden_record/00000001-full-<tag>-<nonce>/     all rows
     golden_record/00000002-merge-<tag>-<nonce>/    the rows of the keys that changed since
+    answers/00000018-since10-<tag>-<nonce>/        the appends from number 10 on, put together
 
 A write that stops midway therefore leaves the table as it was. One job at a time may write to a
 table. Nothing is deleted here; :meth:`Table.superseded` tells a retention job what it may remove.
@@ -15,20 +16,26 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
+from math import log
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from regilink.sources.buckets import without_bucket
 from regilink.sources.files import COMMIT_MARKER, parquet_scan, parquet_sink
-from regilink.sources.filesystem import list_files, literal_pattern
+from regilink.sources.filesystem import exists, list_names
 
 # Reading applies the merges since the last full version; after this many the table is rewritten.
 MAX_PENDING_MERGES = 8
 
-_FULL, _APPEND, _MERGE = "full", "append", "merge"
-_VERSION_PATH = re.compile(rf"(.*/(\d+)-({_FULL}|{_APPEND}|{_MERGE})-(\w*)-\w+)/{COMMIT_MARKER}")
+# This many appends are put together, and in turn this many such bundles. So a table has a
+# logarithmic number of live folders, and a row is rewritten a logarithmic number of times.
+APPENDS_PER_BUNDLE = 8
+
+_FULL, _APPEND, _MERGE, _BUNDLE = "full", "append", "merge", "since"
+_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_APPEND}|{_MERGE}|{_BUNDLE}\d+)-(\w*)-\w+")
 
 
 class MissingTableError(FileNotFoundError):
@@ -36,13 +43,20 @@ class MissingTableError(FileNotFoundError):
 
 
 class Version(NamedTuple):
-    """One finished write. The tag is the writer's own note of what it was made from."""
+    """One write. The tag is the writer's own note of what it was made from."""
 
     number: int
     kind: str
     tag: str
     path: str
 
+    @property
+    def covers_from(self) -> int:
+        """The number of the oldest version whose rows this one stands for."""
+        if self.kind.startswith(_BUNDLE):
+            return int(self.kind.removeprefix(_BUNDLE))
+        return 0 if self.kind == _FULL else self.number
+
 
 @dataclass(frozen=True)
 class Table:
@@ -53,15 +67,26 @@ class Table:
     key: tuple[str, ...] = ()
     sink: Callable[[DataFrame, str], DataFrame] = parquet_sink
 
-    def versions(self) -> list[Version]:
-        """The finished writes, oldest first."""
-        markers = list_files(self.spark, f"{literal_pattern(self.path)}/*/{COMMIT_MARKER}")
-        found = filter(None, (_VERSION_PATH.fullmatch(marker.path) for marker in markers))
-        return sorted(Version(int(part[2]), part[3], part[4], part[1]) for part in found)
+    def _begun(self) -> list[Version]:
+        found = filter(None, map(_VERSION_NAME.fullmatch, list_names(self.spark, self.path)))
+        return sorted(Version(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in found)
+
+    def live(self, without: str | None = None) -> list[Version]:
+        """The finished writes that make up the current rows, oldest first.
+
+        With ``without``, those from before the last writes with that tag. Only these folders are
+        looked into, however many older ones there are.
+        """
+        live: list[Version] = []
+        for version in reversed(self._begun()):
+            is_needed = version.number < live[-1].covers_from if live else version.tag != without
+            if is_needed and exists(self.spark, f"{version.path}/{COMMIT_MARKER}"):
+                live.append(version)
+        return live[::-1]
 
     def latest(self) -> Version | None:
         """The last finished write, if any."""
-        return max(self.versions(), default=None)
+        return max(self.live(), default=None)
 
     def is_at(self, tag: str) -> bool:
         """Whether the last finished write carries this tag."""
@@ -69,29 +94,39 @@ class Table:
         return latest is not None and latest.tag == tag
 
     def superseded(self) -> list[str]:
-        """The folders of the finished versions that the current rows no longer need."""
-        versions = self.versions()
-        return [version.path for version in versions[: -len(_live(versions))]]
+        """The folders of replaced versions and of failed writes, but none that may be under way."""
+        live = self.live()
+        newest = live[-1].number if live else 0
+        return [v.path for v in self._begun() if v.number <= newest and v not in live]
 
     def read(self, without: str | None = None) -> DataFrame:
         """The current rows; with ``without``, as they were before the last writes with that tag."""
-        versions = self.versions()
-        while versions and versions[-1].tag == without:
-            versions.pop()
-        if not versions:
+        return without_bucket(self.read_with_buckets(without))
+
+    def read_with_buckets(self, without: str | None = None) -> DataFrame:
+        """The same with the bucket column, if the table has one, by which lookups skip files."""
+        live = self.live(without)
+        if not live:
             raise MissingTableError(f"No finished table at {self.path}")
-        return self._rows(_live(versions))
+        return self._rows(live)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Replace all rows, and return the new ones as stored."""
+        return without_bucket(self.replace_with_buckets(rows, tag))
+
+    def replace_with_buckets(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """The same, returning the rows as :meth:`read_with_buckets` would."""
         return self._write(rows, _FULL, tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
         """Add rows to a table without a key. Repeating the last write's tag does nothing."""
         if self.key:
             raise ValueError(f"{self.path} has a key: merge into it instead of appending")
-        if not (tag and self.is_at(tag)):
-            self._write(rows, _APPEND, tag)
+        if tag and self.is_at(tag):
+            return
+        while ripe := _ripe_for_bundling(self.live()):
+            self._write(self._rows(ripe), f"{_BUNDLE}{ripe[0].covers_from}", ripe[-1].tag)
+        self._write(rows, _APPEND, tag)
 
     def merge(self, rows: DataFrame, cleared: DataFrame | None = None, tag: str = "") -> None:
         """Put ``rows`` in the place of all stored rows with their keys, writing only the change.
@@ -101,7 +136,7 @@ class Table:
         """
         if not self.key:
             raise ValueError(f"{self.path} has no key to merge by")
-        live = _live(self.versions())
+        live = self.live()
         if not live:
             self.replace(rows, tag)
             return
@@ -124,7 +159,8 @@ class Table:
             raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
         latest = self.latest()
         number = latest.number + 1 if latest else 1
-        return self.sink(rows, f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}")
+        sink = parquet_sink if kind == _MERGE else self.sink
+        return sink(rows, f"{self.path}/{number:08d}-{kind}-{tag}-{uuid.uuid4().hex[:8]}")
 
     def _rows(self, live: list[Version]) -> DataFrame:
         stored = parquet_scan(self.spark, *(v.path for v in live if v.kind != _MERGE))
@@ -132,11 +168,12 @@ class Table:
         if not merges:
             return stored
         # The merges are small, so they are netted first and the table is joined only once.
-        schema = StructType([*stored.schema, StructField("_cleared", BooleanType())])
+        schema = StructType([*without_bucket(stored).schema, StructField("_cleared", BooleanType())])
         changes = [parquet_scan(self.spark, path, schema=schema) for path in merges]
         net = reduce(lambda old, new: self._without_keys(old, new).unionByName(new), changes)
         untouched = self._without_keys(stored, parquet_scan(self.spark, *merges, schema=schema))
-        return untouched.unionByName(net.where(~F.col("_cleared")).drop("_cleared"))
+        merged = net.where(~F.col("_cleared")).drop("_cleared")
+        return untouched.unionByName(merged, allowMissingColumns=True)
 
     def _without_keys(self, rows: DataFrame, change: DataFrame) -> DataFrame:
         keys = change.select(*(F.col(name).alias(f"_changed_{name}") for name in self.key))
@@ -144,7 +181,8 @@ class Table:
         return rows.join(keys, same_key, "left_anti")
 
 
-def _live(versions: list[Version]) -> list[Version]:
-    """The last full version and all that follow it."""
-    start = max((at for at, version in enumerate(versions) if version.kind == _FULL), default=0)
-    return versions[start:]
+def _ripe_for_bundling(live: list[Version]) -> list[Version]:
+    """The last versions, if they are a whole bundle's worth and stand for about as many each."""
+    last = [version for version in live[-APPENDS_PER_BUNDLE:] if version.kind != _FULL]
+    tiers = {int(log(v.number - v.covers_from + 1, APPENDS_PER_BUNDLE)) for v in last}
+    return last if len(last) == APPENDS_PER_BUNDLE and len(tiers) == 1 else []
