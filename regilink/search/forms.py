@@ -17,6 +17,8 @@ All forms reduce to the same few columns. A field is spelt out as ``^ club de te
 the operands combine.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,31 +61,61 @@ def spelt_out(tokens: Column) -> Column:
     return F.concat_ws(" ", F.lit("^"), tokens, F.lit(""))
 
 
-def _collapse_groups(text: Column, *rewrites: tuple[str, str]) -> Column:
-    """Rewrite innermost parentheses until none are left, the text itself being the outermost."""
+Combine = Callable[[Column, Column], Column]
 
-    def rewrite(text: Column, _: Column) -> Column:
-        for pattern, replacement in rewrites:
-            text = F.regexp_replace(text, pattern, replacement)
-        return text
 
-    levels = F.sequence(F.lit(0), occurrences(text, "("))
-    return F.aggregate(levels, F.concat(F.lit("("), text, F.lit(")")), rewrite)
+def reduce_shape(
+    shape: Column, values: Column, both: Combine, either: Combine, but_not: Combine
+) -> Column:
+    """Combine one non-null value per operand as a shape says, in a single pass over the shape.
 
+    An open group remembers its finished ``alternatives``, its current ``conjunction``, and whether
+    the next operand is excluded. The groups around it wait in ``outer``.
+    """
+    nothing = F.get(values, -1)
 
-def shape_holds(shape: Column, truths: Column, ignore_exclusions: bool = False) -> Column:
-    """The value of a shape, given an array with the truth of each operand.
+    def group(alternatives: Column, conjunction: Column, excludes: bool = False) -> Column:
+        return F.struct(
+            alternatives.alias("alternatives"),
+            conjunction.alias("conjunction"),
+            F.lit(excludes).alias("excludes"),
+        )
 
-    A group without parentheses holds if one of its alternatives starts with a true operand and
-    goes on only with AND true or NOT false.
-    """
-    digits = F.zip_with(
-        F.split(shape, "_"), truths, lambda gap, truth: F.concat_ws("", gap, truth.cast("int"))
-    )
-    excluded = "[01]" if ignore_exclusions else "0"
-    true_group = rf"\((?:[01&|!]*\|)?1(?:&1|!{excluded})*+(?:\|[01&|!]*+)?\)"
-    rewrites = ((true_group, "T"), (r"\([01&|!]*+\)", "0"), ("T", "1"))
-    return _collapse_groups(F.array_join(digits, ""), *rewrites) == "1"
+    def value_of(own: Column) -> Column:
+        earlier, last = own["alternatives"], own["conjunction"]
+        return F.when(earlier.isNull(), last).otherwise(either(earlier, last))
+
+    def extended(own: Column, value: Column) -> Column:
+        last = own["conjunction"]
+        joined = F.when(last.isNull(), value).when(own["excludes"], but_not(last, value))
+        return group(own["alternatives"], joined.otherwise(both(last, value)))
+
+    def state(own: Column, outer: Column, used: Column) -> Column:
+        return F.struct(own.alias("own"), outer.alias("outer"), used.alias("used"))
+
+    def step(before: Column, symbol: Column) -> Column:
+        own, outer, used = before["own"], before["outer"], before["used"]
+        closed = extended(outer[0], value_of(own)), F.slice(outer, 2, F.array_size(outer))
+        return (
+            F.when(symbol == "_", state(extended(own, values[used]), outer, used + 1))
+            .when(symbol == "|", state(group(value_of(own), nothing), outer, used))
+            .when(symbol == "!", state(own.withField("excludes", F.lit(True)), outer, used))
+            .when(symbol == "(", state(fresh, F.concat(F.array(own), outer), used))
+            .when(symbol == ")", state(*closed, used))
+            .otherwise(before)
+        )
+
+    fresh = group(nothing, nothing)
+    start = state(fresh, F.array(fresh), F.lit(0))
+    return F.aggregate(F.split(shape, ""), start, step, lambda end: value_of(end["own"]))
+
+
+def _is_well_formed(shape: Column) -> Column:
+    def deeper(depth: Column, bracket: Column) -> Column:
+        return F.when(bracket == "(", depth + 1).when(depth > 0, depth - 1)
+
+    is_balanced = F.aggregate(find_all(shape, "[()]"), F.lit(0), deeper) == 0
+    return shape.rlike(r"\A\(*+_\)*+(?:[&|!]\(*+_\)*+)*+\z") & is_balanced
 
 
 def _with_symbols(text: Column) -> Column:
@@ -108,7 +140,7 @@ def search_form(q: Column) -> Column:
     for name, pattern in _PATTERNS.items():
         form = form.when(text.rlike(pattern), name)
     left, right = _sides(text)
-    is_expression = _collapse_groups(_expression_shape(text), (r"\(_(?:[&|!]_)*+\)", "_")) == "_"
+    is_expression = _is_well_formed(_expression_shape(text))
     return form.when(is_plain(left) & is_plain(right), BOOLEAN).when(is_expression, EXPRESSION)
 
 

@@ -16,7 +16,7 @@ from regilink.linkage.keys import (
 from regilink.linkage.links import first_links, scored_links
 from regilink.operators.changes import DELETE, adjusted_counts, last_updates, surviving
 from regilink.operators.gold import attach_association, postal_stats
-from regilink.operators.joins import skew_safe_join
+from regilink.operators.joins import skew_safe_join, tiled_join
 from regilink.operators.normalize import RNA, normalize_associations, normalize_establishments
 from regilink.search.forms import is_plain
 from regilink.search.index import all_tokens, tokenised, unflagged_documents
@@ -130,12 +130,14 @@ def raise_search_alerts(updates: DataFrame, requests: DataFrame, alerts: Table)
     searches = materialize(standing_searches(requests), "standing-searches")
 
     def alert(versions: DataFrame, tag: str) -> None:
-        matches = (
-            tokenised(unflagged_documents(versions, "update_id"))
-            .withColumn("anchor", F.explode(F.array_distinct(all_tokens())))
-            .join(searches, "anchor")
-            .where(F.size(F.array_except("words", all_tokens())) == 0)
+        offered = tokenised(unflagged_documents(versions, "update_id")).select(
+            "update_id",
+            "siret",
+            all_tokens().alias("held"),
+            F.explode(F.array_distinct(all_tokens())).alias("anchor"),
         )
+        has_all_words = F.size(F.array_except("words", "held")) == 0
+        matches = tiled_join(offered, searches, ["anchor"], has_all_words)
         alerts.append(matches.select("update_id", "q", "siret"), tag)
 
     return each_batch(_new_versions(updates), alert)
