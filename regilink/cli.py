@@ -5,14 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules
 from regilink.operators.gold import entity_documents
 from regilink.plans import incremental, refresh, serving
-from regilink.plans.lake import Lake
+from regilink.plans.lake import PUBLIC_TABLES, Lake
 from regilink.session import get_session
 from regilink.sources.files import parquet_scan, parquet_sink
 
@@ -44,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
         help=f"development mode: load at most {refresh.SAMPLE_ROWS} rows per source",
     )
     rules.add_argument(
-        "--threshold", type=float, default=DEFAULT_RULES.threshold, help="of the fuzzy rule"
+        "--threshold", type=float, help="of the fuzzy rule; by default that of the stored links"
     )
     out.add_argument("--out", help="new folder for the result as Parquet; else some rows are shown")
 
@@ -63,12 +63,17 @@ def _parser() -> argparse.ArgumentParser:
     command("views", "publish the golden record, the statistics and the search index", lake)
     command("resume", "finish a refresh, keeping the products that are up to date", lake, rules)
     command("export", "write the golden record as JSON documents", lake)
-    command("apply-changes", "carry a change feed through all products", lake, rules).add_argument(
+    command("apply-changes", "carry a change feed through all products", lake).add_argument(
         "updates", help="Parquet rows of the change feed"
     )
     command("merge-delivery", "merge association shards into bronze", lake).add_argument(
         "delivery", help="folder with the CSV shards"
     )
+    command("apply-delivery", "carry association shards through all products", lake).add_argument(
+        "delivery", help="folder with the CSV shards"
+    )
+    command("publish", "put links, golden record and statistics at fixed Parquet paths", lake)
+    command("expired", "list the folders that a retention job may remove, one per line", lake)
     command("siret", "print the document of one establishment", lake).add_argument("siret")
     command("stats", "print the statistics of one postal code", lake).add_argument("postal_code")
 
@@ -94,7 +99,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | dict | No
         return available_queries()[args.name](spark, args.folder)
 
     lake = Lake(spark, args.lake)
-    rules = MatchRules(threshold=args.threshold) if "threshold" in args else DEFAULT_RULES
+    threshold = getattr(args, "threshold", None)
+    rules = None if threshold is None else replace(lake.rules(), threshold=threshold)
     match args.command:
         case "refresh":
             outcomes = refresh.refresh_registry(lake, args.raw, rules, args.sample)
@@ -109,7 +115,15 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | dict | No
         case "export":
             lake.export("entity_documents", entity_documents(lake["golden_record"].read()))
         case "apply-changes":
-            incremental.apply_changes(lake, parquet_scan(spark, args.updates), rules)
+            incremental.apply_changes(lake, parquet_scan(spark, args.updates))
+        case "apply-delivery":
+            return incremental.apply_delivery(lake, args.delivery).groupBy("change").count()
+        case "publish":
+            for name in PUBLIC_TABLES:
+                lake.publisher().publish(name, lake[name].read())
+        case "expired":
+            for path in lake.expired():
+                print(path)
         case "merge-delivery":
             delivered = incremental.ingest_delivery(lake, args.delivery)
             merged = incremental.upsert_associations(lake["rna_bronze"], delivered)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from regilink.linkage.keys import both_registries, match_keys, sides, stored_keys
 from regilink.linkage.links import LINK, first_links, scored_links, spanning_links
 from regilink.operators import gold, normalize
-from regilink.operators.changes import last_updates
+from regilink.operators.changes import last_updates, surviving
+from regilink.operators.joins import lacking_key
 from regilink.operators.normalize import BAN, RNA, SIRENE
 from regilink.plans.lake import Lake
-from regilink.plans.refresh import sorted_golden
+from regilink.sources.buckets import without_bucket
 from regilink.sources.files import parquet_scan
 from regilink.sources.scratch import materialize, scratch_folder
 
@@ -92,8 +93,13 @@ class Dataset:
     @cached_property
     def golden(self) -> DataFrame:
         """The golden record, published."""
-        rows = sorted_golden(self.establishments, self.first_links, self.addresses)
-        return self.lake["golden_record"].replace(rows)
+        return without_bucket(self.golden_with_buckets)
+
+    @cached_property
+    def golden_with_buckets(self) -> DataFrame:
+        """The golden record as lookups read it."""
+        rows = gold.golden_record(self.establishments, self.first_links, self.addresses)
+        return self.lake["golden_record"].replace_with_buckets(rows)
 
     @cached_property
     def stats(self) -> DataFrame:
@@ -104,3 +110,10 @@ class Dataset:
     def changes(self) -> DataFrame:
         """The last update of each siret in the change feed, stored."""
         return materialize(last_updates(self["sirene_updates"]), "changes")
+
+    def updated(self) -> "Dataset":
+        """The same tables, with the establishments as the change feed leaves them."""
+        later = Dataset(self.spark, self.folder)
+        unchanged = lacking_key(self.establishments, self.changes, "siret")
+        later.establishments = materialize(unchanged.unionByName(surviving(self.changes)), "silver")
+        return later

@@ -3,12 +3,13 @@
 Rows that share a ``request_id`` are copies of one request and get one answer.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.formats import SIRET, fits
 from regilink.operators.gold import entity_documents
-from regilink.operators.joins import having_key, skew_safe_join
+from regilink.operators.joins import having_key, lacking_key, skew_safe_join
+from regilink.sources.buckets import BY_SIRET
 
 # The outcomes that clients of the lookups know.
 OK = "OK"
@@ -16,6 +17,13 @@ INVALID_FORMAT = "INVALID FORMAT"
 SIRET_NOT_FOUND = "SIRET NOT FOUND"
 NOT_FOUND = "Not Found"
 
+# The status code and the message that clients get with each failed outcome.
+ERRORS = {
+    INVALID_FORMAT: (400, "Le siret doit contenir 14 chiffres."),
+    SIRET_NOT_FOUND: (404, "Le siret %s est inconnu."),
+    NOT_FOUND: (404, "Aucune donnee pour ce code postal."),
+}
+
 
 def validate_sirets(requests: DataFrame) -> DataFrame:
     """Add ``is_valid``: whether ``siret`` is exactly 14 ASCII digits. There is no checksum."""
@@ -26,9 +34,11 @@ def find_records(records: DataFrame, requests: DataFrame) -> DataFrame:
     """Give each request an ``outcome`` and, if that is OK, the columns of its siret's record.
 
     A repeated siret is answered by its first row in the order of the records' columns. The
-    records are narrowed to the requested numbers first, so few requests cost one scan.
+    records are narrowed to the requested numbers first, and if they come with their buckets,
+    only the files that can hold those numbers are read.
     """
     checked = validate_sirets(requests)
+    records = BY_SIRET.around(records, checked.where("is_valid"))
     details = [name for name in records.columns if name != "siret"]
     found = (
         having_key(records, checked.where("is_valid"), "siret")
@@ -79,3 +89,38 @@ def lookup_stats(stats: DataFrame, requests: DataFrame) -> DataFrame:
         .join(documents, F.col("postal_code") == F.col("zone"), "left")
         .select("request_id", outcome.alias("outcome"), *documents.columns)
     )
+
+
+def error_members(outcome: Column, asked: Column) -> Column:
+    """A struct with the ``status_code``, ``error``, ``message`` and ``input`` of a failed request."""
+    answer = F.lit(None)
+    for error, (code, message) in ERRORS.items():
+        members = F.struct(
+            F.lit(code).alias("status_code"),
+            F.lit(error).alias("error"),
+            F.format_string(message, asked).alias("message"),
+            F.when(F.lit(error == SIRET_NOT_FOUND), asked).alias("input"),
+        )
+        answer = F.when(outcome == error, members).otherwise(answer)
+    return answer
+
+
+def error_answers(
+    establishments: DataFrame, siret_requests: DataFrame, stats_requests: DataFrame
+) -> DataFrame:
+    """The full answer to each failed request of either ``endpoint``.
+
+    A request fails exactly if no establishment has its key, so neither links nor gold are needed.
+    """
+    sirets = find_records(establishments.select("siret", "status"), siret_requests)
+    codes = stats_requests.withColumnRenamed("postal_code", "code_postal")
+    unknown_codes = lacking_key(codes, establishments, "code_postal")
+    return (
+        sirets.where(F.col("outcome") != OK)
+        .select(F.lit("siret"), "request_id", "outcome", "siret")
+        .union(unknown_codes.select(F.lit("stats"), "request_id", F.lit(NOT_FOUND), "code_postal"))
+        .toDF("endpoint", "request_id", "outcome", "asked")
+        .distinct()
+        .withColumn("answer", error_members(F.col("outcome"), F.col("asked")))
+        .select("endpoint", "request_id", "answer.*")
+    )

@@ -26,7 +26,7 @@ def normalize_associations(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_link_per_establishment(spark: SparkSession, folder: str) -> DataFrame:
     """Choose the association id that the golden record shows for each linked establishment."""
-    return gold.one_link_per_establishment(Dataset(spark, folder).links)
+    return gold.one_link_per_establishment(Dataset(spark, folder).first_links)
 
 
 def postal_coordinates(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +80,7 @@ def validate_sirets(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_sirets(spark: SparkSession, folder: str) -> DataFrame:
     """Answer the SIRET requests from the published golden record."""
     data = Dataset(spark, folder)
-    return lookup.lookup_sirets(data.golden, data["siret_requests"])
+    return lookup.lookup_sirets(data.golden_with_buckets, data["siret_requests"])
 
 
 def lookup_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,6 +89,12 @@ def lookup_stats(spark: SparkSession, folder: str) -> DataFrame:
     return lookup.lookup_stats(data.stats, data["stats_requests"])
 
 
+def error_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every failed SIRET or statistics request its status code and message."""
+    data = Dataset(spark, folder)
+    return lookup.error_answers(data.establishments, data["siret_requests"], data["stats_requests"])
+
+
 def rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the bronze rows that silver drops, and list them with their missing columns."""
     data = Dataset(spark, folder)

@@ -5,9 +5,10 @@ harm, so a run that stopped is simply started again. ``changes`` is always a sto
 :func:`regilink.operators.changes.last_updates`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regilink.functions.labels import association_flag
 from regilink.linkage.keys import (
     DEFAULT_RULES,
     MatchRules,
@@ -15,14 +16,14 @@ from regilink.linkage.keys import (
     named_records,
     stored_keys,
 )
-from regilink.linkage.links import LINK, scored_links
+from regilink.linkage.links import LINK, link_registries, scored_links
 from regilink.operators import gold
 from regilink.operators.changes import adjusted_counts, last_updates, surviving
-from regilink.operators.joins import having_key
-from regilink.operators.normalize import RNA, require_columns
+from regilink.operators.joins import having_key, lacking_key, skew_safe_join
+from regilink.operators.normalize import RNA, normalize_associations, require_columns
 from regilink.operators.ordering import top_per_group
 from regilink.plans.lake import SEARCH_TABLES, Lake
-from regilink.plans.refresh import digest, sorted_postings
+from regilink.plans.refresh import digest
 from regilink.search import index
 from regilink.sources.scratch import materialize, scratch_scope
 from regilink.sources.shards import read_delivery, shard_lines
@@ -47,9 +48,13 @@ def relink(lake: Lake, changes: DataFrame, links: DataFrame) -> DataFrame:
     table = lake["rna_sirene_mapping"]
     old = table.read().join(changes, "siret", "left_semi")
     table.merge(links, cleared=changes)
+    return _difference(old, links)
+
+
+def _difference(old: DataFrame, new: DataFrame) -> DataFrame:
     balance = F.sum("sign")
     return (
-        links.withColumn("sign", F.lit(1))
+        new.withColumn("sign", F.lit(1))
         .unionByName(old.withColumn("sign", F.lit(-1)))
         .groupBy(*LINK)
         .agg(F.when(balance > 0, "added").when(balance < 0, "removed").alias("change"))
@@ -78,7 +83,7 @@ def update_search_index(lake: Lake, changes: DataFrame, documents: DataFrame) ->
     before = vocabulary.read(without=tag)
     counts = adjusted_counts(before, "token", index.vocabulary(new), index.vocabulary(old))
     after = vocabulary.replace(counts.where(F.col("documents") > 0), tag)
-    postings.merge(sorted_postings(new), cleared=changes)
+    postings.merge(index.postings(new), cleared=changes)
     view.merge(new, cleared=changes, tag=tag)
     return _reach_changes(before, after)
 
@@ -98,13 +103,14 @@ def _reach_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(lake: Lake, updates: DataFrame, rules: MatchRules = DEFAULT_RULES) -> None:
+def apply_changes(lake: Lake, updates: DataFrame) -> None:
     """Carry a batch of the change feed through silver, links, gold, statistics and the index.
 
     The last update applied to each siret is remembered, so one that arrives in a later batch but
-    took effect earlier is ignored.
+    took effect earlier is ignored. Changes are matched by the rules that made the stored links;
+    other rules need a new match of everything.
     """
-    applied = lake["applied_updates"]
+    applied, rules = lake["applied_updates"], lake.rules()
     order = F.struct("changed_at", "update_id")
     with scratch_scope(lake.spark):
         changes = last_updates(updates)
@@ -139,12 +145,8 @@ def newest_associations(rna: DataFrame) -> DataFrame:
     return top_per_group(require_columns(rna, ["id"]), ["id"], order, 1).drop("rank")
 
 
-def upsert_associations(registry: Table, delivered: DataFrame) -> DataFrame:
-    """Merge delivered associations that are new or strictly newer than the stored ones.
-
-    Returns the ids that were ``inserted`` or ``updated``.
-    """
-    stored = registry.read()
+def _accepted(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered associations that are new or strictly newer, with their ``change``, stored."""
     offered = materialize(newest_associations(delivered.select(*stored.columns)), "delivered")
     known = (
         having_key(stored, offered, "id")
@@ -152,11 +154,80 @@ def upsert_associations(registry: Table, delivered: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("maj_time")).alias("stored"))
     )
     is_new = F.col("stored").isNull()
-    accepted = materialize(
+    return materialize(
         offered.join(known, "id", "left")
         .where(is_new | (F.struct("maj_time") > F.col("stored")))
         .select(*stored.columns, F.when(is_new, "inserted").otherwise("updated").alias("change")),
         "accepted",
     )
+
+
+def upsert_associations(registry: Table, delivered: DataFrame) -> DataFrame:
+    """Merge delivered associations that are new or strictly newer than the stored ones.
+
+    Returns the ids that were ``inserted`` or ``updated``.
+    """
+    accepted = _accepted(registry.read(), delivered)
     registry.merge(accepted.drop("change"))
     return accepted.select("id", "change")
+
+
+def _reflag(lake: Lake, sirets: DataFrame, links: DataFrame) -> None:
+    """Bring the golden record, the statistics and the search flags in line with new links."""
+    chosen = gold.one_link_per_establishment(links)
+    for name in ("golden_record", "search_view"):
+        stored = having_key(lake[name].read(), sirets, "siret")
+        rows = skew_safe_join(stored.drop("rna"), chosen, "siret", "left")
+        flagged = rows.withColumn("is_association", association_flag(F.col("rna")))
+        lake[name].merge(flagged.select(*stored.columns))
+    lake["stats_view"].replace(gold.postal_stats(lake["golden_record"].read()))
+
+
+def apply_delivery(lake: Lake, folder: str) -> DataFrame:
+    """Carry the association shards under a folder through bronze, silver, links and all views.
+
+    Only new and changed associations are matched, by the rules that made the stored links. Returns
+    the links that were ``added`` and ``removed``. Each table is written after those that are made
+    from it, so a run that stopped finds the rest of its work again.
+    """
+    rules, registry, table = lake.rules(), lake["rna_bronze"], lake["rna_sirene_mapping"]
+    accepted = _accepted(registry.read(), ingest_delivery(lake, folder)).drop("change")
+    ids, silver = accepted.select(F.col("id").alias("id_rna")), normalize_associations(accepted)
+
+    stored = table.read()
+    found = link_registries(lake["sirene_silver"].read(), silver, rules)
+    difference = materialize(_difference(having_key(stored, ids, "id_rna"), found), "difference")
+    kept = lacking_key(having_key(stored, difference, "siret"), difference, LINK)
+    added = difference.where(F.col("change") == "added").select(*LINK)
+    links = materialize(kept.unionByName(added), "links")
+
+    _reflag(lake, difference, links)
+    table.merge(links, cleared=difference.select("siret").distinct())
+    lake["rna_silver"].merge(silver, cleared=ids)
+    registry.merge(accepted)
+    return difference
+
+
+def affected_establishments(lake: Lake, difference: DataFrame) -> DataFrame:
+    """Per siret among changed links: the ids ``gained`` and ``lost``, and how the lake now shows it."""
+
+    def ids(change: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("change") == change, F.col("id_rna"))))
+
+    def per_siret(table: str, *summaries: Column) -> DataFrame:
+        return having_key(lake[table].read(), difference, "siret").groupBy("siret").agg(*summaries)
+
+    records = per_siret(
+        "golden_record",
+        association_flag(F.min("rna")).alias("is_association"),
+        F.min("code_postal").alias("code_postal"),
+    )
+    documents = per_siret("search_view", F.count_if("is_association").alias("flagged_documents"))
+    areas = lake["stats_view"].read().selectExpr("code_postal", "associations AS area_associations")
+    return (
+        difference.groupBy("siret")
+        .agg(ids("added").alias("gained"), ids("removed").alias("lost"))
+        .join(skew_safe_join(records, areas, "code_postal"), "siret")
+        .join(documents, "siret")
+        .select("siret", "gained", "lost", "is_association", "flagged_documents", "area_associations")
+    )

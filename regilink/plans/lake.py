@@ -1,12 +1,17 @@
 """The lake: where each table lives under one root folder, and what it is merged by."""
 
+import json
 import uuid
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regilink.linkage.keys import DEFAULT_RULES, MatchRules
 from regilink.search.index import SearchIndex
-from regilink.sources.files import json_sink
+from regilink.sources.buckets import BY_INITIAL, BY_SIRET, BY_TEXT, BY_TOKEN
+from regilink.sources.editions import Publisher
+from regilink.sources.files import json_sink, parquet_sink
+from regilink.sources.filesystem import list_names, read_text, write_text
 from regilink.sources.tables import Table
 
 # Each table's layer and merge key.
@@ -18,13 +23,14 @@ TABLES = {
     "rejected_rows": ("quarantine", ()),
     "rejected_shards": ("quarantine", ()),
     "sirene_silver": ("silver", ("siret",)),
-    "rna_silver": ("silver", ()),
+    "rna_silver": ("silver", ("id_rna",)),
     "ban_silver": ("silver", ()),
     "rna_sirene_mapping": ("silver", ("siret",)),
     "applied_updates": ("silver", ("siret",)),
     "establishment_history": ("silver", ()),
     "golden_record": ("gold", ("siret",)),
     "stats_view": ("gold", ()),
+    "organisations": ("gold", ()),
     "departement_summaries": ("gold", ()),
     "search_view": ("search", ("siret",)),
     "search_postings": ("search", ("siret",)),
@@ -35,6 +41,17 @@ TABLES = {
 
 SEARCH_TABLES = ("search_view", "search_postings", "search_vocabulary")
 
+# The tables that requests are answered from, laid out so that a few keys touch a few files.
+LAYOUTS = {
+    "golden_record": BY_SIRET,
+    "search_view": BY_TEXT,
+    "search_postings": BY_TOKEN,
+    "search_vocabulary": BY_INITIAL,
+}
+
+# The products that are also published as plain Parquet folders.
+PUBLIC_TABLES = ("rna_sirene_mapping", "golden_record", "stats_view")
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -45,11 +62,41 @@ class Lake:
 
     def __getitem__(self, name: str) -> Table:
         layer, key = TABLES[name]
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key)
+        sink = LAYOUTS[name].write if name in LAYOUTS else parquet_sink
+        return Table(self.spark, f"{self.root}/{layer}/{name}", key, sink)
+
+    def _rules_path(self, links_tag: str) -> str:
+        return f"{self['rna_sirene_mapping'].path}/_rules-{links_tag}.json"
+
+    def note_rules(self, links_tag: str, rules: MatchRules) -> None:
+        """Record the rules of the link table that is about to be written with this tag."""
+        path, text = self._rules_path(links_tag), json.dumps(asdict(rules))
+        if read_text(self.spark, path) != text:
+            write_text(self.spark, path, text)
+
+    def rules(self) -> MatchRules:
+        """The rules that made the stored links; the default ones if none are on record."""
+        links = self["rna_sirene_mapping"].latest()
+        text = links and read_text(self.spark, self._rules_path(links.tag))
+        if not text:
+            return DEFAULT_RULES
+        stored = json.loads(text)
+        return MatchRules(**stored | {"stopwords": tuple(stored["stopwords"])})
+
+    def publisher(self) -> Publisher:
+        """What puts products at ``<root>/public/<name>``, where any Parquet reader can open them."""
+        return Publisher(self.spark, f"{self.root}/public")
+
+    def expired(self) -> list[str]:
+        """The folders that no table needs any longer, for a retention job to remove."""
+        exports = f"{self.root}/export"
+        tables = [Table(self.spark, f"{exports}/{name}") for name in list_names(self.spark, exports)]
+        tables += [self[name] for name in TABLES]
+        return [path for table in tables for path in table.superseded()] + self.publisher().retired()
 
     def search_index(self) -> SearchIndex:
         """The stored search index."""
-        return SearchIndex(*(self[name].read() for name in SEARCH_TABLES))
+        return SearchIndex(*(self[name].read_with_buckets() for name in SEARCH_TABLES))
 
     def export(self, name: str, documents: DataFrame) -> DataFrame:
         """Publish documents as JSON lines in place of the earlier export, and read them back."""

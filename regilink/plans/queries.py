@@ -1,14 +1,20 @@
 """Queries that publish a product from the snapshot and then bring it up to date from the feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regilink.dataset import Dataset
 from regilink.linkage.keys import keys_of_changes, sides
 from regilink.linkage.links import first_links
+from regilink.operators import gold
 from regilink.operators.changes import surviving
+from regilink.operators.summaries import stacked
 from regilink.plans import incremental
 from regilink.plans.refresh import publish_search_index
 from regilink.search.index import unflagged_documents
+from regilink.sources.files import parquet_scan
 from regilink.sources.scratch import materialize
 from regilink.threads import side_by_side
 
@@ -54,3 +60,37 @@ def update_search_index(spark: SparkSession, folder: str) -> DataFrame:
     publish_search_index(data.lake, unflagged_documents(data.establishments))
     documents = unflagged_documents(surviving(data.changes))
     return incremental.update_search_index(data.lake, data.changes, documents)
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish three products at fixed paths, before and after the feed, and say what readers see."""
+    data = Dataset(spark, folder)
+    publisher = data.lake.publisher()
+    associations = {
+        "rna_sirene_mapping": F.count_distinct("id_rna"),
+        "golden_record": F.count("rna"),
+        "stats_view": F.zeroifnull(F.sum("associations")),
+    }
+
+    def publish(edition: int, product: str, rows: DataFrame) -> DataFrame:
+        publisher.publish(product, rows)
+        seen = parquet_scan(spark, publisher.path(product))
+        report = seen.agg(
+            F.lit(edition).alias("edition"),
+            F.lit(product).alias("product"),
+            F.lit(seen.columns).alias("column_names"),
+            F.count("*").alias("row_count"),
+            F.count_distinct(seen.columns[0]).alias("distinct_keys"),
+            associations[product].alias("associations"),
+        )
+        return materialize(report, "edition")
+
+    reports = []
+    for edition, state in enumerate([data, data.updated()], start=1):
+        products = {
+            "rna_sirene_mapping": state.links,
+            "golden_record": gold.golden_record(state.establishments, state.links, state.addresses),
+            "stats_view": gold.postal_stats(gold.attach_association(state.establishments, state.links)),
+        }
+        reports += side_by_side(spark, [partial(publish, edition, *item) for item in products.items()])
+    return stacked(reports)

@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regilink.linkage.keys import DEFAULT_RULES, MatchRules
+from regilink.linkage.keys import MatchRules
 from regilink.linkage.links import link_registries, report_link_count
 from regilink.operators import gold, normalize
 from regilink.operators.normalize import BAN, RNA, SIRENE
@@ -87,10 +87,13 @@ def ingest_sources(
 
 @dataclass(frozen=True)
 class Refresh:
-    """The stages after the ingest. With ``resume``, products that are up to date are kept."""
+    """The stages after the ingest. With ``resume``, products that are up to date are kept.
+
+    Without ``rules``, the links are made by the same ones as last time.
+    """
 
     lake: Lake
-    rules: MatchRules = DEFAULT_RULES
+    rules: MatchRules | None = None
     resume: bool = False
 
     def run(self, stages: Sequence[str] = STAGES) -> list[Outcome]:
@@ -108,24 +111,23 @@ class Refresh:
 
     def match(self) -> list[Outcome]:
         """Silver to the link table."""
-        outcome = self._make(
-            "rna_sirene_mapping", link_registries, "sirene_silver", "rna_silver", rules=self.rules
-        )
+        rules, inputs = self.rules or self.lake.rules(), ("sirene_silver", "rna_silver")
+        self.lake.note_rules(self._tag(inputs, rules=rules), rules)
+        outcome = self._make("rna_sirene_mapping", link_registries, *inputs, rules=rules)
         report_link_count(self.lake["rna_sirene_mapping"].read())
         return [outcome]
 
     def views(self) -> list[Outcome]:
         """Silver and links to the golden record, and from that the statistics and the index."""
+        inputs = "sirene_silver", "rna_sirene_mapping", "ban_silver"
         return [
-            self._make(
-                "golden_record", sorted_golden, "sirene_silver", "rna_sirene_mapping", "ban_silver"
-            ),
+            self._make("golden_record", gold.golden_record, *inputs),
             *self._together(
                 ("stats_view", gold.postal_stats, "golden_record"),
                 ("search_view", indexed_documents, "golden_record"),
             ),
             *self._together(
-                ("search_postings", sorted_postings, "search_view"),
+                ("search_postings", index.postings, "search_view"),
                 ("search_vocabulary", index.vocabulary, "search_view"),
             ),
         ]
@@ -140,10 +142,15 @@ class Refresh:
     def _together(self, *recipes: tuple) -> list[Outcome]:
         return side_by_side(self.lake.spark, [partial(self._make, *recipe) for recipe in recipes])
 
+    def _tag(self, inputs: Sequence[str], **options: object) -> str:
+        # A version is known by its folder's name, so the lake's root may be spelt in any way.
+        versions = (self.lake[name].latest() for name in inputs)
+        return digest(options, [version and version.path.rpartition("/")[2] for version in versions])
+
     def _make(
         self, product: str, build: Callable[..., DataFrame], *inputs: str, **options: object
     ) -> Outcome:
-        tag = digest(options, [self.lake[name].latest() for name in inputs])
+        tag = self._tag(inputs, **options)
         if self.resume and self.lake[product].is_at(tag):
             return Outcome(product, REUSED)
         log.info("Building %s", product)
@@ -153,35 +160,25 @@ class Refresh:
         return Outcome(product, BUILT)
 
 
-def sorted_golden(establishments: DataFrame, links: DataFrame, addresses: DataFrame) -> DataFrame:
-    """The golden record with each file in siret order, so that a lookup skips most pages."""
-    return gold.golden_record(establishments, links, addresses).sortWithinPartitions("siret")
-
-
 def indexed_documents(records: DataFrame) -> DataFrame:
     """The search documents of gold records, as the index stores them."""
     return index.tokenised(index.search_documents(records))
 
 
-def sorted_postings(documents: DataFrame) -> DataFrame:
-    """The postings with each file in token order, which compresses well and prunes well."""
-    return index.postings(documents).sortWithinPartitions("token")
-
-
 def publish_search_index(lake: Lake, documents: DataFrame) -> index.SearchIndex:
     """Index documents and store the result in place of the lake's index."""
-    stored = lake["search_view"].replace(
+    stored = lake["search_view"].replace_with_buckets(
         index.tokenised(documents), digest(lake["search_view"].latest())
     )
     writes = [
-        lambda: lake["search_postings"].replace(sorted_postings(stored)),
-        lambda: lake["search_vocabulary"].replace(index.vocabulary(stored)),
+        lambda: lake["search_postings"].replace_with_buckets(index.postings(stored)),
+        lambda: lake["search_vocabulary"].replace_with_buckets(index.vocabulary(stored)),
     ]
     return index.SearchIndex(stored, *side_by_side(lake.spark, writes))
 
 
 def refresh_registry(
-    lake: Lake, raw_folder: str, rules: MatchRules = DEFAULT_RULES, max_rows: int | None = None
+    lake: Lake, raw_folder: str, rules: MatchRules | None = None, max_rows: int | None = None
 ) -> list[Outcome]:
     """Rebuild every product from the raw CSV files."""
     return ingest_sources(lake, raw_folder, max_rows=max_rows) + Refresh(lake, rules).run()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regilink.operators.gold import entity_documents
-from regilink.operators.lookup import OK, find_records, lookup_sirets, lookup_stats
+from regilink.operators.lookup import OK, error_members, find_records, lookup_sirets, lookup_stats
 from regilink.plans.lake import Lake
 from regilink.search.answers import search_ranked, search_results
 from regilink.search.submissions import answer_form_requests
@@ -14,12 +14,12 @@ from regilink.sources.scratch import scratch_scope
 
 # How each kind of request table is answered.
 ANSWERS: dict[str, Callable[[Lake, DataFrame], DataFrame]] = {
-    "sirets": lambda lake, requests: lookup_sirets(lake["golden_record"].read(), requests),
+    "sirets": lambda lake, requests: lookup_sirets(_golden(lake), requests),
     "stats": lambda lake, requests: lookup_stats(lake["stats_view"].read(), requests),
     "searches": lambda lake, requests: search_results(lake.search_index(), requests),
     "ranked-searches": lambda lake, requests: search_ranked(lake.search_index(), requests),
     "forms": lambda lake, requests: answer_form_requests(
-        requests, lake["golden_record"].read(), lake["stats_view"].read(), lake.search_index()
+        requests, _golden(lake), lake["stats_view"].read(), lake.search_index()
     ),
 }
 
@@ -29,16 +29,20 @@ def _request(lake: Lake, **arguments: str | None) -> DataFrame:
     return lake.spark.range(0, 1, 1, 1).select(F.col("id").alias("request_id"), *values)
 
 
+def _golden(lake: Lake) -> DataFrame:
+    return lake["golden_record"].read_with_buckets()
+
+
 def _document(answer: DataFrame, asked: str) -> dict:
-    document = answer.drop("request_id").first().asDict(recursive=True)
-    outcome = document.pop("outcome")
-    return document if outcome == OK else {"error": outcome, "input": asked}
+    message = error_members(F.col("outcome"), F.lit(asked))["message"]
+    document = answer.drop("request_id").withColumn("message", message).first().asDict(recursive=True)
+    outcome, message = document.pop("outcome"), document.pop("message")
+    return document if outcome == OK else {"error": outcome, "message": message, "input": asked}
 
 
 def describe_siret(lake: Lake, siret: str) -> dict:
-    """The entity document of one establishment, or an error. The key is pushed into the scan."""
-    rows = lake["golden_record"].read().where(F.col("siret") == siret)
-    answer = find_records(rows, _request(lake, siret=siret))
+    """The entity document of one establishment, or an error. Only its bucket is read."""
+    answer = find_records(_golden(lake), _request(lake, siret=siret))
     return _document(entity_documents(answer, "outcome"), siret)
 
 
