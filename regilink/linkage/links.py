@@ -190,14 +190,9 @@ def link_ends() -> Column:
     return F.explode(ends).alias(*RECORD)
 
 
-def link_count(links: DataFrame) -> DataFrame:
-    """One row with the number of ``links``."""
-    return links.agg(F.count("*").alias("links"))
-
-
 def report_link_count(links: DataFrame) -> None:
     """Log the size of a stored link table."""
-    log.info("The link table holds %d links", link_count(links).first().links)
+    log.info("The link table holds %d links", links.count())
 
 
 def duplicate_records(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:

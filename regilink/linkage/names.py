@@ -7,6 +7,7 @@ others, a few in a thousand at the usual threshold, are scored.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,8 @@ from regilink.sources.scratch import materialize
 LEFT_NAME = ["code_postal", "left_name"]
 RIGHT_NAME = ["code_postal", "right_name"]
 
-# The search for a closest name first scores the pairs whose ceiling reaches this.
-PROMISING_CEILING = 0.81
+# The search for a closest name works down through the bands between these ceilings.
+CEILING_BANDS = (2.0, 0.86, 0.8, 0.75, 0.7, 0.0)
 
 
 def _scored(left: DataFrame, right: DataFrame, condition: Column, tile_rows: int) -> DataFrame:
@@ -69,21 +70,16 @@ def best_partner(pairs: DataFrame, seeker: Sequence[str], partner: str) -> DataF
 def closest_names(left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
     """For each ``left_name``, the ``right_id`` and ``score`` of its postal code's closest name.
 
-    There is no threshold to prune by, so the search finds its own: a first pass scores only the
-    promising pairs, and a second pass those whose ceiling still reaches the name's best score.
+    There is no threshold to prune by, so the search finds its own. It scores the pairs with the
+    highest ceilings first, and of each lower band only those that can still reach the best so far.
     """
-    names = left.select(*LEFT_NAME).distinct()
-    partners = smallest_partner(right, RIGHT_NAME)
+    partners = materialize(smallest_partner(right, RIGHT_NAME), "names")
+    nobody = F.lit(None).cast("string").alias("right_id")
+    best = left.select(*LEFT_NAME, nobody, F.lit(-1.0).alias("score")).distinct()
     ceiling = similarity_ceiling()
-
-    promising = _scored(names, partners, ceiling >= PROMISING_CEILING, tile_rows)
-    so_far = materialize(best_partner(promising, LEFT_NAME, "right_id"), "closest-names")
-    to_beat = names.join(so_far, LEFT_NAME, "left").select(
-        *LEFT_NAME, F.coalesce("score", F.lit(0.0)).alias("to_beat")
-    )
-    challengers = _scored(
-        to_beat, partners, (ceiling >= F.col("to_beat")) & (ceiling < PROMISING_CEILING), tile_rows
-    ).where(comparable(F.col("score")) >= comparable(F.col("to_beat")))
-    return best_partner(
-        so_far.unionByName(challengers.select(*so_far.columns)), LEFT_NAME, "right_id"
-    )
+    for high, low in pairwise(CEILING_BANDS):
+        seekers = best.where(F.col("score") < high).select(*LEFT_NAME, F.col("score").alias("to_beat"))
+        in_band = (ceiling >= F.greatest("to_beat", F.lit(low))) & (ceiling < high)
+        challengers = _scored(seekers, partners, in_band, tile_rows).select(*best.columns)
+        best = materialize(best_partner(best.union(challengers), LEFT_NAME, "right_id"), "closest")
+    return best.where(F.col("score") >= 0)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.dataset import Dataset
-from regilink.linkage import keys, links, national, reports, resolution, verdicts
+from regilink.linkage import keys, links, national, organisations, reports, resolution, twins, verdicts
 from regilink.operators.normalize import RNA, require_columns
+from regilink.threads import side_by_side
 
 
 def match_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +32,7 @@ def link_registries(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_count(spark: SparkSession, folder: str) -> DataFrame:
     """Count the links."""
-    return links.link_count(Dataset(spark, folder).links)
+    return twins.link_count(twins.weighted_links(Dataset(spark, folder).keys))
 
 
 def folded_name_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +56,7 @@ def approx_national_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_links(spark: SparkSession, folder: str) -> DataFrame:
     """Choose each establishment's best association; a fuzzy link never beats an exact one."""
-    return resolution.best_links(links.scored_links(Dataset(spark, folder).keys))
+    return resolution.best_links(twins.weighted_links(Dataset(spark, folder).keys))
 
 
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,10 +66,27 @@ def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Group both registries into organisations by following links and shared legal units."""
-    data = Dataset(spark, folder)
+    return _clusters(Dataset(spark, folder))
+
+
+def _clusters(data: Dataset) -> DataFrame:
     return resolution.entity_clusters(data.establishments, data.associations, data.spanning_links)
 
 
+def organisation_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish one master record per organisation, unlinked associations included."""
+    data = Dataset(spark, folder)
+    records = organisations.master_records(_clusters(data), data.establishments, data.associations)
+    return data.lake["organisations"].replace(records)
+
+
+def organisation_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """Trace how the change feed adds, removes, merges and splits organisations."""
+    data = Dataset(spark, folder)
+    states = [lambda: _clusters(data), lambda: _clusters(data.updated())]
+    return organisations.lineage(*side_by_side(spark, states))
+
+
 def unlinked_associations(spark: SparkSession, folder: str) -> DataFrame:
     """List the associations that never reach the golden record, with reason and nearest miss."""
     data = Dataset(spark, folder)

@@ -3,20 +3,27 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regilink.functions.formats import legal_unit
 from regilink.functions.similarity import jaro_winkler
 from regilink.functions.text import departement, tokens
 from regilink.linkage.keys import DEFAULT_RULES, RECORD, MatchRules, min_name_length, sides
-from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, link_ends, scored_links
+from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, link_ends
 from regilink.linkage.names import LEFT_NAME, best_partner, closest_names
-from regilink.operators.joins import lacking_key, skew_safe_join, task_count
+from regilink.linkage.twins import weighted_links
+from regilink.operators.joins import lacking_key, skew_safe_join, tiled_join
 from regilink.operators.normalize import RNA, SIRENE, require_columns
 from regilink.operators.summaries import summary_rows
 from regilink.sources.scratch import materialize
 
+# Percentiles are read from a histogram with this many bins between 0 and 1.
+SCORE_BINS = 100_000
+
+# Every pair of a tile is scored here, so tiles are smaller than where a bound rejects most.
+_SCORED_TILE_ROWS = 250
+
 
 def unlinked_associations(
     rna: DataFrame, keys: DataFrame, rules: MatchRules = DEFAULT_RULES
@@ -114,17 +121,19 @@ def threshold_sweep(
     keys: DataFrame, percents: Sequence[int] = (80, 85, 90, 95), rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """The size of the link table at several fuzzy thresholds, from one match at the lowest."""
-    links = scored_links(keys, replace(rules, threshold=min(percents) / 100))
+    links = weighted_links(keys, replace(rules, threshold=min(percents) / 100)).links
     is_siret = F.col("source") == SIRENE
+    twins = F.when(is_siret, F.col("siret_twins")).otherwise(F.col("id_rna_twins"))
+
+    def total(values: Column, condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, values)))
+
     per_record = (
-        links.select(link_ends(), "exact", "score")
-        .groupBy(*RECORD)
+        links.select("*", link_ends(), F.expr("siret_twins * id_rna_twins AS links"))
+        .groupBy(*RECORD, twins.alias("twins"))
         .agg(
-            F.count_if("exact").alias("exact"),
-            *(
-                F.count_if(F.col("score") >= percent / 100).alias(f"at_{percent}")
-                for percent in percents
-            ),
+            total(F.col("links"), F.col("exact")).alias("exact"),
+            *(total(F.col("links"), F.col("score") >= p / 100).alias(f"at_{p}") for p in percents),
         )
     )
 
@@ -132,10 +141,10 @@ def threshold_sweep(
         passing = F.col(f"at_{percent}")
         return F.struct(
             F.lit(percent).alias("threshold_percent"),
-            F.zeroifnull(F.sum(F.when(is_siret, passing))).alias("links"),
-            F.zeroifnull(F.sum(F.when(is_siret, passing - F.col("exact")))).alias("fuzzy_only"),
-            F.count_if(is_siret & (passing > 0)).alias("establishments"),
-            F.count_if(~is_siret & (passing > 0)).alias("associations"),
+            total(passing, is_siret).alias("links"),
+            total(passing - F.col("exact"), is_siret).alias("fuzzy_only"),
+            total(F.col("twins"), is_siret & (passing > 0)).alias("establishments"),
+            total(F.col("twins"), ~is_siret & (passing > 0)).alias("associations"),
         )
 
     return summary_rows(per_record, [row(percent) for percent in percents])
@@ -172,50 +181,40 @@ def block_sizes(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame
 def score_quantiles(
     keys: DataFrame,
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
-    scored_pairs: int = 600_000,
     rules: MatchRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Estimated percentiles of the similarity of all pairs that the fuzzy rule has to judge.
+    """Percentiles of the similarity of all pairs that the fuzzy rule has to judge.
 
-    The pairs are counted exactly but are too many to score. Every row is dealt into a random lot
-    and meets the rows of its own postal code and lot, which gives each pair the same chance,
-    independently of any other. The lots are sized to yield about ``scored_pairs`` pairs; by default
-    a percentile's rank then has a standard error below 0.001. Fewer pairs are all scored.
+    Each distinct pair of names is scored once and weighted by its pairs of rows. The only
+    approximation is the histogram of fixed size, in which a bin stands for its commonest score.
     """
-    rows = min_name_length(keys, rules.fuzzy_min_length)
-    rows = materialize(
-        rows.select("source", "code_postal", "name_clean", F.rand(0).alias("draw")), "lots"
-    )
-    pairs = _blocks(rows).agg(F.sum("row_pairs")).first()[0] or 0
-    lots = max(-(-pairs // scored_pairs), 1)
-
-    def dealt(side: DataFrame, name: str) -> DataFrame:
-        lot = F.floor(F.col("draw") * lots).alias("lot")
-        return (
-            side.groupBy("code_postal", lot, F.col("name_clean").alias(f"{name}_name"))
-            .agg(F.count("*").alias(f"{name}_rows"))
-            .repartition(task_count(keys.sparkSession), "code_postal", "lot")
-        )
 
-    establishments, associations = sides(rows)
-    row_pairs = (F.col("left_rows") * F.col("right_rows")).cast("int")
-    scores = (
-        dealt(establishments, "left")
-        .join(dealt(associations, "right"), ["code_postal", "lot"])
-        .where(F.col("left_name") != F.col("right_name"))
+    def names(side: DataFrame, name: str) -> DataFrame:
+        counted = side.groupBy("code_postal", F.col("name_clean").alias(f"{name}_name"))
+        return materialize(counted.agg(F.count("*").alias(f"{name}_rows")), "names")
+
+    left, right = map(names, sides(min_name_length(keys, rules.fuzzy_min_length)), ("left", "right"))
+    differ = F.col("left_name") != F.col("right_name")
+    histogram = (
+        tiled_join(left, right, ["code_postal"], differ, _SCORED_TILE_ROWS)
         .withColumn("score", jaro_winkler(F.col("left_name"), F.col("right_name")))
-        .select(F.explode(F.array_repeat("score", row_pairs)).alias("score"))
-    )
-    estimates = F.percentile_approx("score", [percent / 100 for percent in percents], 10_000)
-    population = F.lit(pairs).cast("long").alias("pairs")
-    return summary_rows(
-        scores,
-        [
-            F.struct(F.lit(percent).alias("percent"), population, estimates[at].alias("score"))
-            for at, percent in enumerate(percents)
-        ],
+        .groupBy("score")
+        .agg(F.sum(F.col("left_rows") * F.col("right_rows")).alias("pairs"))
+        .groupBy(F.round(F.col("score") * SCORE_BINS))
+        .agg(F.max(F.struct("pairs", "score"))["score"].alias("score"), F.sum("pairs").alias("pairs"))
+        .withColumn("so_far", F.sum("pairs").over(Window.orderBy("score")))
+        .withColumn("percent", 100.0 * F.col("so_far") / F.sum("pairs").over(Window.partitionBy()))
     )
 
+    def row(percent: int) -> Column:
+        return F.struct(
+            F.lit(percent).alias("percent"),
+            F.zeroifnull(F.sum("pairs")).alias("pairs"),
+            F.min(F.when(F.col("percent") >= percent, F.col("score"))).alias("score"),
+        )
+
+    return summary_rows(histogram, [row(percent) for percent in percents])
+
 
 def stopword_candidates(
     keys: DataFrame, min_share: float = 0.005, rules: MatchRules = DEFAULT_RULES
