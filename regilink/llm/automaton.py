@@ -60,7 +60,7 @@ class SuffixAutomaton:
         return added
 
     def _nearest(self, marked: Iterable[int]) -> list[int]:
-        """For each state, the first marked one along its suffix links, itself included, or the root."""
+        """For each state, itself if it is marked, else the first marked one it links to, or 0."""
         nearest = [ROOT] * len(self._link)
         for state in marked:
             nearest[state] = state

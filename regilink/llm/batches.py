@@ -110,7 +110,8 @@ class Words:
         """Where the words ``first:end`` of a text start and end in that text."""
         before, origin = self.bounds[text], self._origins[text]
         last = before + end - 1
-        return self._starts[before + first] - origin, self._starts[last] + self.lengths[last] - origin
+        start, stop = self._starts[before + first], self._starts[last] + self.lengths[last]
+        return start - origin, stop - origin
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every word, taken over all its bytes, eight at a time."""
@@ -118,7 +119,8 @@ class Words:
 
         def hashed(starts: np.ndarray, left: np.ndarray) -> np.ndarray:
             unused_bits = (64 - 8 * np.minimum(left, 8)).astype(np.uint64)
-            return scrambled((loads[starts] << unused_bits) + left.astype(np.uint64) * _GOLDEN_RATIO)
+            place = left.astype(np.uint64) * _GOLDEN_RATIO
+            return scrambled((loads[starts] << unused_bits) + place)
 
         result = hashed(self._starts, self.lengths)
         long = np.flatnonzero(self.lengths > 8)

@@ -24,7 +24,7 @@ _LINE = ["line_hash", "line_check"]
 
 
 def _holder() -> Column:
-    """What tells documents apart and ranks them: by id, null ids last, then by a hash of the text."""
+    """What tells documents apart and ranks them: the id, null last, then a hash of the text."""
     return F.struct(
         F.col("doc_id").isNull().alias("anonymous"), "doc_id", F.xxhash64("text").alias("text_hash")
     )
@@ -36,7 +36,9 @@ def _lines(documents: DataFrame, site: Column | str) -> DataFrame:
     line = F.btrim("line", F.lit(" \t\r"))
     return (
         documents.select(
-            _holder().alias("holder"), F.when(site.isNotNull(), F.xxhash64(site)).alias("site"), "text"
+            _holder().alias("holder"),
+            F.when(site.isNotNull(), F.xxhash64(site)).alias("site"),
+            "text",
         )
         .select("holder", "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .where(line != "")
@@ -74,7 +76,7 @@ def widespread_lines(
     min_sites: int = MIN_SITES,
     sketch_bits: int = SKETCH_BITS,
 ) -> DataFrame:
-    """The hashes of the lines on ``min_sites`` or more sites, with ``sites`` and if it is ``exact``.
+    """The hashes of the lines on ``min_sites`` or more sites, with ``sites``, ``exact`` or not.
 
     Each task sketches the sites of its lines with HyperLogLog and the aggregation merges the
     sketches, so a line costs the same however many documents and sites have it. Only lines whose
@@ -110,7 +112,8 @@ def remove_boilerplate(
     cuts = doomed.groupBy("holder").agg(F.collect_set("place").alias("cuts"))
 
     rows = documents.select(_holder().alias("holder"), F.struct("*").alias("row"))
-    rows = skew_safe_join(rows, cuts, "holder", "left").withColumn("lines", F.split("row.text", "\n"))
+    rows = skew_safe_join(rows, cuts, "holder", "left")
+    rows = rows.withColumn("lines", F.split("row.text", "\n"))
     kept = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "cuts")
     rest = F.array_join(F.transform(kept, lambda place: F.col("lines")[place]), "\n")
     cleaned = (

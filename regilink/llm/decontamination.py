@@ -93,9 +93,10 @@ def _merged(spans: list[dict]) -> list[dict]:
 def _matchers(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[_Matcher]:
     """One matcher at least, and as many as it takes for each to keep within the size bound."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
-    items = items.distinct().withColumns({"size": F.octet_length("text"), "key": F.xxhash64("text")})
+    items = items.distinct().selectExpr("*", "octet_length(text) AS size", "xxhash64(text) AS key")
     items = with_running_total(items, "before", "size", [], "key", stripe_bits=56)
-    items = materialize(items.withColumn("part", F.floor(F.col("before") / automaton_bytes)), "items")
+    items = items.withColumn("part", F.floor(F.col("before") / automaton_bytes))
+    items = materialize(items, "items")
     for part in range((items.agg(F.max("part")).first()[0] or 0) + 1):
         yield _Matcher(items.where(F.col("part") == part).toArrow(), window)
 
@@ -144,11 +145,12 @@ def find_contamination(
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def mended(text: bytes, own: list[dict]) -> bytes:
         words = Words([text], BY_PUNCTUATION)
-        cuts = [0, *(at for s in own for at in words.byte_range(0, s["start"], s["end"])), len(text)]
+        edges = (at for span in own for at in words.byte_range(0, span["start"], span["end"]))
+        cuts = [0, *edges, len(text)]
         return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
 
     pairs = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
-    return pa.array([text and mended(text, own) for text, own in pairs], pa.binary()).view(pa.string())
+    return pa.array([text and mended(text, own) for text, own in pairs], "binary").view("string")
 
 
 def decontaminate(

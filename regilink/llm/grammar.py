@@ -58,7 +58,7 @@ def transducer(rule: Callable[[Hashable, Symbol], Arc], start: Hashable) -> Tran
 
 
 def compose(first: Transducer, second: Transducer) -> Transducer:
-    """The transducer that feeds what ``first`` writes to ``second`` and multiplies their weights."""
+    """The transducer that feeds what ``first`` writes to ``second`` and multiplies the weights."""
 
     def rule(state: tuple[int, int], symbol: Symbol) -> Arc:
         upper, middle, upper_weight = first[state[0]][symbol]
@@ -107,7 +107,7 @@ def _threat(reach: int, symbol: Symbol) -> Arc:
 
 
 def _target(clause: tuple[bool, Symbol], symbol: Symbol) -> Arc:
-    """A clause ends in a verdict on the worst it holds, which weighs more if someone is addressed."""
+    """A clause ends in a verdict on the worst it holds, which weighs more if it has a target."""
     aimed, worst = clause
     if symbol in _ENDS:
         verdicts = {

@@ -81,7 +81,8 @@ def _word_counts(documents: DataFrame) -> DataFrame:
             yield pa.record_batch({"word": words, "ending": _endings(words), "count": counts})
 
     counted = documents.select("text").mapInArrow(count, "word binary, ending short, count long")
-    return materialize(counted.groupBy("word", "ending").agg(F.sum("count").alias("count")), "words")
+    summed = counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))
+    return materialize(summed, "words")
 
 
 def _split_counts(counts: DataFrame, common_words: int) -> tuple[pa.Table, DataFrame]:
@@ -99,9 +100,14 @@ def _split_counts(counts: DataFrame, common_words: int) -> tuple[pa.Table, DataF
 
 
 def _trained(
-    network: Network, documents: DataFrame, own: pa.ChunkedArray, rate: float, window: int, lanes: int
+    network: Network,
+    documents: DataFrame,
+    own: pa.ChunkedArray,
+    rate: float,
+    window: int,
+    lanes: int,
 ) -> Network:
-    """Train a copy of the network in each task, and average the copies by their numbers of tokens."""
+    """Train a copy of the network in each task, and average the copies, weighted by tokens."""
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, tokens = Trainer(network, rate, window, lanes), 0
@@ -216,17 +222,19 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     "n_words": np.diff(bounds),
                     "unweighted": log_likelihoods(network, stream, ended) / log(10) - mass,
                     "common_weight": weight,
-                    "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), words.take(rare)),
+                    "rare": pa.ListArray.from_arrays(rare.searchsorted(bounds), words.take(rare)),
                 }
             )
 
-    schema = "doc_id long, n_words long, unweighted double, common_weight double, rare array<binary>"
+    schema = (
+        "doc_id long, n_words long, unweighted double, common_weight double, rare array<binary>"
+    )
     scored = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     looked_up = (
         skew_safe_join(scored.select("row", F.explode("rare").alias("word")), model.rare, "word")
         .groupBy("row")
-        .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_weight"))
+        .agg(F.count("*").alias("rare_known"), F.expr("sum(log10(count + 1)) AS rare_weight"))
     )
     tokens, ends = F.col("n_words") + 1, int(masses[END]) - 1
     known = F.col("n_common") + F.zeroifnull("rare_known") + min(ends, 1)

@@ -26,8 +26,8 @@ _SHINGLES_AT_ONCE = 1_024
 class Forest:
     """What counts as similar, and the shape of the forest that finds it.
 
-    ``recall`` is the least chance of meeting a set that is just at the ``threshold``; for a more
-    similar one it is far higher. Paths have ``depth`` labels, and prefixes are never shortened below
+    ``recall`` is the least chance of meeting a set that is just at the ``threshold``; for a
+    more similar one it is far higher. Paths have ``depth`` labels, and no prefix is shorter than
     ``min_depth``. A node with more than ``crowd`` leaves is entered only if the recall demands it.
     """
 
@@ -50,7 +50,7 @@ class Forest:
         return log(max(1 - self.threshold**depth, 1e-300))
 
     def signatures(self, sets: list[np.ndarray]) -> list[bytes]:
-        """For each non-empty set of 64-bit hashes, its paths in a row, each led by its tree's number."""
+        """For each non-empty set of 64-bit hashes, its paths, each led by its tree's number."""
         draws = np.arange(1, self.trees * self.depth + 1, dtype=np.uint64)
         # Multiplying by an odd number permutes the 32-bit numbers.
         permutations = scrambled(draws).astype(np.uint32)[:, None] | 1
@@ -59,7 +59,8 @@ class Forest:
         for own, members in zip(paths, sets):
             members = members.astype(np.uint32)
             starts = range(0, len(members), _SHINGLES_AT_ONCE)
-            least = [(permutations * members[s : s + _SHINGLES_AT_ONCE]).min(axis=1) for s in starts]
+            blocks = (members[start : start + _SHINGLES_AT_ONCE] for start in starts)
+            least = [(permutations * block).min(axis=1) for block in blocks]
             own[:, 1:] = np.minimum.reduce(least).reshape(self.trees, self.depth)
         return [own.tobytes() for own in paths]
 
@@ -114,7 +115,8 @@ def _stopping_depth(forest: Forest, own_nodes: Window) -> Column:
     It climbs each tree for free while the node above is not crowded. Then it climbs on in all the
     remaining trees together, a level at a time, until the chance of a miss is small enough.
     """
-    log_miss, depth = F.lit(forest.trees * forest.log_miss(forest.min_depth)), F.lit(forest.min_depth)
+    depth = F.lit(forest.min_depth)
+    log_miss = F.lit(forest.trees * forest.log_miss(forest.min_depth))
     for level in range(forest.min_depth, forest.depth):
         crowded = F.count_if((F.col("depth") == level) & (F.col("size") > forest.crowd))
         log_miss += crowded.over(own_nodes) * (forest.log_miss(level + 1) - forest.log_miss(level))
@@ -130,9 +132,11 @@ def shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     which similar sets mostly have in common.
     """
     own_nodes = Window.partitionBy("set_id")
-    reaches = (F.col("size") <= forest.crowd) | (F.col("depth") >= _stopping_depth(forest, own_nodes))
+    is_crowded = F.col("size") > forest.crowd
+    reaches = ~is_crowded | (F.col("depth") >= _stopping_depth(forest, own_nodes))
+    leader = F.min("first").over(own_nodes)
     return (
         _nodes(sets, forest)
         .select(F.explode("leaves").alias("set_id"), "node", "depth", "size", "first")
-        .select("set_id", "node", reaches.alias("reaches"), F.min("first").over(own_nodes).alias("leader"))
+        .select("set_id", "node", reaches.alias("reaches"), leader.alias("leader"))
     )

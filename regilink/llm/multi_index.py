@@ -50,7 +50,7 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows of ``width`` doubles or more, scaled exactly so that squares cannot overflow."""
+    """Vectors as rows of ``width`` doubles or more, scaled exactly so that none can overflow."""
     sizes = np.asarray(pc.list_value_length(vectors))
     matrix = np.zeros((len(sizes), sizes.max(initial=width)))
     matrix[run_numbers(sizes), run_places(sizes)] = np.asarray(pc.list_flatten(vectors))
@@ -116,7 +116,7 @@ class MultiIndex:
 
 
 def build_index(vectors: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS) -> MultiIndex:
-    """Fit codebooks on a sample of at most ``max_training_rows``, and put every vector in its cell."""
+    """Fit codebooks on at most ``max_training_rows`` vectors, and put every vector in its cell."""
     vectors = usable_vectors(vectors)
     total, longest = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
     width = 2 * ceil((longest or 1) / 2)
@@ -128,7 +128,8 @@ def build_index(vectors: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS)
         first, second = _distances(_halves(embeddings, width), codebooks).argmin(axis=2)
         return pa.array(first * codebooks.shape[1] + second)
 
-    entries = materialize(vectors.withColumn("cell", F.arrow_udf(cell, "long")("embedding")), "index")
+    entries = vectors.withColumn("cell", F.arrow_udf(cell, "long")("embedding"))
+    entries = materialize(entries, "index")
     counted = entries.groupBy("cell").count().toArrow()
     cell_sizes = np.zeros(codebooks.shape[1] ** 2, np.int64)
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
@@ -203,7 +204,9 @@ def visits_for_recall(
     return int(np.quantile(passed or [0], recall, method="higher")) + 1
 
 
-def _probes(index: MultiIndex, queries: DataFrame, k: int, visits: int, page_rows: int) -> DataFrame:
+def _probes(
+    index: MultiIndex, queries: DataFrame, k: int, visits: int, page_rows: int
+) -> DataFrame:
     """A row for each query and each page that holds some of the ``cells`` it visits."""
     codebooks, sizes, width = index.codebooks, index.cell_sizes, index.width
 

@@ -138,7 +138,8 @@ class JaccardJoin:
         """The ``cell`` of each set that has candidates: a strip of the sets with its leader."""
         members = nodes.select("set_id", "leader").distinct().join(self._sets, "set_id")
         load = F.greatest(F.col("bytes") / _USUAL_TEXT_BYTES, F.lit(1))
-        strips = members.groupBy("leader").agg(F.ceil(F.sum(load) / self._cell_sets).alias("strips"))
+        needed = F.ceil(F.sum(load) / self._cell_sets)
+        strips = members.groupBy("leader").agg(needed.alias("strips"))
         cell = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "strips")).alias("cell")
         cells = skew_safe_join(members, strips, "leader")
         return materialize(cells.select("set_id", "copies", "first.row_key", cell), "cells")
@@ -198,7 +199,7 @@ class JaccardJoin:
         return skew_safe_join(self._rows, firsts, "set_key").select("doc_id", "representative")
 
     def pairs(self) -> DataFrame:
-        """Every link between representatives: ``left_id``, the greater ``right_id``, ``similarity``.
+        """Every link of representatives: ``left_id``, the greater ``right_id``, ``similarity``.
 
         A group of near copies has quadratically many; :meth:`classes` only counts them.
         """
@@ -228,11 +229,11 @@ class JaccardJoin:
             .withColumn("component", F.coalesce("component", "set_id"))
             .where(F.col("links") > 0)
         )
-        sets = materialize(sets.select("set_key", "component", "links", "first", "copies"), "linked")
+        sets = materialize(sets.drop("set_id", "bytes", "signature"), "linked")
         classes = sets.groupBy("component").agg(
             F.min("first").alias("keeper"), F.sum("copies").alias("size")
         )
-        sets = skew_safe_join(sets, classes, "component").select("set_key", "links", "size", "keeper")
+        sets = skew_safe_join(sets, classes, "component").drop("component", "first", "copies")
         return skew_safe_join(self._rows, sets, "set_key", "left")
 
     def classes(self) -> DataFrame:

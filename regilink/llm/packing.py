@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regilink.llm.batches import binary_array, offsets, run_numbers, run_places, text_slices
@@ -112,7 +112,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("pieces"),
         )
     )

@@ -14,7 +14,7 @@ def _scanned(
     order: str,
     stripe_bits: int,
 ) -> DataFrame:
-    """Add the aggregate of the earlier rows ``_within`` a row's stripe, and of earlier ``_stripes``.
+    """Add the aggregate of the earlier rows ``_within`` a stripe, and that of earlier ``_stripes``.
 
     A stripe holds the rows of a group whose ``order`` differs only in its last ``stripe_bits``.
     """

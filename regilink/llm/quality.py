@@ -92,7 +92,11 @@ def train_quality_model(
     Tasks measure the texts; only that many rows of statistics are fetched. Without any usable
     label the model gives every text 0.5.
     """
-    measured = per_text(lambda texts: pa.array(list(text_statistics(texts))), "array<double>", "text")
+
+    def statistics(texts: list[bytes]) -> pa.Array:
+        return pa.array(list(text_statistics(texts)))
+
+    measured = per_text(statistics, "array<double>", "text")
     labelled = labelled_texts(documents, labels, "quality", max_rows)
     rows = labelled.select(F.array_append(measured, F.col("label").cast("double"))).toArrow()
     width = text_statistics([b""]).shape[1] + 1
@@ -101,7 +105,9 @@ def train_quality_model(
     return fit_trees(table[:, :-1], table[:, -1], how)
 
 
-def score_quality(documents: DataFrame, model: FlatTrees, keep_from: float = KEEP_FROM) -> DataFrame:
+def score_quality(
+    documents: DataFrame, model: FlatTrees, keep_from: float = KEEP_FROM
+) -> DataFrame:
     """Add ``score``, the chance that ``text`` is good, and ``predicted``: 1 from ``keep_from`` on.
 
     Every row stays and nothing is shuffled. A null text is scored as an empty one, and equal texts

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regilink.llm import boilerplate, decontamination, multi_index, packing, quality, sharding, toxicity
+from regilink.llm import (
+    boilerplate,
+    decontamination,
+    multi_index,
+    packing,
+    quality,
+    sharding,
+    toxicity,
+)
 from regilink.llm.folds import in_fold
 from regilink.llm.language_model import score_documents, train_language_model
 from regilink.llm.near_duplicates import JaccardJoin
@@ -77,7 +85,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = toxicity.train_toxicity_model(documents, training_labels(spark, folder))
     return toxicity.score_toxicity(documents, model).select(
-        "doc_id", _label_held_out(), "score", "predicted", F.array_size("clauses").alias("n_clauses")
+        "doc_id", _label_held_out(), "score", "predicted", F.size("clauses").alias("n_clauses")
     )
 
 

@@ -116,7 +116,7 @@ class Network:
     def log_probabilities(
         self, symbols: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The natural log-probability of each target of a window, and the state to carry on with."""
+        """The natural log-probability of each target of a window, and the state at its end."""
         states, _ = self._read(symbols, state)
         return self._predict(states, targets)[0], states[-1]
 
@@ -146,7 +146,7 @@ class Network:
         hidden = self.shape.hidden
         cells = (symbols.astype(np.intp)[..., None] * hidden + np.arange(hidden)).ravel()
         for layer, table in enumerate(slopes.inputs):
-            table[:] = np.bincount(cells, by_drive[:, layer].ravel(), table.size).reshape(-1, hidden)
+            table.ravel()[:] = np.bincount(cells, by_drive[:, layer].ravel(), table.size)
         return slopes.flat / symbols.size, states[-1]
 
 

@@ -28,7 +28,7 @@ _STRIPE_BITS = 10
 def list_token_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``file`` (a URI) and ``bytes`` of the files in a folder or glob. None of them is read."""
     listing = spark.read.format("binaryFile").load(pattern)
-    return listing.select(F.col("_metadata.file_path").alias("file"), F.col("length").alias("bytes"))
+    return listing.select("_metadata.file_path", "length").toDF("file", "bytes")
 
 
 def _separators(files: DataFrame, separator: int, dtype: np.dtype, block_tokens: int) -> DataFrame:
@@ -44,7 +44,8 @@ def _separators(files: DataFrame, separator: int, dtype: np.dtype, block_tokens:
             with filesystem.open_input_file(path) as source:
                 wanted = min(block_tokens * dtype.itemsize, size - start * dtype.itemsize)
                 ids = np.frombuffer(source.read_at(wanted, start * dtype.itemsize), dtype)
-            yield row.append_column("ends", pa.array([np.flatnonzero(ids == separator) + start + 1]))
+            ends = np.flatnonzero(ids == separator) + start + 1
+            yield row.append_column("ends", pa.array([ends]))
 
     last_block = F.expr(f"(bytes - 1) div {block_tokens * dtype.itemsize}")
     return (
@@ -99,7 +100,7 @@ def count_tokens(
 
 
 def token_totals(counts: DataFrame) -> DataFrame:
-    """``documents``, ``tokens`` and the ``longest`` document per file, and of all with a null file."""
+    """``documents``, ``tokens`` and the ``longest`` per file, and in all under a null file."""
     return counts.rollup("file").agg(
         F.count("*").alias("documents"),
         F.sum("n_tokens").alias("tokens"),

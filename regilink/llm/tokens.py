@@ -57,7 +57,7 @@ class Encoder:
         plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         extra_words = not all(token["special"] for token in settings["added_tokens"])
         if settings["normalizer"] or extra_words or not plain.items() <= splitter.items():
-            raise ValueError("Only byte-level BPE without a normaliser or added words is supported.")
+            raise ValueError("The tokenizer must be byte-level BPE without a normaliser.")
         vocabulary = settings["model"]["vocab"]
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -85,7 +85,8 @@ class Encoder:
         ids = np.concatenate(parts)
         # Every byte is in exactly one token, so byte counts tell where each chunk's ids end.
         chunk_ends = offsets(pc.binary_length(chunks).to_numpy())
-        return pa.ListArray.from_arrays(np.searchsorted(offsets(self._token_bytes[ids]), chunk_ends), ids)
+        bounds = np.searchsorted(offsets(self._token_bytes[ids]), chunk_ends)
+        return pa.ListArray.from_arrays(bounds, ids)
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts in a row, as unsigned 32-bit numbers, and each text's bounds."""

@@ -35,7 +35,8 @@ WORD_CLASSES = {
         verdammter maldito""",
     (Symbol.VIOLENCE, 1.0): """hurt kill lynch murder punch shoot stab strangle torture frapper tuer
         erschießen töten umbringen golpear matar""",
-    (Symbol.INTENT, 1.0): "going gonna ll shall should want will allons vais werde werden vamos voy",
+    (Symbol.INTENT, 1.0): """going gonna ll shall should want will allons vais werde werden vamos
+        voy""",
     (Symbol.TARGET, 1.0): """you your yourself yourselves te toi tu vous dein dich dir du euch eres
         tú usted vosotros""",
     (Symbol.NEGATION, 1.0): """cannot neither never no nobody nor not jamais pas kein keine nicht
@@ -51,13 +52,13 @@ _TOKEN = re.compile(r"\w+(?:['’]t\b)?|[.!?;,\n\"“”„«»]")
 _NEGATIVE_SUFFIXES = ("n't", "n’t")
 _PLAIN = (int(Symbol.OTHER), 1.0)
 
-# A learnt term is a whole word followed by a space, or a stem: the first characters of longer words.
+# A learnt term is a whole word followed by a space, or a stem: the start of longer words.
 _STEM_LENGTHS = range(4, 11)
 
-# The least share of a learnt term's uses that are in toxic documents. Its square is the term's weight.
+# The least share of a learnt term's uses that are in toxic documents. The weight is its square.
 _MIN_PRECISION = 0.6
 
-_MATCHES = "struct<n_tokens: long, clauses: array<struct<kind: string, weight: double, text: string>>>"
+_MATCHES = "n_tokens long, clauses array<struct<kind: string, weight: double, text: string>>"
 _CLAUSE = pa.struct({"kind": pa.string(), "weight": pa.float64(), "text": pa.string()})
 
 
@@ -188,7 +189,7 @@ def train_toxicity_model(
 def score_toxicity(
     documents: DataFrame, model: ToxicityModel = ToxicityModel(), toxic_from: float = TOXIC_FROM
 ) -> DataFrame:
-    """Add the matched ``clauses`` of each whole ``text``, a ``score`` from 0 to 1, and ``predicted``.
+    """Add the ``clauses`` matched in each whole ``text``, a ``score`` (0 to 1) and ``predicted``.
 
     A clause has a ``kind``, a ``weight`` and its tokens as ``text``. Every row stays and nothing is
     shuffled. A null or empty text has no clauses and gets the score of any harmless text. Equal

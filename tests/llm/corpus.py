@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 SCHEMA = "doc_id long, text string, source string"
 
 # Names that the operators use for their own working columns.
-CLASHING = ["row", "line", "lines", "holder", "cuts", "found", "label", "count", "row_key", "carried"]
+CLASHING = "row line lines holder cuts found label count row_key carried".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 3_000) -> str:
