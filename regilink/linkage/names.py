@@ -78,7 +78,8 @@ def closest_names(left: DataFrame, right: DataFrame, tile_rows: int = TILE_ROWS)
     best = left.select(*LEFT_NAME, nobody, F.lit(-1.0).alias("score")).distinct()
     ceiling = similarity_ceiling()
     for high, low in pairwise(CEILING_BANDS):
-        seekers = best.where(F.col("score") < high).select(*LEFT_NAME, F.col("score").alias("to_beat"))
+        unsettled = best.where(F.col("score") < high)
+        seekers = unsettled.select(*LEFT_NAME, F.col("score").alias("to_beat"))
         in_band = (ceiling >= F.greatest("to_beat", F.lit(low))) & (ceiling < high)
         challengers = _scored(seekers, partners, in_band, tile_rows).select(*best.columns)
         best = materialize(best_partner(best.union(challengers), LEFT_NAME, "right_id"), "closest")

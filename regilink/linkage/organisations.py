@@ -45,7 +45,7 @@ def master_records(
         .agg(
             F.count_if("is_site").alias("establishments"),
             F.count_if("is_active").alias("active"),
-            F.sort_array(F.collect_list(F.when(~F.col("is_site"), F.col("record_id")))).alias("rna_ids"),
+            F.sort_array(F.collect_list(F.expr("if(is_site, NULL, record_id)"))).alias("rna_ids"),
         )
     )
     return (
@@ -57,7 +57,7 @@ def master_records(
 
 
 def lineage(old: DataFrame, new: DataFrame) -> DataFrame:
-    """How many ``records`` went from each old cluster to each new one, and what ``event`` that is."""
+    """How many ``records`` went from each old cluster to each new one, and by what ``event``."""
 
     def side(clusters: DataFrame, name: str) -> DataFrame:
         return clusters.select(*RECORD, F.col("cluster_id").alias(name))
@@ -66,7 +66,8 @@ def lineage(old: DataFrame, new: DataFrame) -> DataFrame:
         return F.col(f"{name}_partners") > 1
 
     moves = side(old, "old_id").join(side(new, "new_id"), RECORD, "full")
-    flows = materialize(moves.groupBy("old_id", "new_id").agg(F.count("*").alias("records")), "flows")
+    flows = moves.groupBy("old_id", "new_id").agg(F.count("*").alias("records"))
+    flows = materialize(flows, "flows")
     described = flows
     for name in ("old_id", "new_id"):
         partners = flows.dropna().groupBy(name).agg(F.count("*").alias(f"{name}_partners"))

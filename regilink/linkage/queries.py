@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.dataset import Dataset
-from regilink.linkage import keys, links, national, organisations, reports, resolution, twins, verdicts
+from regilink.linkage import (
+    keys,
+    links,
+    national,
+    organisations,
+    reports,
+    resolution,
+    twins,
+    verdicts,
+)
 from regilink.operators.normalize import RNA, require_columns
 from regilink.threads import side_by_side
 

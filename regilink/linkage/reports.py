@@ -193,7 +193,8 @@ def score_quantiles(
         counted = side.groupBy("code_postal", F.col("name_clean").alias(f"{name}_name"))
         return materialize(counted.agg(F.count("*").alias(f"{name}_rows")), "names")
 
-    left, right = map(names, sides(min_name_length(keys, rules.fuzzy_min_length)), ("left", "right"))
+    establishments, associations = sides(min_name_length(keys, rules.fuzzy_min_length))
+    left, right = names(establishments, "left"), names(associations, "right")
     differ = F.col("left_name") != F.col("right_name")
     histogram = (
         tiled_join(left, right, ["code_postal"], differ, _SCORED_TILE_ROWS)
@@ -201,7 +202,7 @@ def score_quantiles(
         .groupBy("score")
         .agg(F.sum(F.col("left_rows") * F.col("right_rows")).alias("pairs"))
         .groupBy(F.round(F.col("score") * SCORE_BINS))
-        .agg(F.max(F.struct("pairs", "score"))["score"].alias("score"), F.sum("pairs").alias("pairs"))
+        .agg(F.expr("max(struct(pairs, score)).score AS score"), F.sum("pairs").alias("pairs"))
         .withColumn("so_far", F.sum("pairs").over(Window.orderBy("score")))
         .withColumn("percent", 100.0 * F.col("so_far") / F.sum("pairs").over(Window.partitionBy()))
     )

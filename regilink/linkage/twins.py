@@ -16,7 +16,7 @@ from regilink.sources.scratch import materialize
 
 
 class WeightedLinks(NamedTuple):
-    """The scored ``links`` of the delegates, and the ``members``: each record with its ``delegate``.
+    """The scored ``links`` of the delegates, and all ``members`` with their ``delegate``.
 
     A link stands for ``siret_twins`` times ``id_rna_twins`` links with the same evidence.
     """
@@ -39,7 +39,8 @@ def weighted_links(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Weight
 
     links = scored_links(materialize(having_key(keys, delegates, RECORD), "match-keys"), rules)
     for end, side in zip(LINK, sides(delegates)):
-        links = skew_safe_join(links, side.select("record_id", "twins").toDF(end, f"{end}_twins"), end)
+        weights = side.select("record_id", "twins").toDF(end, f"{end}_twins")
+        links = skew_safe_join(links, weights, end)
     return WeightedLinks(links, members)
 
 

@@ -92,7 +92,7 @@ def lookup_stats(stats: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def error_members(outcome: Column, asked: Column) -> Column:
-    """A struct with the ``status_code``, ``error``, ``message`` and ``input`` of a failed request."""
+    """A failed request's ``status_code``, ``error``, ``message`` and ``input``, as a struct."""
     answer = F.lit(None)
     for error, (code, message) in ERRORS.items():
         members = F.struct(

@@ -209,7 +209,7 @@ def apply_delivery(lake: Lake, folder: str) -> DataFrame:
 
 
 def affected_establishments(lake: Lake, difference: DataFrame) -> DataFrame:
-    """Per siret among changed links: the ids ``gained`` and ``lost``, and how the lake now shows it."""
+    """Per siret with changed links: the ids ``gained`` and ``lost``, and how the lake shows it."""
 
     def ids(change: str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("change") == change, F.col("id_rna"))))
@@ -229,5 +229,7 @@ def affected_establishments(lake: Lake, difference: DataFrame) -> DataFrame:
         .agg(ids("added").alias("gained"), ids("removed").alias("lost"))
         .join(skew_safe_join(records, areas, "code_postal"), "siret")
         .join(documents, "siret")
-        .select("siret", "gained", "lost", "is_association", "flagged_documents", "area_associations")
+        .select(
+            "siret", "gained", "lost", "is_association", "flagged_documents", "area_associations"
+        )
     )

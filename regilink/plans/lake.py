@@ -84,15 +84,17 @@ class Lake:
         return MatchRules(**stored | {"stopwords": tuple(stored["stopwords"])})
 
     def publisher(self) -> Publisher:
-        """What puts products at ``<root>/public/<name>``, where any Parquet reader can open them."""
+        """What puts products at ``<root>/public/<name>``, for any Parquet reader to open."""
         return Publisher(self.spark, f"{self.root}/public")
 
     def expired(self) -> list[str]:
         """The folders that no table needs any longer, for a retention job to remove."""
         exports = f"{self.root}/export"
-        tables = [Table(self.spark, f"{exports}/{name}") for name in list_names(self.spark, exports)]
+        names = list_names(self.spark, exports)
+        tables = [Table(self.spark, f"{exports}/{name}") for name in names]
         tables += [self[name] for name in TABLES]
-        return [path for table in tables for path in table.superseded()] + self.publisher().retired()
+        superseded = [path for table in tables for path in table.superseded()]
+        return superseded + self.publisher().retired()
 
     def search_index(self) -> SearchIndex:
         """The stored search index."""

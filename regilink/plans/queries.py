@@ -63,7 +63,7 @@ def update_search_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish three products at fixed paths, before and after the feed, and say what readers see."""
+    """Publish three products at fixed paths, before and after the feed, and read them back."""
     data = Dataset(spark, folder)
     publisher = data.lake.publisher()
     associations = {
@@ -90,7 +90,10 @@ def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
         products = {
             "rna_sirene_mapping": state.links,
             "golden_record": gold.golden_record(state.establishments, state.links, state.addresses),
-            "stats_view": gold.postal_stats(gold.attach_association(state.establishments, state.links)),
+            "stats_view": gold.postal_stats(
+                gold.attach_association(state.establishments, state.links)
+            ),
         }
-        reports += side_by_side(spark, [partial(publish, edition, *item) for item in products.items()])
+        jobs = [partial(publish, edition, name, rows) for name, rows in products.items()]
+        reports += side_by_side(spark, jobs)
     return stacked(reports)

@@ -145,7 +145,7 @@ class Refresh:
     def _tag(self, inputs: Sequence[str], **options: object) -> str:
         # A version is known by its folder's name, so the lake's root may be spelt in any way.
         versions = (self.lake[name].latest() for name in inputs)
-        return digest(options, [version and version.path.rpartition("/")[2] for version in versions])
+        return digest(options, [last and last.path.rpartition("/")[2] for last in versions])
 
     def _make(
         self, product: str, build: Callable[..., DataFrame], *inputs: str, **options: object

@@ -35,7 +35,8 @@ def _golden(lake: Lake) -> DataFrame:
 
 def _document(answer: DataFrame, asked: str) -> dict:
     message = error_members(F.col("outcome"), F.lit(asked))["message"]
-    document = answer.drop("request_id").withColumn("message", message).first().asDict(recursive=True)
+    row = answer.drop("request_id").withColumn("message", message).first()
+    document = row.asDict(recursive=True)
     outcome, message = document.pop("outcome"), document.pop("message")
     return document if outcome == OK else {"error": outcome, "message": message, "input": asked}
 

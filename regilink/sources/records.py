@@ -26,7 +26,9 @@ TEXT_SCHEMA = "value string"
 LINES_PER_CHUNK = 200_000
 
 # What can be wrong with a record.
-TOO_FEW_FIELDS, TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_few_fields", "too_many_fields", "unclosed_quote"
+TOO_FEW_FIELDS = "too_few_fields"
+TOO_MANY_FIELDS = "too_many_fields"
+UNCLOSED_QUOTE = "unclosed_quote"
 
 _CHUNK = ["file_path", "chunk"]
 _LINE = [*_CHUNK, "line_no"]
@@ -40,7 +42,7 @@ def text_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def text_lines(text: DataFrame) -> DataFrame:
-    """The rows of a text source, batch or streaming, with their file's URI and their chunk of it."""
+    """The rows of a text source, batch or streaming, with their file's URI and their chunk."""
     return text.select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("chunk"),
@@ -74,7 +76,7 @@ def _outside_quotes(text: Column, separator: str) -> Column:
 
 
 def fields(record: Column, separator: str, width: int) -> Column:
-    """A record's fields ``c0``, ``c1``, ..., and its text as ``misfit`` unless there are ``width``."""
+    """A record's fields ``c0``, ``c1``, ..., and its text as ``misfit`` unless it has ``width``."""
     schema = ", ".join(f"{name} string" for name in [*(f"c{at}" for at in range(width)), "misfit"])
     options = {
         "sep": separator,
@@ -100,7 +102,7 @@ def chunk_outline(lines: DataFrame, separator: str) -> DataFrame:
         F.sort_array(F.collect_list(odd_line)).alias("odd"),
     )
 
-    # After a line that cannot open a value none is open; each odd line after that changes the state.
+    # No value is open after an odd line that cannot open one; each later odd line changes that.
     file = Window.partitionBy("file_path")
     in_order, count = file.orderBy("chunk"), F.array_size("odd")
     from_end = F.array_position(F.reverse("odd.opens"), False)
@@ -131,7 +133,8 @@ def _marked_lines(outline: DataFrame) -> DataFrame:
     """
     carried = F.struct(F.col("first_line").alias("line_no"), F.col("starts_open").alias("opens"))
     in_order = Window.partitionBy(*_CHUNK).orderBy("place")
-    last_sure = F.coalesce(F.max(F.when(~F.col("line.opens"), F.col("place"))).over(in_order), F.lit(-1))
+    sure = F.when(~F.col("line.opens"), F.col("place"))
+    last_sure = F.coalesce(F.max(sure).over(in_order), F.lit(-1))
     opened_by = F.col("odd_before") + F.col("place")
     end = F.when(opened_by == F.col("odd_in_file"), F.col("line.line_no")).otherwise(
         F.coalesce(F.lead("line.line_no").over(in_order), "last_line")
@@ -142,14 +145,14 @@ def _marked_lines(outline: DataFrame) -> DataFrame:
         .where("is_open AND (place > 0 OR odd_before < odd_in_file)")
         .select(*_CHUNK, F.explode(F.sequence("line.line_no", "end")), opened_by)
     )
-    headers = outline.where("header_line IS NOT NULL").select(*_CHUNK, "header_line", F.lit(_HEADER))
+    headers = outline.select(*_CHUNK, "header_line", F.lit(_HEADER).alias("mark")).dropna()
     return materialize(spans.union(headers).toDF(*_LINE, "opened_by"), "marks")
 
 
 def records(lines: DataFrame, outline: DataFrame, separator: str, width: int) -> DataFrame:
     """The second pass: ``file_path``, ``fields`` and any ``reason`` to reject, for each record.
 
-    A rejected one has its text as ``record``. Headers and empty lines are left out. Lines are joined
+    A rejected one has its text as ``record``. Headers and empty lines go. Lines are joined
     into a good record only by well-formed quoted values, so none vanishes into a broken one. Only
     the lines of records with line breaks are gathered by a shuffle.
     """
@@ -164,7 +167,8 @@ def records(lines: DataFrame, outline: DataFrame, separator: str, width: int) ->
             .otherwise(TOO_MANY_FIELDS)
         )
         rejected = F.when(F.col("reason").isNotNull(), record).alias("record")
-        judged = rows.withColumn("fields", fields(record, separator, width)).withColumn("reason", reason)
+        judged = rows.withColumn("fields", fields(record, separator, width))
+        judged = judged.withColumn("reason", reason)
         return judged.select("file_path", "fields", "reason", rejected, *keep)
 
     is_whole, text = F.col("opened_by").isNull(), F.col("line_text")

@@ -61,7 +61,8 @@ def _status() -> Column:
 def _inspect(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each file with its status, and each record of the good files."""
     outline = records.chunk_outline(lines, SHARD_SEPARATOR)
-    files = outline.groupBy("file_path", _status().alias("status")).agg(F.sum("lines").alias("lines"))
+    status = _status().alias("status")
+    files = outline.groupBy("file_path", status).agg(F.sum("lines").alias("lines"))
     parsed = records.records(lines, outline, SHARD_SEPARATOR, len(SHARD_COLUMNS))
     return files, having_key(parsed, files.where(F.col("status") == "ok"), "file_path")
 

@@ -168,7 +168,8 @@ class Table:
         if not merges:
             return stored
         # The merges are small, so they are netted first and the table is joined only once.
-        schema = StructType([*without_bucket(stored).schema, StructField("_cleared", BooleanType())])
+        marker = StructField("_cleared", BooleanType())
+        schema = StructType([*without_bucket(stored).schema, marker])
         changes = [parquet_scan(self.spark, path, schema=schema) for path in merges]
         net = reduce(lambda old, new: self._without_keys(old, new).unionByName(new), changes)
         untouched = self._without_keys(stored, parquet_scan(self.spark, *merges, schema=schema))
