@@ -57,7 +57,7 @@ def upsert_golden_record(spark: SparkSession, folder: str) -> DataFrame:
 def update_search_index(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the change feed to the stored index, and list the tokens whose reach changed."""
     data = Dataset(spark, folder)
-    publish_search_index(data.lake, unflagged_documents(data.establishments))
+    publish_search_index(data.lake, data.establishments)
     documents = unflagged_documents(surviving(data.changes))
     return incremental.update_search_index(data.lake, data.changes, documents)
 

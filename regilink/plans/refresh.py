@@ -19,7 +19,7 @@ from regilink.linkage.keys import MatchRules
 from regilink.linkage.links import link_registries, report_link_count
 from regilink.operators import gold, normalize
 from regilink.operators.normalize import BAN, RNA, SIRENE
-from regilink.plans.lake import Lake
+from regilink.plans.lake import SEARCH_TABLES, Lake
 from regilink.search import index
 from regilink.sources.csv import csv_scan, sample_source
 from regilink.sources.filesystem import literal_pattern
@@ -165,16 +165,27 @@ def indexed_documents(records: DataFrame) -> DataFrame:
     return index.tokenised(index.search_documents(records))
 
 
-def publish_search_index(lake: Lake, documents: DataFrame) -> index.SearchIndex:
-    """Index documents and store the result in place of the lake's index."""
-    stored = lake["search_view"].replace_with_buckets(
-        index.tokenised(documents), digest(lake["search_view"].latest())
-    )
+def publish_search_index(
+    lake: Lake, establishments: DataFrame, records: Callable[[], DataFrame] | None = None
+) -> index.SearchIndex:
+    """Index silver establishments and store the result in place of the lake's index.
+
+    ``records`` makes their gold records, if the documents are to have a city and a flag. Postings
+    and vocabulary need neither, so they are written while the links are still being found.
+    """
+    searchable = index.tokenised(index.unflagged_documents(establishments))
+    view, postings, vocabulary = (lake[name] for name in SEARCH_TABLES)
+
+    def write_documents() -> DataFrame:
+        documents = indexed_documents(records()) if records else searchable
+        return view.replace_with_buckets(documents, digest(view.latest()))
+
     writes = [
-        lambda: lake["search_postings"].replace_with_buckets(index.postings(stored)),
-        lambda: lake["search_vocabulary"].replace_with_buckets(index.vocabulary(stored)),
+        write_documents,
+        lambda: postings.replace_with_buckets(index.postings(searchable)),
+        lambda: vocabulary.replace_with_buckets(index.vocabulary(searchable)),
     ]
-    return index.SearchIndex(stored, *side_by_side(lake.spark, writes))
+    return index.SearchIndex(*side_by_side(lake.spark, writes))
 
 
 def refresh_registry(

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from regilink.dataset import Dataset
 from regilink.plans.refresh import publish_search_index
 from regilink.search import answers, forms, index, submissions, suggestions
+from regilink.threads import side_by_side
 
 
 def _published_index(data: Dataset) -> index.SearchIndex:
-    return publish_search_index(data.lake, index.search_documents(data.records))
+    return publish_search_index(data.lake, data.establishments, lambda: data.records)
 
 
 def _unflagged_index(data: Dataset) -> index.SearchIndex:
@@ -21,7 +22,11 @@ def _vocabulary(data: Dataset) -> DataFrame:
 
 def _hits(spark: SparkSession, folder: str, form: str) -> DataFrame:
     data = Dataset(spark, folder)
-    return answers.search_hits(_unflagged_index(data), data["search_requests"], form)
+    steps = [
+        lambda: _unflagged_index(data),
+        lambda: answers.stored_branches(data["search_requests"], form),
+    ]
+    return answers.hits_of_branches(*side_by_side(spark, steps))
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +42,8 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
 def search_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each search request from the published index, with ten results at most."""
     data = Dataset(spark, folder)
-    return answers.search_results(_published_index(data), data["search_requests"])
+    steps = [lambda: _published_index(data), lambda: answers.understand(data["search_requests"])]
+    return answers.search_results(*side_by_side(spark, steps))
 
 
 def search_terms(spark: SparkSession, folder: str) -> DataFrame:
