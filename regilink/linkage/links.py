@@ -53,12 +53,22 @@ def exact_name_join(
 
 
 def fuzzy_name_join(
-    left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES
+    left: DataFrame, right: DataFrame, rules: MatchRules = DEFAULT_RULES, ascending: bool = False
 ) -> DataFrame:
-    """``left_id``, ``right_id`` and ``score`` for every two keys that satisfy the fuzzy rule."""
+    """``left_id``, ``right_id`` and ``score`` for every two keys that satisfy the fuzzy rule.
+
+    With ``ascending``, two names are scored only if some left id is smaller than some right one.
+    """
     has_common_name = busy_keys(left, right, ["code_postal", "name_clean"]) is not None
     left, right = fuzzy_side(left, "left", rules), fuzzy_side(right, "right", rules)
-    matches = similar_names(left, right, rules.threshold).join(right, RIGHT_NAME)
+    if ascending:
+        firsts = left.groupBy(*LEFT_NAME).agg(F.min("left_id").alias("first"))
+        lasts = right.groupBy(*RIGHT_NAME).agg(F.max("right_id").alias("last"))
+        in_order = F.col("first") < F.col("last")
+        names = similar_names(firsts, lasts, rules.threshold, ["first", "last"], only=in_order)
+    else:
+        names = similar_names(left, right, rules.threshold)
+    matches = names.join(right, RIGHT_NAME)
     if has_common_name:
         # One pair of names then stands for more pairs of ids than one task should produce.
         pairs = tiled_join(left, materialize(matches, "similar-names"), LEFT_NAME)
@@ -197,8 +207,9 @@ def report_link_count(links: DataFrame) -> None:
 
 def duplicate_records(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
     """Pairs of ids within one registry that the rules would link: ``id_a < id_b`` and ``score``."""
+    fuzzy = fuzzy_name_join(keys, keys, rules, ascending=True)
     return (
-        _both_rules(keys, keys, rules)
+        union_links(exact_name_join(keys, keys, rules), fuzzy)
         .where(F.col("left_id") < F.col("right_id"))
         .select(F.col("left_id").alias("id_a"), F.col("right_id").alias("id_b"), "score")
     )

@@ -42,17 +42,20 @@ def similar_names(
     threshold: float,
     keep: Sequence[str] = (),
     tile_rows: int = TILE_ROWS,
+    only: Column | None = None,
 ) -> DataFrame:
     """Every ``left_name`` and different ``right_name`` of a postal code that reach a ``score``.
 
-    ``keep`` names further columns, of either side, to carry along.
+    ``keep`` names further columns, of either side, to carry along, and ``only`` is a condition on
+    them that spares pairs from being scored.
     """
 
     def distinct(rows: DataFrame, name: list[str]) -> DataFrame:
         return rows.select(*name, *(column for column in keep if column in rows.columns)).distinct()
 
     names = distinct(left, LEFT_NAME), distinct(right, RIGHT_NAME)
-    pairs = _scored(*names, similarity_ceiling() >= threshold, tile_rows)
+    may_pass = similarity_ceiling() >= threshold
+    pairs = _scored(*names, may_pass if only is None else may_pass & only, tile_rows)
     return pairs.where((F.col("score") >= threshold) & (F.col("left_name") != F.col("right_name")))
 
 

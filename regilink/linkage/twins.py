@@ -47,3 +47,10 @@ def weighted_links(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Weight
 def link_count(weighted: WeightedLinks) -> DataFrame:
     """One row with the number of ``links``."""
     return weighted.links.agg(F.expr("zeroifnull(sum(siret_twins * id_rna_twins)) AS links"))
+
+
+def links_of_every_siret(weighted: WeightedLinks) -> DataFrame:
+    """Each ``siret`` with each delegate ``id_rna`` that it links to, and its ``id_rna_twins``."""
+    links = materialize(weighted.links.withColumnRenamed("siret", "delegate"), "links")
+    expanded = skew_safe_join(sides(weighted.members)[0], links, "delegate")
+    return expanded.selectExpr("record_id AS siret", "id_rna", "id_rna_twins")

@@ -108,7 +108,9 @@ def _unit_links(establishments: DataFrame, links: DataFrame) -> DataFrame:
     A placeholder siret can have many sirens and many links, so the two are not paired up. Each
     unit takes the number of links of its most linked siret, and lists only what its others add.
     """
-    degrees = links.groupBy("siret").agg(F.count("*").alias("associations"))
+    if "id_rna_twins" not in links.columns:
+        links = links.withColumn("id_rna_twins", F.lit(1))
+    degrees = links.groupBy("siret").agg(F.sum("id_rna_twins").alias("associations"))
     linked = skew_safe_join(establishments.select("siren", "siret"), degrees, "siret").distinct()
     linked = materialize(linked, "linked-sites")
     units = linked.groupBy("siren").agg(
@@ -118,16 +120,19 @@ def _unit_links(establishments: DataFrame, links: DataFrame) -> DataFrame:
         skew_safe_join(linked, units, "siren")
         .where(F.col("siret") != F.col("main.siret"))
         .join(links, "siret")
-        .select("siren", "main.siret", "id_rna")
+        .select("siren", "main.siret", "id_rna", "id_rna_twins")
     )
     additions = lacking_key(of_others, links, ["siret", "id_rna"]).distinct()
     return units.select("siren", "linked", "main.associations").unionByName(
-        additions.select("siren", F.lit(1).alias("associations")), allowMissingColumns=True
+        additions.selectExpr("siren", "id_rna_twins AS associations"), allowMissingColumns=True
     )
 
 
 def legal_units(establishments: DataFrame, links: DataFrame) -> DataFrame:
-    """Per siren: its distinct establishments, active ones, départements, links and associations."""
+    """Per siren: its distinct establishments, active ones, départements, links and associations.
+
+    A link may stand for those to several associations, whose number is then in ``id_rna_twins``.
+    """
     rows = require_columns(establishments, ["siren"])
     sites = rows.groupBy("siren", "siret").agg(
         F.lit(1).alias("establishments"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.dataset import Dataset
+from regilink.linkage.twins import links_of_every_siret, weighted_links
 from regilink.operators import changes, gold, lookup, quality, sketches
 
 
@@ -52,7 +53,7 @@ def area_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def legal_units(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up each legal unit's establishments, their spread and their links."""
     data = Dataset(spark, folder)
-    return gold.legal_units(data.establishments, data.links)
+    return gold.legal_units(data.establishments, links_of_every_siret(weighted_links(data.keys)))
 
 
 def entity_cards(spark: SparkSession, folder: str) -> DataFrame:
