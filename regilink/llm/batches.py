@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times the size of their texts, so tasks take this much at a time.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = ord(" ")
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
@@ -26,17 +26,24 @@ BY_WHITESPACE = word_table(string.whitespace.encode())
 BY_PUNCTUATION = word_table(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 
-def text_slices(
-    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
-) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Runs of whole rows with about ``max_bytes`` of ``text``, and those texts; null is empty."""
+def row_slices(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Runs of whole rows with about ``max_bytes`` of ``text``."""
     for batch in filter(len, batches):
-        texts = batch["text"].cast(pa.large_binary()).fill_null(b"")
-        ends = np.cumsum(pc.binary_length(texts).to_numpy())
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         even_size = ends[-1] // (ends[-1] // max_bytes + 1) + 1
         cuts = np.flatnonzero(np.diff(ends // even_size)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
-            yield batch[start:stop], texts[start:stop].to_pylist()
+            yield batch[start:stop]
+        # Workers outlive their tasks, and Arrow would keep the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The :func:`row_slices`, each with its texts as bytes; a null text is empty."""
+    for rows in row_slices(batches, max_bytes):
+        yield rows, rows["text"].cast(pa.large_binary()).fill_null(b"").to_pylist()
 
 
 def per_text(compute: Callable[[list[bytes]], pa.Array], schema: str, text: Column | str) -> Column:

@@ -5,7 +5,8 @@ lower-cased. A match counts once it reaches the length limit, ``window`` words,
 of a shorter item.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ AUTOMATON_BYTES = 2_000_000
 
 _FINDINGS = (
     "struct<n_words: bigint, n_hit: bigint, longest_match: bigint,"
-    " spans: array<struct<start: bigint, end: bigint>>, item_ids: array<string>>"
+    " spans: array<struct<start: bigint, end: bigint>>, item_ids: array<string>, mended: string>"
 )
 
 
@@ -75,6 +76,8 @@ class _Matcher:
             found["item_ids"] = sorted(ids.union(found["item_ids"]) - {None})
             found["spans"] = _merged(found["spans"])
             found["n_hit"] = sum(span["end"] - span["start"] for span in found["spans"])
+            ranges = (words.byte_range(text, span["start"], span["end"]) for span in found["spans"])
+            found["mended"] = _without(texts[text], ranges)
         for found, count in zip(findings, words.counts.tolist()):
             found["n_words"] = count
         return findings
@@ -90,6 +93,12 @@ def _merged(spans: list[dict]) -> list[dict]:
     return merged
 
 
+def _without(text: bytes, ranges: Iterable[tuple[int, int]]) -> str:
+    cuts = [0, *chain.from_iterable(ranges), len(text)]
+    kept = (text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
+    return b"".join(kept).decode(errors="replace")
+
+
 def _matchers(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[_Matcher]:
     """One matcher at least, and as many as it takes for each to keep within the size bound."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.col("text") != "")
@@ -114,7 +123,7 @@ def _examined(
     documents: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int
 ) -> DataFrame:
     """Each document as ``row``, with what is ``found`` in it. One pass per automaton."""
-    nothing = F.expr(f"cast(struct(0, 0, 0, array(), array()) AS {_FINDINGS})")
+    nothing = F.expr(f"cast(struct(0, 0, 0, array(), array(), NULL) AS {_FINDINGS})")
     rows = documents.select(F.struct("*").alias("row"), nothing.alias("found"))
     for number, matcher in enumerate(_matchers(benchmark, window, automaton_bytes)):
         if number:
@@ -132,8 +141,9 @@ def find_contamination(
     """A row per document: where its ``text`` matches the ``text`` of benchmark items.
 
     The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside matches), ``longest_match``,
-    ``spans`` (merged ranges of word positions, end excluded) and ``item_ids`` (sorted as strings).
-    Documents are never shuffled, and the result does not depend on ``automaton_bytes``.
+    ``spans`` (merged ranges of word positions, end excluded), ``item_ids`` (sorted as strings) and
+    ``mended`` (the text without the spans; null if there are none). Documents are never shuffled,
+    and the result does not depend on ``automaton_bytes``.
 
     A null text has no words, and an item without words matches nothing. An item without an id
     matches but is not listed; one with a repeated id is listed once. Repeated documents stay
@@ -142,17 +152,6 @@ def find_contamination(
     return _examined(documents, benchmark, window, automaton_bytes).select("row.doc_id", "found.*")
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    def mended(text: bytes, own: list[dict]) -> bytes:
-        words = Words([text], BY_PUNCTUATION)
-        edges = (at for span in own for at in words.byte_range(0, span["start"], span["end"]))
-        cuts = [0, *edges, len(text)]
-        return b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-
-    pairs = zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist())
-    return pa.array([text and mended(text, own) for text, own in pairs], "binary").view("string")
-
-
 def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -167,7 +166,5 @@ def decontaminate(
     """
     rows = _examined(documents, benchmark, window, automaton_bytes)
     rows = rows.where(F.col("found.n_hit") <= max_coverage * F.col("found.n_words"))
-    hit_text = F.when(F.col("found.n_hit") > 0, F.col("row.text"))
-    mended = F.arrow_udf(_without_spans, "string")(hit_text, "found.spans")
-    row = F.col("row").withField("text", F.coalesce(mended, "row.text"))
+    row = F.col("row").withField("text", F.coalesce("found.mended", "row.text"))
     return rows.select(row.alias("row")).select("row.*")

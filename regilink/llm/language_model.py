@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regilink.llm.batches import BY_WHITESPACE, Words, offsets, text_slices
+from regilink.llm.batches import BY_WHITESPACE, Words, offsets, row_slices, text_slices
 from regilink.llm.recurrent import END, Network, Shape, Trainer
 from regilink.operators.joins import skew_safe_join
 from regilink.sources.scratch import materialize
@@ -111,7 +111,7 @@ def _trained(
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, tokens = Trainer(network, rate, window, lanes), 0
-        for rows, _ in text_slices(batches, _SLICE_BYTES):
+        for rows in row_slices(batches, _SLICE_BYTES):
             words, bounds = _words(rows)
             stream = np.insert(_symbols(words, _ranks(words, own), len(own)), bounds[1:], END)
             trainer.learn(stream)
@@ -207,7 +207,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = np.append(np.log10(common["count"].to_numpy() + 1.0), 0)
-        for rows, _ in text_slices(batches, _SLICE_BYTES):
+        for rows in row_slices(batches, _SLICE_BYTES):
             words, bounds = _words(rows)
             ranks = _ranks(words, common["word"])
             stream = np.insert(_symbols(words, ranks, own_symbols), bounds[1:], END)

@@ -8,10 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regilink.llm.batches import binary_array, offsets, run_numbers, run_places, text_slices
+from regilink.llm.batches import binary_array, offsets, run_numbers, run_places
 from regilink.llm.bin_packing import GROUPS, Layout, plan_bins
 from regilink.llm.prefix_sums import with_running_total
-from regilink.llm.tokens import ENCODE_BYTES, Encoder
+from regilink.llm.tokens import Encoder
 from regilink.operators.joins import task_count
 from regilink.sources.scratch import materialize
 
@@ -29,8 +29,7 @@ def cut_pieces(
     """
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in text_slices(batches, ENCODE_BYTES):
-            ids, bounds = encoder.encode(texts)
+        for rows, ids, bounds in encoder.encoded(batches):
             sizes = np.diff(bounds) + 1
             counts = -(-sizes // capacity)
             row, piece = run_numbers(counts), run_places(counts)

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -9,10 +10,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from regilink.llm.batches import binary_array, offsets
+from regilink.llm.batches import binary_array, offsets, row_slices, text_slices
 
-# Larger slices repeat more of their words, and each distinct word is encoded only once.
-ENCODE_BYTES = 20 << 20
+# Within this much text, each distinct word is encoded only once.
+_SHARED_BYTES = 20 << 20
 
 _CHUNKS_PER_CALL = 512
 
@@ -88,11 +89,20 @@ class Encoder:
         bounds = np.searchsorted(offsets(self._token_bytes[ids]), chunk_ends)
         return pa.ListArray.from_arrays(bounds, ids)
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in a row, as unsigned 32-bit numbers, and each text's bounds."""
-        data, text_bounds = b"".join(texts), offsets(list(map(len, texts)))
-        cuts = _chunk_bounds(data, text_bounds)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        ids = self._encode_chunks(chunks.dictionary).take(chunks.indices)
-        bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
-        return ids.flatten().to_numpy(), bounds.astype(np.int64)
+    def encoded(
+        self, batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few rows at a time, the unsigned 32-bit ids of their texts, and the texts' bounds."""
+        for many in row_slices(batches, _SHARED_BYTES):
+            slices, chunks = [], []
+            for rows, texts in text_slices([many]):
+                data, text_bounds = b"".join(texts), offsets(list(map(len, texts)))
+                cuts = _chunk_bounds(data, text_bounds)
+                slices.append((rows, np.searchsorted(cuts, text_bounds)))
+                chunks.append(binary_array(data, cuts).dictionary_encode())
+            chunks = pa.chunked_array(chunks).unify_dictionaries().chunks
+            distinct = self._encode_chunks(chunks[0].dictionary)
+            for (rows, first_chunks), own in zip(slices, chunks):
+                ids = distinct.take(own.indices)
+                bounds = ids.offsets.to_numpy()[first_chunks].astype(np.int64)
+                yield rows, ids.flatten().to_numpy(), bounds
