@@ -1,4 +1,8 @@
-"""Operators that prepare a text corpus for training language models."""
+"""Operators that prepare a text corpus for training language models.
+
+All of them take texts of any length whole, and give an empty result for an empty table. What each
+does with nulls, ties, repeated rows and clashing column names is in its own docstring.
+"""
 
 import sys
 

@@ -1,4 +1,9 @@
-"""The stages of corpus preparation. Each takes the session, documents and the folder of tables."""
+"""The stages of corpus preparation. Each takes the session, documents and the folder of tables.
+
+All but the last return the columns that they were given, extra ones included whatever their names,
+with ``n_chars`` counted again where texts may change. An empty table stays empty, and texts of any
+length are taken whole.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -32,30 +37,45 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labels it rejects nothing."""
+    """Drop what the quality classifier rejects. Without labels it rejects nothing.
+
+    A null text is judged as an empty one. Repeated rows stay or go together.
+    """
     model = train_quality_model(docs, training_labels(spark, folder))
     return _restored(score_quality(_carrying(docs), model).where(F.col("predicted") == 1), docs)
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove lines that many sources share, and the documents that had no other lines."""
+    """Remove lines that many sources share, and the documents that had no other lines.
+
+    Null and blank texts stay. A null source counts as none, and repeated rows fare alike.
+    """
     cleaned = remove_boilerplate(_carrying(docs, "doc_id", "source"))
     has_content = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
     return _recounted(_restored(cleaned.where(has_content), docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Null and blank texts are one group. A null id ranks last, and of repeated rows one stays.
+    """
     return JaccardJoin(docs).survivors()
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut benchmark passages out, and drop the documents that are mostly such passages."""
+    """Cut benchmark passages out, and drop the documents that are mostly such passages.
+
+    Null and empty texts stay, and repeated rows fare alike.
+    """
     return _recounted(decontaminate(docs, read_table(spark, folder, "benchmark")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into training sequences, and list where each piece goes."""
+    """Pack the documents into training sequences, and list where each piece goes.
+
+    A null or empty text is one end id. Every row is packed, even with a null or repeated id.
+    """
     return sequence_layout(docs)
 
 
