@@ -6,8 +6,9 @@ shingles are collapsed first. An LSH forest proposes which sets to compare, and
 verified on the whole sets.
 
 Pairs of sets are never shuffled. Sets that lie together in the forest are gathered into cells of
-bounded size, and one task compares two cells by a matrix product. A large group of near copies
-thus becomes many small tiles, and each pair of sets meets in one tile at most.
+bounded size, and one task compares two cells by a matrix product; each pair of sets meets in one
+such tile at most. In a group of many cells, the sets close enough to its common core are provably
+all linked, and are not compared with each other at all.
 
 Rows are told apart by ``doc_id`` and ``text``. Repeated rows are copies like any other, and a null
 id ranks last. Other columns play no part.
@@ -15,14 +16,22 @@ id ranks last. Other columns play no part.
 
 import hashlib
 from collections.abc import Callable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regilink.llm.batches import BY_WHITESPACE, Words, ngram_hashes, run_numbers, text_slices
+from regilink.llm.batches import text_slices
 from regilink.llm.lsh_forest import Forest, shared_nodes
+from regilink.llm.shingles import (
+    common_core,
+    component_roots,
+    hugs_core,
+    shingle_sets,
+    similarities,
+)
 from regilink.operators.components import connected_components
 from regilink.operators.joins import skew_safe_join, task_count, tiled_join
 from regilink.sources.scratch import materialize
@@ -34,59 +43,8 @@ _USUAL_TEXT_BYTES = 2_048
 # The size bound of a broadcast list of rows. A longer list is joined by a shuffle.
 MAX_BROADCAST_ROWS = 500_000
 
-_SHINGLES_PER_PRODUCT = 4_096
 _TILES_PER_BATCH = 256
-
-
-def shingle_sets(texts: list[bytes], shingle_words: int) -> list[np.ndarray]:
-    """The sorted, distinct 64-bit hashes of each text's shingles."""
-    words = Words(texts, BY_WHITESPACE)
-    shingles, bounds = ngram_hashes(words.hashes(), words.counts, shingle_words)
-    sets = map(np.sort, np.split(shingles, bounds[1:-1]))
-    return [own[np.concatenate([[True], own[1:] != own[:-1]])] for own in sets]
-
-
-def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
-    """The exact Jaccard similarity of every left set with every right one.
-
-    If both are the same list, a set's similarity with itself is given as 0.
-    """
-    sizes = [np.array(list(map(len, side))) for side in (left, right)]
-    sides = []
-    for side, own_sizes in zip((left, right), sizes):
-        shingles = np.concatenate(side)
-        order = np.argsort(shingles)
-        sides.append((shingles[order], run_numbers(own_sizes)[order], len(side)))
-    (ours, _, _), (theirs, _, _) = sides
-    holders = np.searchsorted(theirs, ours, "right") - np.searchsorted(theirs, ours)
-    common = ours[(holders > (left is right)) & np.concatenate([[True], ours[1:] != ours[:-1]])]
-
-    def incidence(columns: np.ndarray, shingles: np.ndarray, owners: np.ndarray, sets: int):
-        span = slice(shingles.searchsorted(columns[0]), shingles.searchsorted(columns[-1], "right"))
-        column = columns.searchsorted(shingles[span])
-        held = columns[column] == shingles[span]
-        matrix = np.zeros((sets, len(columns)), np.float32)
-        matrix[owners[span][held], column[held]] = 1
-        return matrix
-
-    shared = np.zeros((len(left), len(right)))
-    for start in range(0, len(common), _SHINGLES_PER_PRODUCT):
-        columns = common[start : start + _SHINGLES_PER_PRODUCT]
-        shared += incidence(columns, *sides[0]) @ incidence(columns, *sides[1]).T
-    if left is right:
-        np.fill_diagonal(shared, 0)
-    return shared / (np.add.outer(*sizes) - shared)
-
-
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """For each node of a symmetric adjacency matrix, the first node of its component."""
-    roots = np.full(len(linked), -1)
-    for node in range(len(linked)):
-        frontier = [node] if roots[node] < 0 else []
-        while len(frontier):
-            roots[frontier] = node
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
-    return roots
+_NO_CLIQUE = -1
 
 
 def _row_key() -> Column:
@@ -101,6 +59,18 @@ def _join_listed(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     return skew_safe_join(rows, listed, "row_key", how)
 
 
+def _shingled(sets: pa.StructArray, forest: Forest) -> list[np.ndarray]:
+    texts = sets.field("text").cast(pa.binary()).fill_null(b"").to_pylist()
+    return shingle_sets(texts, forest.shingle_words)
+
+
+def _clique_links(cells: DataFrame) -> DataFrame:
+    """Each set of a clique as ``a``, the clique's first as ``b``, and its ``links`` within it."""
+    members = cells.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.min("set_id").alias("b"), F.sum("copies").alias("n"))
+    return skew_safe_join(members, cliques, "clique").selectExpr("set_id", "b", "n - copies")
+
+
 class JaccardJoin:
     """The self-join of some documents. Making one reads and sketches them."""
 
@@ -134,50 +104,94 @@ class JaccardJoin:
         )
         self._sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()), "sets")
 
-    def _cells(self, nodes: DataFrame) -> DataFrame:
-        """The ``cell`` of each set that has candidates: a strip of the sets with its leader."""
-        members = nodes.select("set_id", "leader").distinct().join(self._sets, "set_id")
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        return materialize(shared_nodes(self._sets, self._forest), "nodes")
+
+    @cached_property
+    def _cells(self) -> DataFrame:
+        members = self._nodes.select("set_id", "leader").distinct().join(self._sets, "set_id")
+        return self._dealt(members.select("*", "first.row_key", F.lit(_NO_CLIQUE).alias("clique")))
+
+    def _dealt(self, members: DataFrame) -> DataFrame:
+        """Give sets their ``cell``: one of the ``strips`` of those with their leader and clique."""
+        group = ["leader", "clique"]
+        members = members.select("set_id", "copies", "bytes", "row_key", *group)
         load = F.greatest(F.col("bytes") / _USUAL_TEXT_BYTES, F.lit(1))
-        needed = F.ceil(F.sum(load) / self._cell_sets)
-        strips = members.groupBy("leader").agg(needed.alias("strips"))
-        cell = F.xxhash64("leader", F.pmod(F.xxhash64("set_id"), "strips")).alias("cell")
-        cells = skew_safe_join(members, strips, "leader")
-        return materialize(cells.select("set_id", "copies", "first.row_key", cell), "cells")
-
-    def _tiles(self) -> DataFrame:
-        """A row for each cell, or two cells, that hold a candidate pair, with their texts."""
-        nodes = materialize(shared_nodes(self._sets, self._forest), "nodes")
-        cells = self._cells(nodes)
-        present = nodes.join(cells, "set_id").groupBy("node", "cell")
+        strips = members.groupBy(*group).agg(F.ceil(F.sum(load) / self._cell_sets).alias("strips"))
+        strip = F.pmod(F.xxhash64("set_id"), "strips")
+        cells = skew_safe_join(members, strips, group).withColumn("strip", strip)
+        return materialize(cells.withColumn("cell", F.xxhash64(*group, "strip")), "cells")
+
+    def _contents(self, cells: DataFrame, *keep: str) -> DataFrame:
+        """A row per cell, with its ``sets`` and their texts."""
+        texts = self._documents.select(F.col("doc_id").cast("long"), _row_key(), "text")
+        sets = F.collect_set(F.struct("set_id", "doc_id", "copies", "text")).alias("sets")
+        return _join_listed(texts, cells, "inner").groupBy("cell", *keep).agg(sets)
+
+    def _cells_with_cliques(self) -> DataFrame:
+        """The cells dealt anew, with the sets that hug the core of a large group set apart.
+
+        Any core gives exact results, so that of the group's first cell will do.
+        """
+        forest, large = self._forest, self._cells.where(F.col("strips") > 1)
+        if large.isEmpty():
+            return self._cells
+
+        def core(cells: pa.Array) -> pa.Array:
+            return pa.array([common_core(_shingled(c.values, forest)).tobytes() for c in cells])
+
+        def hugging(cells: pa.Array, cores: pa.Array) -> pa.Array:
+            def ids(sets: pa.StructArray, own: np.ndarray) -> list[int]:
+                hugs = [hugs_core(one, own, forest.threshold) for one in _shingled(sets, forest)]
+                return sets.field("set_id").filter(hugs).to_pylist()
+
+            cores = (np.frombuffer(own, np.uint64) for own in cores.to_pylist())
+            return pa.array(map(ids, (cell.values for cell in cells), cores), pa.list_(pa.int64()))
+
+        contents = materialize(self._contents(large, "leader", "strip"), "contents")
+        cores = contents.where("strip = 0").select("leader", F.arrow_udf(core, "binary")("sets"))
+        close = F.arrow_udf(hugging, "array<long>").asNondeterministic()("sets", "core")
+        cliques = (
+            skew_safe_join(contents, cores.toDF("leader", "core"), "leader")
+            .select(close.alias("close"), F.col("leader").alias("clique"))
+            .select(F.explode("close").alias("set_id"), "clique")
+        )
+        members = self._cells.drop("clique").join(materialize(cliques, "cliques"), "set_id", "left")
+        return self._dealt(members.fillna(_NO_CLIQUE, ["clique"]))
+
+    def _tiles(self, cells: DataFrame) -> DataFrame:
+        """A row for each cell, or two cells, with a candidate pair that is not inside a clique."""
+        present = self._nodes.join(cells, "set_id").groupBy("node", "clique", "cell")
         present = materialize(present.agg(F.max("reaches").alias("reaches")), "present")
-        reaching = present.where("reaches").select("node", F.col("cell").alias("other"))
+        reaching = present.where("reaches").selectExpr("node", "clique AS own", "cell AS other")
+        reached = (
+            skew_safe_join(reaching, present.select("node", "clique").distinct(), "node")
+            .where((F.col("own") == _NO_CLIQUE) | (F.col("own") != F.col("clique")))
+            .drop("own")
+        )
         tiles = (
-            tiled_join(reaching, present.select("node", "cell"), ["node"])
+            tiled_join(reached, present.drop("reaches"), ["node", "clique"])
             .select(F.array_distinct(F.sort_array(F.array("cell", "other"))).alias("tile"))
             .distinct()
             .withColumn("cell", F.explode("tile"))
         )
-        texts = self._documents.select(F.col("doc_id").cast("long"), _row_key(), "text")
-        contents = (
-            _join_listed(texts, cells, "inner")
-            .groupBy("cell")
-            .agg(F.collect_set(F.struct("set_id", "doc_id", "copies", "text")).alias("sets"))
-        )
         return (
-            skew_safe_join(tiles, contents, "cell")
+            skew_safe_join(tiles, self._contents(cells), "cell")
             .repartition(task_count(tiles.sparkSession), "tile")
             .groupBy("tile")
             .agg(F.collect_list("sets").alias("cells"))
             .select(F.flatten("cells").alias("sets"), F.array_size(F.col("cells")[0]).alias("left"))
         )
 
-    def _verified(self, report: Callable[[pa.Array, np.ndarray], list], schema: str) -> DataFrame:
+    def _verified(
+        self, cells: DataFrame, report: Callable[[pa.Array, np.ndarray], list], schema: str
+    ) -> DataFrame:
         """What ``report`` makes of each tile's sets and of its matrix of passing similarities."""
         forest, names = self._forest, [column.split()[0] for column in schema.split(", ")]
 
         def compare(sets: pa.StructArray, split: int) -> pa.RecordBatch:
-            texts = sets.field("text").cast(pa.binary()).to_pylist()
-            shingles = shingle_sets([text or b"" for text in texts], forest.shingle_words)
+            shingles = _shingled(sets, forest)
             left = shingles[:split]
             right = shingles[split:] or left
             scores = np.zeros((len(sets), len(sets)))
@@ -191,7 +205,7 @@ class JaccardJoin:
                     tiles = zip(*batch[start : start + _TILES_PER_BATCH].columns)
                     yield pa.concat_batches([compare(sets.values, n.as_py()) for sets, n in tiles])
 
-        return self._tiles().mapInArrow(verify, schema)
+        return self._tiles(cells).mapInArrow(verify, schema)
 
     def members(self) -> DataFrame:
         """Each ``doc_id`` and its ``representative``: the smallest id with the same shingles."""
@@ -208,7 +222,7 @@ class JaccardJoin:
             ends = np.nonzero(np.triu(scores))
             return [*(sets.field("doc_id").take(end) for end in ends), scores[ends]]
 
-        links = self._verified(report, "a long, b long, similarity double")
+        links = self._verified(self._cells, report, "a long, b long, similarity double")
         ids = F.array_sort(F.array("a", "b"))
         return links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "similarity")
 
@@ -218,9 +232,11 @@ class JaccardJoin:
         def report(sets: pa.StructArray, scores: np.ndarray) -> list:
             ids, linked = sets.field("set_id").to_numpy(), scores > 0
             links = linked @ sets.field("copies").to_numpy()
-            return [column[links > 0] for column in (ids, ids[_roots(linked)], links)]
+            return [column[links > 0] for column in (ids, ids[component_roots(linked)], links)]
 
-        found = materialize(self._verified(report, "a long, b long, links long"), "links")
+        cells = self._cells_with_cliques()
+        compared = self._verified(cells, report, "a long, b long, links long")
+        found = materialize(compared.union(_clique_links(cells)), "links")
         components = connected_components(found.where("a != b")).toDF("set_id", "component")
         links = found.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("links"))
         sets = (
