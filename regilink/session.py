@@ -7,8 +7,6 @@ DEFAULTS = {
     "spark.app.name": "regilink",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Noting the Python line of every column expression takes longer than building the expression.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a batch compiles more classes than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where a following aggregate then needs a shuffle of its own.

@@ -6,15 +6,6 @@ from pyspark.sql import SparkSession
 
 from tests import samples
 
-# The tests are thousands of tiny jobs, whose time goes into building and compiling their plans.
-QUICK_SMALL_JOBS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-}
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,7 +16,6 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=QUICK_SMALL_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
