@@ -123,39 +123,46 @@ class JaccardJoin:
         cells = skew_safe_join(members, strips, group).withColumn("strip", strip)
         return materialize(cells.withColumn("cell", F.xxhash64(*group, "strip")), "cells")
 
-    def _contents(self, cells: DataFrame, *keep: str) -> DataFrame:
-        """A row per cell, with its ``sets`` and their texts."""
+    @cached_property
+    def _texts(self) -> DataFrame:
+        """The sets in cells with their texts, picked out of the corpus once for all later steps."""
         texts = self._documents.select(F.col("doc_id").cast("long"), _row_key(), "text")
+        return materialize(_join_listed(texts, self._cells, "inner"), "texts")
+
+    def _contents(self, cells: DataFrame) -> DataFrame:
+        """A row per cell, with its ``sets`` and their texts."""
+        texts = self._texts.select("doc_id", "row_key", "text")
         sets = F.collect_set(F.struct("set_id", "doc_id", "copies", "text")).alias("sets")
-        return _join_listed(texts, cells, "inner").groupBy("cell", *keep).agg(sets)
+        return _join_listed(texts, cells, "inner").groupBy("cell").agg(sets)
 
     def _cells_with_cliques(self) -> DataFrame:
         """The cells dealt anew, with the sets that hug the core of a large group set apart.
 
         Any core gives exact results, so that of the group's first cell will do.
         """
-        forest, large = self._forest, self._cells.where(F.col("strips") > 1)
-        if large.isEmpty():
+        forest, is_large = self._forest, F.col("strips") > 1
+        if self._cells.where(is_large).isEmpty():
             return self._cells
 
         def core(cells: pa.Array) -> pa.Array:
             return pa.array([common_core(_shingled(c.values, forest)).tobytes() for c in cells])
 
-        def hugging(cells: pa.Array, cores: pa.Array) -> pa.Array:
-            def ids(sets: pa.StructArray, own: np.ndarray) -> list[int]:
-                hugs = [hugs_core(one, own, forest.threshold) for one in _shingled(sets, forest)]
-                return sets.field("set_id").filter(hugs).to_pylist()
-
-            cores = (np.frombuffer(own, np.uint64) for own in cores.to_pylist())
-            return pa.array(map(ids, (cell.values for cell in cells), cores), pa.list_(pa.int64()))
-
-        contents = materialize(self._contents(large, "leader", "strip"), "contents")
-        cores = contents.where("strip = 0").select("leader", F.arrow_udf(core, "binary")("sets"))
-        close = F.arrow_udf(hugging, "array<long>").asNondeterministic()("sets", "core")
+        def hugging(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, texts in text_slices(batches):
+                cores = (np.frombuffer(own.as_buffer(), np.uint64) for own in rows["core"])
+                pairs = zip(shingle_sets(texts, forest.shingle_words), cores)
+                hugs = [hugs_core(*pair, forest.threshold) for pair in pairs]
+                yield rows.select(["set_id", "clique"]).filter(hugs)
+
+        large = self._texts.where(is_large)
+        firsts = large.where("strip = 0").groupBy("leader")
+        firsts = firsts.agg(F.collect_set(F.struct("text")).alias("sets"))
+        cores = firsts.select("leader", F.arrow_udf(core, "binary")("sets").alias("core"))
         cliques = (
-            skew_safe_join(contents, cores.toDF("leader", "core"), "leader")
-            .select(close.alias("close"), F.col("leader").alias("clique"))
-            .select(F.explode("close").alias("set_id"), "clique")
+            skew_safe_join(large, materialize(cores, "cores"), "leader")
+            .selectExpr("set_id", "leader AS clique", "text", "core")
+            .mapInArrow(hugging, "set_id long, clique long")
+            .distinct()
         )
         members = self._cells.drop("clique").join(materialize(cliques, "cliques"), "set_id", "left")
         return self._dealt(members.fillna(_NO_CLIQUE, ["clique"]))
