@@ -6,6 +6,7 @@ of a shorter item.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from regilink.llm.automaton import SuffixAutomaton
 from regilink.llm.batches import BY_PUNCTUATION, Words, text_slices
 from regilink.llm.prefix_sums import with_running_total
+from regilink.operators.joins import skew_safe_join
 from regilink.sources.scratch import materialize
 
 WINDOW = 10
@@ -70,16 +72,17 @@ class _Matcher:
                 found["spans"].append({"start": first + start, "end": first + end})
                 found["longest_match"] = max(found["longest_match"], length)
                 states.setdefault(text, set()).add(state)
-        for text, own in states.items():
-            found = findings[text]
+        for text, (found, count) in enumerate(zip(findings, words.counts.tolist())):
+            found["n_words"] = count
+            if not found["spans"]:
+                continue
+            own = states.get(text, ())
             ids = {self.item_ids[item] for state in own for item in self.automaton.items_of[state]}
             found["item_ids"] = sorted(ids.union(found["item_ids"]) - {None})
             found["spans"] = _merged(found["spans"])
             found["n_hit"] = sum(span["end"] - span["start"] for span in found["spans"])
             ranges = (words.byte_range(text, span["start"], span["end"]) for span in found["spans"])
             found["mended"] = _without(texts[text], ranges)
-        for found, count in zip(findings, words.counts.tolist()):
-            found["n_words"] = count
         return findings
 
 
@@ -119,17 +122,47 @@ def _with_matches(matcher: _Matcher, text: Column, findings: Column) -> Column:
     return F.arrow_udf(extended, _FINDINGS).asNondeterministic()(text, findings)
 
 
+def _nothing_found() -> Column:
+    return F.expr(f"cast(struct(0, 0, 0, array(), array(), NULL) AS {_FINDINGS})")
+
+
+def _text_key(text: str) -> Column:
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)).alias("text_key")
+
+
+def _stored_matches(documents: DataFrame, matcher: _Matcher) -> DataFrame:
+    """What one automaton finds, by ``text_key``. Clean documents leave no row."""
+    found = _with_matches(matcher, F.col("text"), _nothing_found()).alias("found")
+    hit = documents.select("text", found).where("found.n_hit > 0")
+    matches = hit.select(_text_key("text"), "found.longest_match", "found.spans", "found.item_ids")
+    return materialize(matches.distinct(), "matches")
+
+
+def _pooled(matches: list[DataFrame]) -> DataFrame:
+    """What several automata have ``found``, in one row per ``text_key``."""
+    found = _nothing_found().withField("longest_match", F.max("longest_match"))
+    for name in ("spans", "item_ids"):
+        found = found.withField(name, F.flatten(F.collect_list(name)))
+    pooled = reduce(DataFrame.union, matches).groupBy("text_key").agg(found.alias("found"))
+    return materialize(pooled, "matches")
+
+
 def _examined(
     documents: DataFrame, benchmark: DataFrame, window: int, automaton_bytes: int
 ) -> DataFrame:
-    """Each document as ``row``, with what is ``found`` in it. One pass per automaton."""
-    nothing = F.expr(f"cast(struct(0, 0, 0, array(), array(), NULL) AS {_FINDINGS})")
-    rows = documents.select(F.struct("*").alias("row"), nothing.alias("found"))
-    for number, matcher in enumerate(_matchers(benchmark, window, automaton_bytes)):
-        if number:
-            rows = materialize(rows, "examined")
-        rows = rows.withColumn("found", _with_matches(matcher, F.col("row.text"), F.col("found")))
-    return rows
+    """Each document as ``row``, with what is ``found`` in it.
+
+    Every automaton reads the texts once. All but one store just their matches, and that one adds
+    its own to them, so the corpus is never written however many automata there are.
+    """
+    matchers = _matchers(benchmark, window, automaton_bytes)
+    final = next(matchers)
+    rows, earlier = documents.select(F.struct("*").alias("row")), _nothing_found()
+    if matches := [_stored_matches(documents, matcher) for matcher in matchers]:
+        keyed = rows.select("row", _text_key("row.text"))
+        rows = skew_safe_join(keyed, _pooled(matches), "text_key", "left")
+        earlier = F.coalesce("found", earlier)
+    return rows.select("row", _with_matches(final, F.col("row.text"), earlier).alias("found"))
 
 
 def find_contamination(
@@ -142,8 +175,9 @@ def find_contamination(
 
     The columns are ``doc_id``, ``n_words``, ``n_hit`` (words inside matches), ``longest_match``,
     ``spans`` (merged ranges of word positions, end excluded), ``item_ids`` (sorted as strings) and
-    ``mended`` (the text without the spans; null if there are none). Documents are never shuffled,
-    and the result does not depend on ``automaton_bytes``.
+    ``mended`` (the text without the spans; null if there are none). The result does not depend
+    on ``automaton_bytes``. Documents are not shuffled if one automaton holds all items, and once at
+    most otherwise.
 
     A null text has no words, and an item without words matches nothing. An item without an id
     matches but is not listed; one with a repeated id is listed once. Repeated documents stay
