@@ -4,7 +4,7 @@ A plan says how many bins have each layout. Its size and cost depend on the capa
 number of groups, not on how many items there are.
 """
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
@@ -115,21 +115,33 @@ def optimal_configurations(
     return programme.basis.astype(int), programme.uses
 
 
-def _substituted(slots: list[Counter[int]], bins: int) -> Iterator[tuple[Layout, int]]:
-    """Fill each slot of that many bins with actual items, taken out of the slot's group."""
+def _substituted(
+    slots: list[int], bins: int, items: Counter[int], capacity: int
+) -> Iterator[tuple[Layout, int]]:
+    """Fill the rounded slots of that many bins with actual items, which are taken out of ``items``.
+
+    A slot takes the longest item that it can hold. The last also has all the room that the others
+    leave, which wins back what rounding cost: the shorter item that it spares fits any slot that
+    the longer one would have had.
+    """
+    lengths = sorted(+items)
     while bins:
-        drawn = []
-        for group in slots:
-            if length := max((length for length, left in group.items() if left), default=0):
-                group[length] -= 1
-                drawn.append((group, length))
-        if not drawn:
+        layout: list[int] = []
+        for number, size in enumerate(slots, 1):
+            room = size if number < len(slots) else capacity - sum(layout)
+            if fitting := bisect_right(lengths, room):
+                layout.append(lengths[fitting - 1])
+                items[layout[-1]] -= 1
+                if not items[layout[-1]]:
+                    del lengths[fitting - 1]
+        if not layout:
             return
-        per_bin = Counter((id(group), length) for group, length in drawn)
-        alike = min(bins - 1, *(group[n] // per_bin[id(group), n] for group, n in drawn))
-        for group, length in drawn:
-            group[length] -= alike
-        yield tuple(length for _, length in drawn), alike + 1
+        alike = min(bins - 1, *(items[n] // each for n, each in Counter(layout).items()))
+        for length in layout:
+            items[length] -= alike
+            if alike and not items[length]:
+                lengths.remove(length)
+        yield tuple(layout), alike + 1
         bins -= alike + 1
 
 
@@ -169,15 +181,14 @@ def plan_bins(counts: Mapping[int, int], capacity: int, groups: int = GROUPS) ->
     the actual items take the places of the rounded ones. The small items, and the large ones that
     fractional uses leave over, then go where they fit best.
     """
-    large = {n: count for n, count in counts.items() if SMALL_SHARE * capacity <= n < capacity}
-    members = linear_groups(large, groups)
+    large = Counter({n: counts[n] for n in counts if SMALL_SHARE * capacity <= n < capacity})
+    others, members = Counter(counts) - large, linear_groups(large, groups)
     plan: Counter[Layout] = Counter()
     if members:
         sizes = np.array(list(members))
         demand = np.array([group.total() for group in members.values()])
         for configuration, uses in zip(*optimal_configurations(sizes, demand, capacity)):
-            slots = [members[size] for size in np.repeat(sizes, configuration)]
-            for layout, bins in _substituted(slots, int(uses + 1e-6)):
+            slots = np.repeat(sizes, configuration).tolist()
+            for layout, bins in _substituted(slots, int(uses + 1e-6), large, capacity):
                 plan[layout] += bins
-    rest = sum(members.values(), Counter(counts) - Counter(large))
-    return best_fit(plan, rest, capacity)
+    return best_fit(plan, large + others, capacity)
