@@ -165,13 +165,13 @@ def indexed_documents(records: DataFrame) -> DataFrame:
     return index.tokenised(index.search_documents(records))
 
 
-def publish_search_index(
+def search_index_writes(
     lake: Lake, establishments: DataFrame, records: Callable[[], DataFrame] | None = None
-) -> index.SearchIndex:
-    """Index silver establishments and store the result in place of the lake's index.
+) -> list[Callable[[], DataFrame]]:
+    """The independent jobs that store the documents, postings and vocabulary of establishments.
 
     ``records`` makes their gold records, if the documents are to have a city and a flag. Postings
-    and vocabulary need neither, so they are written while the links are still being found.
+    and vocabulary need neither, so they can be written while the links are still being found.
     """
     searchable = index.tokenised(index.unflagged_documents(establishments))
     view, postings, vocabulary = (lake[name] for name in SEARCH_TABLES)
@@ -180,11 +180,18 @@ def publish_search_index(
         documents = indexed_documents(records()) if records else searchable
         return view.replace_with_buckets(documents, digest(view.latest()))
 
-    writes = [
+    return [
         write_documents,
         lambda: postings.replace_with_buckets(index.postings(searchable)),
         lambda: vocabulary.replace_with_buckets(index.vocabulary(searchable)),
     ]
+
+
+def publish_search_index(
+    lake: Lake, establishments: DataFrame, records: Callable[[], DataFrame] | None = None
+) -> index.SearchIndex:
+    """Index silver establishments and store the result in place of the lake's index."""
+    writes = search_index_writes(lake, establishments, records)
     return index.SearchIndex(*side_by_side(lake.spark, writes))
 
 

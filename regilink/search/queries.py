@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from regilink.dataset import Dataset
-from regilink.plans.refresh import publish_search_index
+from regilink.plans.refresh import publish_search_index, search_index_writes
 from regilink.search import answers, forms, index, submissions, suggestions
 from regilink.threads import side_by_side
 
@@ -42,8 +42,17 @@ def build_search_index(spark: SparkSession, folder: str) -> DataFrame:
 def search_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Answer each search request from the published index, with ten results at most."""
     data = Dataset(spark, folder)
-    steps = [lambda: _published_index(data), lambda: answers.understand(data["search_requests"])]
-    return answers.search_results(*side_by_side(spark, steps))
+    *writes, write_vocabulary = search_index_writes(
+        data.lake, data.establishments, lambda: data.records
+    )
+
+    def prepare() -> tuple[DataFrame, answers.Understood]:
+        steps = [write_vocabulary, lambda: answers.understand(data["search_requests"])]
+        vocabulary, requests = side_by_side(spark, steps)
+        return vocabulary, answers.anchored(requests, vocabulary)
+
+    documents, postings, (vocabulary, requests) = side_by_side(spark, [*writes, prepare])
+    return answers.search_results(index.SearchIndex(documents, postings, vocabulary), requests)
 
 
 def search_terms(spark: SparkSession, folder: str) -> DataFrame:
