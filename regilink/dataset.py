@@ -65,11 +65,6 @@ class Dataset:
         """The distinct match keys, stored."""
         return stored_keys(both_registries(self.establishments, self.associations))
 
-    @cached_property
-    def scored_links(self) -> DataFrame:
-        """The links with their evidence, stored."""
-        return materialize(scored_links(self.keys), "links")
-
     @cached_property
     def links(self) -> DataFrame:
         """The link table, published."""

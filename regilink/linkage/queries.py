@@ -70,7 +70,7 @@ def best_links(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_to_one_links(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the links to a one-to-one table, best matches first."""
-    return resolution.one_to_one_links(links.scored_links(Dataset(spark, folder).keys))
+    return resolution.one_to_one_of_twins(twins.weighted_links(Dataset(spark, folder).keys))
 
 
 def entity_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,4 +143,4 @@ def link_evaluation(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Draw a repeatable sample of links from each score band for people to check."""
-    return verdicts.review_sample(Dataset(spark, folder).scored_links)
+    return verdicts.review_sample(twins.weighted_links(Dataset(spark, folder).keys))

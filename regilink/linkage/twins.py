@@ -1,4 +1,4 @@
-"""Counting and ranking links without listing those of a common name.
+"""Counting, ranking and sampling links without listing those of a common name.
 
 Records with one and the same postal code and cleaned name are twins: they have the same links. So
 the smallest id of each set of twins is matched for all of them, and its links are weighted.
@@ -6,12 +6,13 @@ the smallest id of each set of twins is matched for all of them, and its links a
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.linkage.keys import DEFAULT_RULES, RECORD, MatchRules, sides
-from regilink.linkage.links import LINK, scored_links
-from regilink.operators.joins import having_key, skew_safe_join
+from regilink.linkage.links import LINK, link_ends, scored_links
+from regilink.operators.joins import having_key, lacking_key, skew_safe_join, tiled_join
+from regilink.operators.ordering import top_per_group
 from regilink.sources.scratch import materialize
 
 
@@ -38,10 +39,32 @@ def weighted_links(keys: DataFrame, rules: MatchRules = DEFAULT_RULES) -> Weight
     delegates = members.where(F.col("record_id") == F.col("delegate"))
 
     links = scored_links(materialize(having_key(keys, delegates, RECORD), "match-keys"), rules)
-    for end, side in zip(LINK, sides(delegates)):
-        weights = side.select("record_id", "twins").toDF(end, f"{end}_twins")
-        links = skew_safe_join(links, weights, end)
-    return WeightedLinks(links, members)
+    return WeightedLinks(_with_weights(links, delegates), members)
+
+
+def _with_weights(links: DataFrame, sets: DataFrame) -> DataFrame:
+    """The links between two of the sets, with the number of ``twins`` at either end."""
+    for end, side in zip(LINK, sides(sets)):
+        weights = side.select("delegate", "twins").toDF(end, f"{end}_twins")
+        links = skew_safe_join(links.drop(f"{end}_twins"), weights, end)
+    return links
+
+
+def without_records(weighted: WeightedLinks, records: DataFrame) -> WeightedLinks:
+    """What is left when some records go, stored. A delegate speaks on for its remaining twins."""
+    members = materialize(lacking_key(weighted.members.drop("twins"), records, RECORD), "twins")
+    sets = members.groupBy("source", "delegate").agg(F.count("*").alias("twins"))
+    return WeightedLinks(materialize(_with_weights(weighted.links, sets), "links"), members)
+
+
+def listed_links(weighted: WeightedLinks) -> DataFrame:
+    """Every link that stored weighted ones stand for, with its ``score``."""
+    links = weighted.links.select(*LINK, "score")
+    for end, side in zip(LINK, sides(weighted.members)):
+        own = side.select("delegate", "record_id").toDF(end, "twin")
+        links = tiled_join(links, own, [end]).drop(end).withColumnRenamed("twin", end)
+        links = materialize(links, "links")
+    return links
 
 
 def link_count(weighted: WeightedLinks) -> DataFrame:
@@ -54,3 +77,49 @@ def links_of_every_siret(weighted: WeightedLinks) -> DataFrame:
     links = materialize(weighted.links.withColumnRenamed("siret", "delegate"), "links")
     expanded = skew_safe_join(sides(weighted.members)[0], links, "delegate")
     return expanded.selectExpr("record_id AS siret", "id_rna", "id_rna_twins")
+
+
+def _first_tickets(links: DataFrame, size: int, seed: int) -> DataFrame:
+    """A row for each of the ``size`` smallest random tickets among the links that one stands for.
+
+    Tickets are exponential, so the gap to the next one is exponential too, at the rate of the
+    tickets still to come (Rényi, 1953). The smallest can thus be drawn without the others.
+    """
+    weight = F.col("siret_twins") * F.col("id_rna_twins")
+
+    def gap(turn: Column) -> Column:
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), *LINK, turn), F.lit(2**52)) + 0.5) / 2**52
+        return -F.log(uniform) / (weight - turn)
+
+    gaps = F.transform(F.sequence(F.lit(0), F.least(weight, F.lit(size)) - 1), gap)
+    ticket = F.aggregate(F.slice("gaps", 1, F.col("turn") + 1), F.lit(0.0), lambda a, b: a + b)
+    return (
+        links.withColumn("gaps", gaps)
+        .withColumn("turn", F.explode(F.sequence(F.lit(0), F.size("gaps") - 1)))
+        .select(*links.columns, "turn", ticket.alias("ticket"))
+    )
+
+
+def sample_links(weighted: WeightedLinks, stratum: str, size: int, seed: int = 0) -> DataFrame:
+    """``size`` different links for each value of the column ``stratum``, numbered by ``draw``.
+
+    Every link of a stratum has the same chance. The draws fall on delegates' links first. Each set
+    of twins then sends ``size`` random members at most, and the draws of one link walk along the
+    diagonals of the grid that its two sets span, so that no pair comes twice.
+    """
+    tickets = _first_tickets(weighted.links, size, seed)
+    drawn = top_per_group(tickets, [stratum], ["ticket", *LINK, "turn"], size)
+    rows, columns = (F.least(f"{end}_twins", F.lit(size)) for end in LINK)
+    spot = F.pmod(F.xxhash64(F.lit(seed), *LINK), rows * columns) + F.col("turn")
+    places = spot % rows, (spot % rows + F.floor(spot / rows)) % columns
+    ranks = ((place + 1).alias(f"{end}_rank") for end, place in zip(LINK, places))
+    drawn = materialize(drawn.select(stratum, F.col("rank").alias("draw"), *LINK, *ranks), "draws")
+
+    sets = ["source", "delegate"]
+    members = having_key(weighted.members, drawn.select(link_ends()).toDF(*sets), sets)
+    sent = top_per_group(members, sets, [F.xxhash64(F.lit(seed), *RECORD), "record_id"], size)
+    for end, side in zip(LINK, sides(sent)):
+        place = [end, f"{end}_rank"]
+        chosen = side.select("delegate", "rank", "record_id").toDF(*place, "twin")
+        drawn = drawn.join(chosen, place).drop(*place).withColumnRenamed("twin", end)
+    return drawn

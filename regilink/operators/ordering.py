@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regilink.operators.joins import task_count
+from regilink.sources.scratch import materialize
+
 # A key's timeline is cut into periods of five minutes, in microseconds.
 PERIOD_MICROS = 300 * 1_000_000
 
@@ -21,6 +24,21 @@ def top_per_group(
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
+def with_rank(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Number all the rows of each group from 1, in a column ``rank``. No group may be null.
+
+    The rows are cut into ranges without regard to groups and numbered within their range. Only the
+    counts of a group's ranges ever meet in one task.
+    """
+    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    part = [*group, "_range"]
+    before = F.sum("count").over(Window.partitionBy(*group).orderBy("_range")) - F.col("count")
+    starts = ranged.groupBy(*part).count().select(*part, before.alias("_before"))
+    rank = F.col("_before") + F.row_number().over(Window.partitionBy(*part).orderBy(order))
+    return ranged.join(starts, part).select(*rows.columns, rank.alias("rank"))
+
+
 def with_earlier_max(
     rows: DataFrame,
     name: str,
