@@ -196,9 +196,14 @@ def decontaminate(
     """The documents with the spans of :func:`find_contamination` cut out of ``text``.
 
     A document goes altogether if the spans cover more than ``max_coverage`` of its words; at 0, if
-    it has any. Clean documents, null and empty texts and all other columns pass unchanged.
+    it has any. It also goes if the words on both sides of a cut make a new match, so no text of the
+    result has one. Clean documents, null and empty texts and all other columns pass unchanged.
+
+    The corpus is searched twice, so that only the mended documents need to be stored.
     """
-    rows = _examined(documents, benchmark, window, automaton_bytes)
-    rows = rows.where(F.col("found.n_hit") <= max_coverage * F.col("found.n_words"))
-    row = F.col("row").withField("text", F.coalesce("found.mended", "row.text"))
-    return rows.select(row.alias("row")).select("row.*")
+    rows, hits = _examined(documents, benchmark, window, automaton_bytes), F.col("found.n_hit")
+    mendable = rows.where((hits > 0) & (hits <= max_coverage * F.col("found.n_words")))
+    row = F.col("row").withField("text", F.col("found.mended"))
+    mended = materialize(mendable.select(row.alias("row")), "mended").select("row.*")
+    rechecked = _examined(mended, benchmark, window, automaton_bytes)
+    return rows.union(rechecked).where(hits == 0).select("row.*")
