@@ -138,6 +138,17 @@ def clause_grammar() -> Transducer:
     return reduce(compose, rules())
 
 
+def without_lone_quotes(tokens: Iterable[tuple[int, float]]) -> list[tuple[int, float]]:
+    """Weighted word classes, in which a quotation mark that its line never closes has no class."""
+    tokens, opened, quote, line_end = list(tokens), None, int(Symbol.QUOTE), int(Symbol.LINE_END)
+    for place, (symbol, _) in enumerate(tokens):
+        if symbol == quote:
+            opened = place if opened is None else None
+        elif symbol == line_end and opened is not None:
+            tokens[opened], opened = (int(Symbol.OTHER), 1.0), None
+    return tokens
+
+
 class Clause(NamedTuple):
     """A matched clause: its range of tokens, the verdict and its weight."""
 

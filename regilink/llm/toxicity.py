@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from regilink.llm.batches import per_text, text_slices
 from regilink.llm.boosting import logistic
 from regilink.llm.folds import labelled_texts
-from regilink.llm.grammar import Symbol, clause_grammar, match_clauses
+from regilink.llm.grammar import Symbol, clause_grammar, match_clauses, without_lone_quotes
 from regilink.sources.scratch import materialize
 
 MAX_TRAINING_ROWS = 20_000
@@ -105,7 +105,7 @@ def _matches(terms: dict[str, float]) -> Column:
         clauses = [
             [
                 (clause.kind, clause.weight, " ".join(tokens[clause.start : clause.end]))
-                for clause in match_clauses(grammar, map(classes.__getitem__, tokens))
+                for clause in match_clauses(grammar, without_lone_quotes(map(classes.get, tokens)))
             ]
             if not hostile.isdisjoint(tokens)
             else []
