@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.text import null_if_empty
-from regilink.operators.joins import having_key, skew_safe_join
-from regilink.sources.buckets import BY_TOKEN
+from regilink.operators.joins import having_key, shuffled_if_many, skew_safe_join
 
 AREA = ["area", "area_length"]
 
@@ -42,7 +41,7 @@ def postings_by_area(postings: DataFrame, wanted: DataFrame) -> DataFrame:
     A posting names the few areas that could hold it, one per length in use, so this stays a join
     on equal keys even if a popular word is wanted in every postal code.
     """
-    postings = BY_TOKEN.around(postings, wanted)
+    wanted = shuffled_if_many(wanted)
     lengths = wanted.select("token", "area_length").distinct()
     placed = skew_safe_join(postings, lengths, "token").withColumn("area", _own_area())
     return having_key(placed, wanted, ["token", *AREA])

@@ -49,3 +49,30 @@ def plan(frame: DataFrame) -> str:
     """The physical plan that a DataFrame ends up running with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def _exchanged_rows(frame: DataFrame, node_name: str, metric: str) -> int:
+    def counts(node):
+        name = node.nodeName()
+        if name == node_name:
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            yield from counts(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            yield from counts(node.plan())
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    frame = frame.select("*")
+    frame.toArrow()
+    return max(counts(frame._jdf.queryExecution().executedPlan()), default=0)
+
+
+def largest_broadcast(frame: DataFrame) -> int:
+    """Compute a frame and give the number of rows in its largest broadcast."""
+    return _exchanged_rows(frame, "BroadcastExchange", "numOutputRows")
+
+
+def largest_shuffle(frame: DataFrame) -> int:
+    """Compute a frame and give the number of rows in its largest shuffle."""
+    return _exchanged_rows(frame, "Exchange", "shuffleRecordsWritten")

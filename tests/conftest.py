@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from regilink.sources import scratch
 from tests import samples
 
 # The tests are thousands of tiny jobs, whose time goes into building and compiling their plans.
@@ -81,3 +82,16 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture
+def scratch_writes(monkeypatch):
+    """The frames that are written to scratch tables during one test."""
+    written, sink = [], scratch.parquet_sink
+
+    def noting(rows, path):
+        written.append(rows)
+        return sink(rows, path)
+
+    monkeypatch.setattr(scratch, "parquet_sink", noting)
+    return written
