@@ -76,7 +76,8 @@ def search_clauses(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     wanted = materialize(anchors(conjunctions, index.vocabulary), "anchors")
 
     def as_required(clause: Column) -> Column:
-        holds = clause_holds(clause["needles"], clause["field"], clause["distance"])
+        document = F.col("document")
+        holds = clause_holds(document, clause["needles"], clause["field"], clause["distance"])
         return holds.eqNullSafe(True) != clause["negated"]
 
     hits = candidate_documents(index, branches, wanted, wanted_postings(index, wanted))
