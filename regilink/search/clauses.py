@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regilink.functions.text import tokens
-from regilink.operators.joins import skew_safe_join
 from regilink.search.forms import DEFAULT_NEAR_DISTANCE, FIELD, INITIAL, NEAR, PHRASE, PREFIX
 from regilink.search.index import SearchIndex
-from regilink.search.matching import anchors, candidate_documents, clause_holds, wanted_postings
+from regilink.search.matching import anchors, candidate_sirets, clause_holds
 from regilink.sources.scratch import materialize
 
 WORD = "word"
@@ -63,6 +62,25 @@ def _groups(clauses: DataFrame) -> DataFrame:
     )
 
 
+def _hits(candidates: DataFrame) -> DataFrame:
+    """``search``, ``siret`` and the ``groups`` that one of a row's documents satisfies, if any."""
+
+    def satisfies(document: Column, group: Column) -> Column:
+        def as_required(clause: Column) -> Column:
+            holds = clause_holds(document, clause["needles"], clause["field"], clause["distance"])
+            return holds.eqNullSafe(True) != clause["negated"]
+
+        return F.forall(group["clauses"], as_required)
+
+    matched = F.filter(
+        "branches", lambda group: F.exists("documents", lambda own: satisfies(own, group))
+    )
+    # A filter on the groups would work them out a second time.
+    if_any = F.filter(F.array(matched["group"]), lambda groups: F.array_size(groups) > 0)
+    found = candidates.select("searches", "siret", F.explode(if_any).alias("groups"))
+    return found.select(F.inline("searches"), "siret", "groups")
+
+
 def search_clauses(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     """Each ``search`` with each ``siret`` that it finds, and the ``matched_groups`` in order.
 
@@ -75,15 +93,11 @@ def search_clauses(index: SearchIndex, clauses: DataFrame) -> DataFrame:
     conjunctions = branches.withColumns({"operands": required, "shape": all_of_them})
     wanted = materialize(anchors(conjunctions, index.vocabulary), "anchors")
 
-    def as_required(clause: Column) -> Column:
-        document = F.col("document")
-        holds = clause_holds(document, clause["needles"], clause["field"], clause["distance"])
-        return holds.eqNullSafe(True) != clause["negated"]
-
-    hits = candidate_documents(index, branches, wanted, wanted_postings(index, wanted))
-    hits = hits.where(F.forall("clauses", as_required)).select("branch_id", "siret").distinct()
-    return (
-        skew_safe_join(hits, groups.drop("clauses"), "branch_id")
-        .groupBy("search", "siret")
-        .agg(F.sort_array(F.collect_set("group")).alias("matched_groups"))
+    packed = groups.select("search", "branch_id", F.struct("group", "clauses").alias("branch"))
+    whole, split = map(_hits, candidate_sirets(index, packed, wanted))
+    combined = split.groupBy("search", "siret").agg(
+        F.array_distinct(F.flatten(F.collect_set("groups"))).alias("groups")
+    )
+    return whole.unionByName(combined).select(
+        "search", "siret", F.sort_array(F.array_compact("groups")).alias("matched_groups")
     )
