@@ -19,7 +19,13 @@ from regilink.linkage.keys import (
 from regilink.linkage.links import LINK, link_registries, scored_links
 from regilink.operators import gold
 from regilink.operators.changes import adjusted_counts, last_updates, surviving
-from regilink.operators.joins import having_key, lacking_key, skew_safe_join
+from regilink.operators.joins import (
+    having_key,
+    lacking_key,
+    shuffled,
+    shuffled_if_many,
+    skew_safe_join,
+)
 from regilink.operators.normalize import RNA, normalize_associations, require_columns
 from regilink.operators.ordering import top_per_group
 from regilink.plans.lake import SEARCH_TABLES, Lake
@@ -46,7 +52,7 @@ def match_changes(
 def relink(lake: Lake, changes: DataFrame, links: DataFrame) -> DataFrame:
     """Store the changed establishments' new links, and return those ``added`` and ``removed``."""
     table = lake["rna_sirene_mapping"]
-    old = table.read().join(changes, "siret", "left_semi")
+    old = table.read().join(shuffled_if_many(changes), "siret", "left_semi")
     table.merge(links, cleared=changes)
     return _difference(old, links)
 
@@ -74,7 +80,7 @@ def upsert_golden_record(lake: Lake, changes: DataFrame, links: DataFrame) -> Da
 def update_search_index(lake: Lake, changes: DataFrame, documents: DataFrame) -> DataFrame:
     """Replace the changed sirets' documents, and return the tokens whose reach changed by field."""
     view, postings, vocabulary = (lake[name] for name in SEARCH_TABLES)
-    old = view.read().join(changes, "siret", "left_semi")
+    old = view.read().join(shuffled_if_many(changes), "siret", "left_semi")
     new = materialize(index.tokenised(documents), "documents")
 
     # The documents are merged last. Until then the tag stays the same, so a second attempt starts
@@ -117,7 +123,7 @@ def apply_changes(lake: Lake, updates: DataFrame) -> None:
         if applied.latest():
             known = applied.read().select("siret", order.alias("applied"))
             is_newer = F.col("applied").isNull() | (order > F.col("applied"))
-            changes = changes.join(known, "siret", "left").where(is_newer).drop("applied")
+            changes = changes.join(shuffled(known), "siret", "left").where(is_newer).drop("applied")
         changes = materialize(changes, "changes")
         association_keys = stored_keys(named_records(lake["rna_silver"].read(), RNA), rules)
         links = match_changes(changes, association_keys, rules)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from regilink.operators.joins import shuffled_if_many
 from regilink.sources.buckets import without_bucket
 from regilink.sources.files import COMMIT_MARKER, parquet_scan, parquet_sink
 from regilink.sources.filesystem import exists, list_names
@@ -167,12 +168,18 @@ class Table:
         merges = [version.path for version in live if version.kind == _MERGE]
         if not merges:
             return stored
-        # The merges are small, so they are netted first and the table is joined only once.
+        # The merges are netted first, so that the table is joined only once.
         marker = StructField("_cleared", BooleanType())
         schema = StructType([*without_bucket(stored).schema, marker])
         changes = [parquet_scan(self.spark, path, schema=schema) for path in merges]
-        net = reduce(lambda old, new: self._without_keys(old, new).unionByName(new), changes)
-        untouched = self._without_keys(stored, parquet_scan(self.spark, *merges, schema=schema))
+        all_changes = parquet_scan(self.spark, *merges, schema=schema)
+        count = all_changes.count()
+
+        def without(rows: DataFrame, change: DataFrame) -> DataFrame:
+            return self._without_keys(rows, shuffled_if_many(change, count))
+
+        net = reduce(lambda old, new: without(old, new).unionByName(new), changes)
+        untouched = without(stored, all_changes)
         merged = net.where(~F.col("_cleared")).drop("_cleared")
         return untouched.unionByName(merged, allowMissingColumns=True)
 
