@@ -5,6 +5,7 @@ NumPy and Arrow.
 """
 
 import sys
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ _TALLY_DEPTH = 4
 # over, the first bytes as one number, and one over the length.
 SIGNATURE = {"low": "long", "high": "long", "rest": "long", "head": "long", "per_byte": "double"}
 
+# The words that hold one bit for each byte of a text, and how many pairs of them fit the cache.
+_WORDS = (np.uint16, np.uint32, np.uint64)
+_PAIRS_AT_ONCE = 40_000
+
 
 def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and the length of each. Null counts as empty."""
@@ -70,7 +75,16 @@ def _scores(left_texts: pa.Array, right_texts: pa.Array) -> np.ndarray:
     head = slice(PREFIX_BYTES)
     agrees = (left[head] == right[head]) & left_real[head] & right_real[head]
     prefix = np.logical_and.accumulate(agrees).sum(axis=0)
+    return _similarity(matches, transpositions, prefix, left_lengths, right_lengths)
+
 
+def _similarity(
+    matches: np.ndarray,
+    transpositions: np.ndarray,
+    prefix: np.ndarray,
+    left_lengths: np.ndarray,
+    right_lengths: np.ndarray,
+) -> np.ndarray:
     # Many pairs sit exactly on a threshold, so this order of operations is part of the result.
     jaro = (
         matches / np.maximum(left_lengths, 1)
@@ -94,6 +108,76 @@ def jaro_winkler_scores(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores)
 
 
+def _grid_scores(left_texts: pa.Array, right_texts: pa.Array, word: type) -> np.ndarray:
+    """The score of each left text with each right one, whose bytes are the bits of a ``word``."""
+    left, left_real, left_lengths = _columns(left_texts)
+    right, right_real, right_lengths = _columns(right_texts)
+    # Where each byte value stands in each right text. The value 256 pads the left ones.
+    places = np.zeros((257, len(right_texts)), word)
+    for j, real in enumerate(right_real):
+        places[right[j, real], real] |= word(1 << j)
+    left = np.where(left_real, left.astype(np.intp), 256)
+
+    left_lengths = left_lengths[:, None]
+    window = np.maximum(np.maximum(left_lengths, right_lengths) // 2 - 1, 0).astype(np.uint8)
+    in_window = ((np.uint64(2) << window.astype(np.uint64)) - np.uint64(1)).astype(word)
+    free, matched = ~np.zeros(window.shape, word), []
+    for i, values in enumerate(left):
+        options = places[values] & in_window & free
+        free ^= options & -options
+        matched.append(options != 0)
+        in_window += in_window + (i < window)
+
+    # The matched bytes of both texts are walked in step, to count those that differ.
+    taken, agrees = ~free, np.ones(window.shape, bool)
+    matches, crossed, prefix = np.zeros((3, *window.shape), np.uint8)
+    for i, values in enumerate(left):
+        equal, partner = places[values], (taken & -taken) * matched[i]
+        taken ^= partner
+        matches += matched[i]
+        crossed += (partner & equal) != partner
+        if i < PREFIX_BYTES:
+            agrees &= (equal & word(1 << i)) != 0
+            prefix += agrees
+    return _similarity(matches, crossed // 2, prefix.astype(float), left_lengths, right_lengths)
+
+
+def cross_scores(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The matrix of :func:`jaro_winkler_scores` of every left text with every right one."""
+    left_lengths, right_lengths = _utf8(left)[1], _utf8(right)[1]
+    widths = [np.iinfo(word).bits for word in _WORDS]
+    by_length = np.argsort(left_lengths)[: np.count_nonzero(left_lengths <= widths[-1])]
+    right_class = np.searchsorted(widths, right_lengths)
+    scores = np.zeros((len(left), len(right)))
+    for size, word in enumerate(_WORDS):
+        columns = np.flatnonzero(right_class == size)
+        if not len(columns):
+            continue
+        texts, step = right.take(columns), _PAIRS_AT_ONCE // len(columns) + 1
+        for start in range(0, len(by_length), step):
+            rows = by_length[start : start + step]
+            scores[np.ix_(rows, columns)] = _grid_scores(left.take(rows), texts, word)
+
+    rows, columns = np.nonzero((left_lengths > widths[-1])[:, None] | (right_lengths > widths[-1]))
+    for start in range(0, len(rows), _PAIRS_AT_ONCE):
+        i, j = rows[start : start + _PAIRS_AT_ONCE], columns[start : start + _PAIRS_AT_ONCE]
+        scores[i, j] = jaro_winkler_scores(left.take(i), right.take(j)).to_numpy()
+    return scores
+
+
+def score_tallies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For rows with two lists of (text, count): each ``score`` between them and its ``pairs``."""
+    for batch in batches:
+        for lists in zip(*batch.columns):
+            (left, left_counts), (right, right_counts) = (own.values.flatten() for own in lists)
+            scores = cross_scores(left, right).ravel()
+            weights = np.outer(left_counts.to_numpy(), right_counts.to_numpy()).ravel()
+            distinct, pairs = np.unique(scores, return_counts=True)
+            repeated = weights != 1
+            np.add.at(pairs, np.searchsorted(distinct, scores[repeated]), weights[repeated] - 1)
+            yield pa.record_batch({"score": distinct, "pairs": pairs})
+
+
 def byte_signatures(texts: pa.Array) -> pa.Array:
     """The ``SIGNATURE`` of each text, as a struct."""
     data, lengths = _utf8(texts)

@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regilink.functions.formats import legal_unit
-from regilink.functions.similarity import jaro_winkler
+from regilink.functions.kernels import score_tallies
 from regilink.functions.text import departement, tokens
 from regilink.linkage.keys import DEFAULT_RULES, RECORD, MatchRules, min_name_length, sides
 from regilink.linkage.links import LINK, first_exact_partners, fuzzy_side, link_ends
 from regilink.linkage.names import LEFT_NAME, best_partner, closest_names
 from regilink.linkage.twins import weighted_links
-from regilink.operators.joins import lacking_key, skew_safe_join, tiled_join
+from regilink.operators.joins import lacking_key, shuffled, skew_safe_join, tiled_join
 from regilink.operators.normalize import RNA, SIRENE, require_columns
 from regilink.operators.summaries import summary_rows
 from regilink.sources.scratch import materialize
@@ -21,8 +21,10 @@ from regilink.sources.scratch import materialize
 # Percentiles are read from a histogram with this many bins between 0 and 1.
 SCORE_BINS = 100_000
 
-# Every pair of a tile is scored here, so tiles are smaller than where a bound rejects most.
-_SCORED_TILE_ROWS = 250
+# All pairs of names are scored list against list. A list has about this many names of one postal
+# code, and a tile about this many lists of either registry.
+_NAMES_PER_LIST = 700
+_LISTS_PER_TILE = 2
 
 
 def unlinked_associations(
@@ -187,20 +189,32 @@ def score_quantiles(
 
     Each distinct pair of names is scored once and weighted by its pairs of rows. The only
     approximation is the histogram of fixed size, in which a bin stands for its commonest score.
+    A pair never becomes a row: two lists of names give just the tally of their scores.
     """
 
-    def names(side: DataFrame, name: str) -> DataFrame:
-        counted = side.groupBy("code_postal", F.col("name_clean").alias(f"{name}_name"))
-        return materialize(counted.agg(F.count("*").alias(f"{name}_rows")), "names")
+    def lists(counted: DataFrame, name: str) -> DataFrame:
+        needed = counted.groupBy("code_postal").agg(
+            F.ceil(F.count("*") / _NAMES_PER_LIST).alias("lists")
+        )
+        return materialize(
+            skew_safe_join(counted, shuffled(needed), "code_postal")
+            .groupBy("code_postal", F.pmod(F.xxhash64("name_clean"), F.col("lists")))
+            .agg(F.collect_list(F.struct("name_clean", "count")).alias(name))
+            .select("code_postal", name),
+            "name-lists",
+        )
 
-    establishments, associations = sides(min_name_length(keys, rules.fuzzy_min_length))
-    left, right = names(establishments, "left"), names(associations, "right")
-    differ = F.col("left_name") != F.col("right_name")
+    names = min_name_length(keys, rules.fuzzy_min_length)
+    names = materialize(names.groupBy("source", "code_postal", "name_clean").count(), "names")
+    left, right = map(lists, sides(names), ("left", "right"))
     histogram = (
-        tiled_join(left, right, ["code_postal"], differ, _SCORED_TILE_ROWS)
-        .withColumn("score", jaro_winkler(F.col("left_name"), F.col("right_name")))
+        tiled_join(left, right, ["code_postal"], F.lit(True), _LISTS_PER_TILE)
+        .select("left", "right")
+        .mapInArrow(score_tallies, "score double, pairs long")
+        # Equal names, and only they, score 1.
+        .where(F.col("score") < 1)
         .groupBy("score")
-        .agg(F.sum(F.col("left_rows") * F.col("right_rows")).alias("pairs"))
+        .agg(F.sum("pairs").alias("pairs"))
         .groupBy(F.round(F.col("score") * SCORE_BINS))
         .agg(F.expr("max(struct(pairs, score)).score AS score"), F.sum("pairs").alias("pairs"))
         .withColumn("so_far", F.sum("pairs").over(Window.orderBy("score")))

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from regilink.functions import formats, labels, similarity, sphere, text
-from regilink.functions.kernels import jaro_winkler_scores
+from regilink.functions.kernels import cross_scores, jaro_winkler_scores
 from tests import naive, samples
 
 CASES = {
@@ -108,3 +108,13 @@ def test_no_score_exceeds_its_ceiling(spark):
     signed = similarity.with_signature(similarity.with_signature(pairs, "a", "left"), "b", "right")
     score = similarity.jaro_winkler(F.col("a"), F.col("b"))
     assert signed.where(score <= similarity.similarity_ceiling()).count() == len(names) ** 2
+
+
+@pytest.mark.parametrize("letters", ["AB", "ABCDE É\0"])
+def test_scores_of_two_lists_equal_those_of_their_pairs(letters):
+    draw = random.Random(0)
+    left, right = (["".join(draw.choices(letters, k=n)) for n in range(70)] for _ in range(2))
+    right += left[::4]
+    pairs = [(one, other) for one in left for other in right]
+    expected = jaro_winkler_scores(*map(pa.array, zip(*pairs))).to_pylist()
+    assert cross_scores(pa.array(left), pa.array(right)).ravel().tolist() == expected
